@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.convert import conform
-from salesmart.operators import analytics, approx, checks, reports, star
+from salesmart.operators import analytics, approx, checks, customers, reports, star
+from salesmart.plans import refresh
+from salesmart.plans.workspace import new_work_dir
+from salesmart.sources import files
 from salesmart.sources.tables import read_delivered
 
 
@@ -190,3 +193,164 @@ def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
     return reports.most_reviewed_products(view(spark, folder, product_ids=True))
+
+
+# Ingest -------------------------------------------------------------------------------------
+
+
+def ingest_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+    return files.ingest_sales_files(sales_lines(spark, folder), sale_files(spark, folder))
+
+
+def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return files.ingest_audit(sales_lines(spark, folder), sale_files(spark, folder))
+
+
+def infer_sales_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return files.infer_sales_schema(sales_lines(spark, folder))
+
+
+# Checks -------------------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_not_null(conformed_lines(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_unique(conformed_lines(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_domains(sales_lines(spark, folder))
+
+
+def check_customer_references(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_customer_references(
+        sales_lines(spark, folder),
+        read_delivered(spark, folder, "published_customers"),
+        sale_files(spark, folder),
+    )
+
+
+def duplicate_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.duplicate_sale_rows(sales_lines(spark, folder))
+
+
+def email_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.email_case_variants(sales_lines(spark, folder))
+
+
+# Further analyses ---------------------------------------------------------------------------
+
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_monthly_revenue(view(spark, folder))
+
+
+def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seller_performance(conformed_lines(spark, folder))
+
+
+def pet_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.pet_type_revenue(conformed_lines(spark, folder))
+
+
+def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_purchase_span(view(spark, folder))
+
+
+def new_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.new_customers_monthly(view(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohort_retention(view(spark, folder))
+
+
+def store_share_in_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_share_in_country(view(spark, folder))
+
+
+def top_3_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_3_products_per_category(view(spark, folder))
+
+
+def supplier_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.supplier_category_revenue(view(spark, folder))
+
+
+def running_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.running_revenue_by_month(view(spark, folder))
+
+
+def rolling_3_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_3_month_revenue(view(spark, folder))
+
+
+def year_over_year_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.year_over_year_monthly(view(spark, folder))
+
+
+def price_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_total_mismatch(conformed_lines(spark, folder))
+
+
+def expired_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.expired_at_sale(conformed_lines(spark, folder))
+
+
+def rating_revenue_coefficient(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_revenue_coefficient(view(spark, folder))
+
+
+# Approximate aggregates ---------------------------------------------------------------------
+
+
+def approx_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_customers_per_country(view(spark, folder))
+
+
+def approx_unique_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_unique_customers_monthly(view(spark, folder))
+
+
+def approx_median_check_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_median_check_per_store(view(spark, folder))
+
+
+# Whole jobs that write tables ---------------------------------------------------------------
+
+
+def build_star(spark: SparkSession, folder: str) -> DataFrame:
+    target = new_work_dir(spark, "build_star")
+    return refresh.build_star(sales_lines(spark, folder), sale_files(spark, folder), target)
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    target = new_work_dir(spark, "publish_reports")
+    return refresh.publish_reports(view(spark, folder, product_ids=True), target)
+
+
+def refresh_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    target = new_work_dir(spark, "refresh_sales_mart")
+    return refresh.refresh_sales_mart(sales_lines(spark, folder), sale_files(spark, folder), target)
+
+
+def refresh_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    target = new_work_dir(spark, "refresh_with_quarantine")
+    return refresh.refresh_with_quarantine(
+        sales_lines(spark, folder), sale_files(spark, folder), target
+    )
+
+
+def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.resume_refresh(sale_files(spark, folder), read_delivered(spark, folder, "load_log"))
+
+
+def upsert_customer_dim(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.upsert_customer_dim(
+        read_delivered(spark, folder, "published_customers"),
+        sales_lines(spark, folder),
+        sale_files(spark, folder),
+    )
