@@ -10,7 +10,7 @@ the star join runs once however many reports are published.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 
 from salesmart.functions.convert import conform, convert_value
 from salesmart.operators import checks, reports, star
+from salesmart.plans.workspace import new_work_dir
 from salesmart.schema import (
     DIMENSION_BY_TABLE,
+    DIMENSIONS,
     SOURCE_COLUMNS,
     SOURCE_FILE,
     SOURCE_NAMES,
@@ -73,7 +75,11 @@ def validation_reports(text_lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def validate(text_lines: DataFrame, store_to: str | None = None) -> None:
-    """Raise ``ValidationError`` naming every violation; store full lists under ``store_to``."""
+    """Raise ``ValidationError`` naming every violation; store full lists under ``store_to``.
+
+    ``store_to`` should be a folder apart from the star's target, so that a failed
+    validation leaves the target untouched.
+    """
     messages: list[str] = []
     for name, found in validation_reports(text_lines).items():
         if store_to is not None:
@@ -91,13 +97,22 @@ def validate(text_lines: DataFrame, store_to: str | None = None) -> None:
         raise ValidationError(messages)
 
 
-def write_star(tables: Mapping[str, DataFrame], target: str) -> dict[str, int]:
-    """Replace each star table under ``target``; return row counts of what was written."""
-    written = {}
-    for name in STAR_TABLES:
-        write_table(tables[name], target, name)
-        written[name] = read_table(tables[name].sparkSession, target, name).count()
-    return written
+def write_star(conformed: DataFrame, target: str) -> dict[str, int]:
+    """Replace the nine star tables under ``target``; return row counts of what was written.
+
+    The landing table is written first and everything else is built from that stored copy,
+    so the delivered text is converted once; the fact then looks up the stored dimensions
+    instead of recomputing them.
+    """
+    spark = conformed.sparkSession
+    write_table(star.landing(conformed), target, "land_sales")
+    landed = read_table(spark, target, "land_sales")
+    dims = {}
+    for dim in DIMENSIONS:
+        write_table(star.dimension(landed, dim.table), target, dim.table)
+        dims[dim.table] = read_table(spark, target, dim.table)
+    write_table(star.fact_sale(landed, dims), target, "fact_sale")
+    return {name: read_table(spark, target, name).count() for name in STAR_TABLES}
 
 
 def build_star(text_lines: DataFrame, listing: DataFrame, target: str) -> DataFrame:
@@ -107,8 +122,8 @@ def build_star(text_lines: DataFrame, listing: DataFrame, target: str) -> DataFr
     """
     spark = text_lines.sparkSession
     accepted = accepted_lines(text_lines, listing)
-    validate(accepted, store_to=target)
-    written = write_star(star.build_star_tables(conform(accepted)), target)
+    validate(accepted, store_to=new_work_dir(spark, "validation"))
+    written = write_star(conform(accepted), target)
     return _counts(spark, written.items())
 
 
@@ -215,7 +230,7 @@ def refresh_with_quarantine(text_lines: DataFrame, listing: DataFrame, target: s
     good, bad = quarantine_split(accepted_lines(text_lines, listing))
     write_table(bad, target, "quarantine")
     counts = [("quarantine", read_table(spark, target, "quarantine").count())]
-    written = write_star(star.build_star_tables(conform(good)), target)
+    written = write_star(conform(good), target)
     counts += list(written.items())
     published = publish_reports(star.denormalize(read_star(spark, target)), target).collect()
     counts += [(r.table_name, r.row_count) for r in published]
