@@ -129,34 +129,41 @@ _DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INFERRED = ("int", "bigint", "double", "boolean")
 
 
+def _unpivot(text_lines: DataFrame) -> DataFrame:
+    """One row per delivered field: ``column_name`` and its text ``value``."""
+    cells = [F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value")) for n in SOURCE_NAMES]
+    return text_lines.select(F.inline(F.array(*cells)))
+
+
 def infer_sales_schema(text_lines: DataFrame) -> DataFrame:
     """The narrowest type every non-NULL value of each delivered column parses as.
 
     Candidates in order: int, bigint, double, boolean, else string; no spaces allowed
-    around values. One aggregation counts, per column and candidate, the values that do not
-    parse; a column takes the first candidate with none and at least one value.
+    around values. Every value gets the index of the narrowest candidate it parses as
+    (int 0, bigint 1, double 2, boolean 3, none 4). Numbers that parse as int also parse as
+    bigint and double, and boolean shares no value with them, so a column is the type of its
+    highest index when that is at most 2, boolean when every value is boolean, and string
+    otherwise (also without any value). The fields are unpivoted into (column, value) rows
+    and grouped by column, each value classified once; the grouping is partially
+    aggregated before the shuffle, which carries one row per column and task.
     """
-    aggs = []
-    for name in SOURCE_NAMES:
-        text = F.col(name)
-        present = text.isNotNull()
-        tests = {
-            "int": text.rlike(_INT_TEXT) & text.try_cast("int").isNotNull(),
-            "bigint": text.rlike(_INT_TEXT) & text.try_cast("bigint").isNotNull(),
-            "double": text.rlike(_DOUBLE_TEXT),
-            "boolean": F.lower(text).isin("true", "false"),
-        }
-        aggs.append(F.count_if(present).alias(f"{name}__n"))
-        for kind, ok in tests.items():
-            aggs.append(F.count_if(present & ~ok).alias(f"{name}__{kind}"))
-    counted = text_lines.agg(*aggs)
-    entries = []
-    for name in SOURCE_NAMES:
-        inferred = F.lit("string")
-        for kind in reversed(_INFERRED):
-            inferred = F.when(F.col(f"{name}__{kind}") == 0, F.lit(kind)).otherwise(inferred)
-        inferred = F.when(F.col(f"{name}__n") == 0, F.lit("string")).otherwise(inferred)
-        entries.append(
-            F.struct(F.lit(name).alias("column_name"), inferred.alias("inferred_type"))
-        )
-    return counted.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+    value = F.col("value")
+    int_shaped = value.rlike(_INT_TEXT)
+    narrowest = (
+        F.when(value.isNull(), F.lit(None))
+        .when(int_shaped & value.try_cast("int").isNotNull(), 0)
+        .when(int_shaped & value.try_cast("bigint").isNotNull(), 1)
+        .when(value.rlike(_DOUBLE_TEXT), 2)
+        .when(F.lower(value).isin("true", "false"), 3)
+        .otherwise(4)
+    )
+    levels = _unpivot(text_lines).groupBy("column_name").agg(
+        F.min(narrowest).alias("_lo"), F.max(narrowest).alias("_hi")
+    )
+    numeric = F.array(*[F.lit(t) for t in _INFERRED[:3]])
+    inferred = (
+        F.when(F.col("_hi") <= 2, F.element_at(numeric, F.col("_hi").cast("int") + 1))
+        .when(F.col("_lo") == 3, F.lit("boolean"))
+        .otherwise(F.lit("string"))
+    )
+    return levels.select("column_name", inferred.alias("inferred_type"))
