@@ -175,61 +175,121 @@ _ENTITIES = ("dim_customer", "dim_seller", "dim_store", "dim_supplier")
 _NULL_KEYS = ("pet_category", "customer_email", "seller_email", "store_email", "supplier_email")
 
 
-def quarantine_split(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split accepted text lines into (good lines, quarantined lines with ``reason``).
-
-    Reasons in order: ``null_key`` (a key field is NULL), ``bad_value`` (a field does not
-    convert or is too long), ``key_conflict`` (among the other lines, an email of customer,
-    seller, store or supplier comes with more than one attribute set). Conflicting emails
-    are found by counting distinct attribute sets per email, then flagged with one left
-    join per entity against that (small) list of emails.
+def conflicting_emails(first: DataFrame) -> DataFrame:
+    """``(entity, email)`` for every customer, seller, store or supplier email that comes with
+    more than one attribute set among the lines of ``first`` that have no ``reason`` yet.
+
+    One scan unpivots each line into one entry per entity, with the attribute set written as
+    JSON so the four entities share one column type; lines already set aside carry no set.
+    An email has two or more sets exactly when the smallest and largest set differ, so one
+    aggregation with map-side partial results answers it: an email carried by a third of all
+    lines costs one partial row per task. Conditional values instead of a filter keep the
+    plan small for the optimizer.
     """
+    usable = F.col("reason").isNull()
+    conformed = first.select(
+        *[convert_value(F.col(c.name), c).alias(c.name) for c in SOURCE_COLUMNS],
+        usable.alias("_usable"),
+    )
+    entries = []
+    for table in _ENTITIES:
+        dim = DIMENSION_BY_TABLE[table]
+        attributes = F.to_json(F.struct(*star.entity_columns(dim)))
+        entries.append(
+            F.struct(
+                F.lit(table).alias("entity"),
+                F.col(dim.natural_key).alias("email"),
+                F.when(F.col("_usable"), attributes).alias("attributes"),
+            )
+        )
+    return (
+        conformed.select(F.inline(F.array(*entries)))
+        .groupBy("entity", "email")
+        .agg(F.min("attributes").alias("_least"), F.max("attributes").alias("_greatest"))
+        .where(F.col("_least") != F.col("_greatest"))
+        .select("entity", "email")
+    )
+
+
+# Conflicting emails a job broadcasts to the line checks after counting them; a longer list
+# is joined with a shuffle instead. A checked email is at most 255 characters, so the
+# broadcast stays under about 51 MB.
+BROADCAST_CONFLICTS_MAX_ROWS = 200_000
+
+
+def first_reasons(accepted: DataFrame) -> DataFrame:
+    """Accepted text lines with ``reason`` ``null_key`` or ``bad_value``, NULL otherwise."""
     null_key = F.lit(False)
     for name in _NULL_KEYS:
         null_key = null_key | F.col(name).isNull()
     bad_value = F.lit(False)
     for col in SOURCE_COLUMNS:
         bad_value = bad_value | _bad_value(col)
-    first = accepted.withColumn(
+    return accepted.withColumn(
         "reason",
         F.when(null_key, F.lit("null_key")).when(bad_value, F.lit("bad_value")),
     )
-    clean = conform(first.where(F.col("reason").isNull()))
+
+
+def quarantine_lines(accepted: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
+    """Accepted text lines with ``reason``: why a line is set aside, NULL for a good line.
+
+    Reasons in order: ``null_key`` (a key field is NULL), ``bad_value`` (a field does not
+    convert or is too long), ``key_conflict`` (among the other lines, an email of customer,
+    seller, store or supplier comes with more than one attribute set). Each line is flagged
+    with one left join per entity against ``conflicts``, the output of
+    ``conflicting_emails``; a job over large data stores that list first and passes it in
+    (see ``refresh_with_quarantine``), otherwise it is computed here as part of the plan.
+    """
+    first = first_reasons(accepted)
+    if conflicts is None:
+        conflicts = conflicting_emails(first)
     flagged = first
     for table in _ENTITIES:
-        dim = DIMENSION_BY_TABLE[table]
-        email = dim.natural_key
-        conflicts = (
-            clean.select(*star.entity_columns(dim))
-            .distinct()
-            .groupBy(email)
-            .agg(F.count(F.lit(1)).alias("_sets"))
-            .where(F.col("_sets") > 1)
-            .select(F.col(email).alias(f"_conflict_{table}"))
-        )
-        flagged = flagged.join(
-            conflicts, flagged[email] == conflicts[f"_conflict_{table}"], "left"
+        email = DIMENSION_BY_TABLE[table].natural_key
+        hits = conflicts.where(F.col("entity") == table).select(
+            F.col("email").alias(f"_conflict_{table}")
         )
+        flagged = flagged.join(hits, flagged[email] == hits[f"_conflict_{table}"], "left")
     conflict = F.lit(False)
     for table in _ENTITIES:
         conflict = conflict | F.col(f"_conflict_{table}").isNotNull()
-    decided = flagged.withColumn(
+    return flagged.withColumn(
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("reason")).when(
             conflict, F.lit("key_conflict")
         ),
     ).select(*SOURCE_NAMES, SOURCE_FILE, "reason")
+
+
+def quarantine_split(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split accepted text lines into (good lines, quarantined lines with ``reason``)."""
+    decided = quarantine_lines(accepted)
     good = decided.where(F.col("reason").isNull()).drop("reason")
     bad = decided.where(F.col("reason").isNotNull())
     return good, bad
 
 
 def refresh_with_quarantine(text_lines: DataFrame, listing: DataFrame, target: str) -> DataFrame:
-    """Whole refresh that sets lines breaking the constraints aside instead of failing."""
+    """Whole refresh that sets lines breaking the constraints aside instead of failing.
+
+    The conflicting emails are found in one scan and stored, then the lines are judged once
+    and stored in a work folder; the quarantine table and the star are both read from that
+    stored copy, so the checks do not run twice. The stored conflict list is counted and
+    broadcast only when it is short enough.
+    """
     spark = text_lines.sparkSession
-    good, bad = quarantine_split(accepted_lines(text_lines, listing))
-    write_table(bad, target, "quarantine")
+    work = new_work_dir(spark, "quarantine")
+    accepted = accepted_lines(text_lines, listing)
+    write_table(conflicting_emails(first_reasons(accepted)), work, "conflicting_emails")
+    conflicts = read_table(spark, work, "conflicting_emails")
+    if conflicts.count() <= BROADCAST_CONFLICTS_MAX_ROWS:
+        conflicts = F.broadcast(conflicts)
+    write_table(quarantine_lines(accepted, conflicts), work, "judged_lines")
+    judged = read_table(spark, work, "judged_lines")
+    write_table(judged.where(F.col("reason").isNotNull()), target, "quarantine")
     counts = [("quarantine", read_table(spark, target, "quarantine").count())]
+    good = judged.where(F.col("reason").isNull()).drop("reason")
     written = write_star(conform(good), target)
     counts += list(written.items())
     published = publish_reports(star.denormalize(read_star(spark, target)), target).collect()
@@ -265,6 +325,10 @@ __all__ = [
     "ValidationError",
     "build_star",
     "publish_reports",
+    "BROADCAST_CONFLICTS_MAX_ROWS",
+    "conflicting_emails",
+    "first_reasons",
+    "quarantine_lines",
     "quarantine_split",
     "read_star",
     "refresh_sales_mart",
