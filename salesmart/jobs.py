@@ -344,6 +344,10 @@ def refresh_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.quarantine_report(sales_lines(spark, folder), sale_files(spark, folder))
+
+
 def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.resume_refresh(sale_files(spark, folder), read_delivered(spark, folder, "load_log"))
 

@@ -175,9 +175,10 @@ _ENTITIES = ("dim_customer", "dim_seller", "dim_store", "dim_supplier")
 _NULL_KEYS = ("pet_category", "customer_email", "seller_email", "store_email", "supplier_email")
 
 
-def conflicting_emails(first: DataFrame) -> DataFrame:
+def conflicting_emails(first: DataFrame, entities: tuple[str, ...] = _ENTITIES) -> DataFrame:
     """``(entity, email)`` for every customer, seller, store or supplier email that comes with
     more than one attribute set among the lines of ``first`` that have no ``reason`` yet.
+    ``entities`` limits the search to some of the four dimension tables.
 
     One scan unpivots each line into one entry per entity, with the attribute set written as
     JSON so the four entities share one column type; lines already set aside carry no set.
@@ -192,7 +193,7 @@ def conflicting_emails(first: DataFrame) -> DataFrame:
         usable.alias("_usable"),
     )
     entries = []
-    for table in _ENTITIES:
+    for table in entities:
         dim = DIMENSION_BY_TABLE[table]
         attributes = F.to_json(F.struct(*star.entity_columns(dim)))
         entries.append(
@@ -239,15 +240,15 @@ def quarantine_lines(accepted: DataFrame, conflicts: DataFrame | None = None) ->
     seller, store or supplier comes with more than one attribute set). Each line is flagged
     with one left join per entity against ``conflicts``, the output of
     ``conflicting_emails``; a job over large data stores that list first and passes it in
-    (see ``refresh_with_quarantine``), otherwise it is computed here as part of the plan.
+    (see ``refresh_with_quarantine``), otherwise each entity's list is computed here as part
+    of the plan from that entity's attributes alone.
     """
     first = first_reasons(accepted)
-    if conflicts is None:
-        conflicts = conflicting_emails(first)
     flagged = first
     for table in _ENTITIES:
         email = DIMENSION_BY_TABLE[table].natural_key
-        hits = conflicts.where(F.col("entity") == table).select(
+        listed = conflicting_emails(first, (table,)) if conflicts is None else conflicts
+        hits = listed.where(F.col("entity") == table).select(
             F.col("email").alias(f"_conflict_{table}")
         )
         flagged = flagged.join(hits, flagged[email] == hits[f"_conflict_{table}"], "left")
@@ -270,6 +271,25 @@ def quarantine_split(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def quarantine_report(text_lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per delivered file and reason: how many of its lines a quarantining refresh sets aside.
+
+    Judges the accepted lines exactly as ``refresh_with_quarantine`` does and counts the lines
+    set aside per file and reason, with the file's landing time, so a bad delivery can be
+    traced back to its file. Files with no line set aside do not appear.
+    """
+    judged = quarantine_lines(accepted_lines(text_lines, listing))
+    counted = (
+        judged.where(F.col("reason").isNotNull())
+        .groupBy(SOURCE_FILE, "reason")
+        .agg(F.count(F.lit(1)).alias("quarantined_lines"))
+    )
+    landed = listing.select(F.col("file_name").alias(SOURCE_FILE), "landed_at")
+    return counted.join(landed, SOURCE_FILE, "left").select(
+        F.col(SOURCE_FILE).alias("file_name"), "landed_at", "reason", "quarantined_lines"
+    )
+
+
 def refresh_with_quarantine(text_lines: DataFrame, listing: DataFrame, target: str) -> DataFrame:
     """Whole refresh that sets lines breaking the constraints aside instead of failing.
 
@@ -329,6 +349,7 @@ __all__ = [
     "conflicting_emails",
     "first_reasons",
     "quarantine_lines",
+    "quarantine_report",
     "quarantine_split",
     "read_star",
     "refresh_sales_mart",

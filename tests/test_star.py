@@ -104,6 +104,33 @@ def test_quarantine_reasons_in_order(spark, scratch):
     assert [r.id for r in good.collect()] == ["1"]
 
 
+def test_quarantine_report_counts_per_file_and_reason(spark):
+    lines = lines_df(
+        spark,
+        [
+            line(),
+            line(source_file="b.csv", id="2", customer_email=None),
+            line(source_file="b.csv", id="3", customer_email=None),
+            line(source_file="b.csv", id="4", product_quantity="2.5"),
+            line(source_file="c.csv", id="5", supplier_email="s@example.test", supplier_city="Rome"),
+            line(source_file="b.csv", id="6", supplier_email="s@example.test", supplier_city="Bari"),
+            line(source_file="skipped.csv", id="7", customer_email=None),
+        ],
+    )
+    files = listing_df(spark, ["a.csv", "b.csv", "c.csv"])
+    got = {
+        (r.file_name, r.reason): r.quarantined_lines
+        for r in refresh.quarantine_report(lines, files).collect()
+    }
+    # Brute force: judge each accepted line by hand.
+    assert got == {
+        ("b.csv", "null_key"): 2,
+        ("b.csv", "bad_value"): 1,
+        ("b.csv", "key_conflict"): 1,
+        ("c.csv", "key_conflict"): 1,
+    }
+
+
 def test_publish_reports_stores_each_report(spark, scratch):
     sales = star.sales_view(conform(clean_lines(spark)))
     target = os.path.join(scratch, "reports")
