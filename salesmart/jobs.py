@@ -358,3 +358,9 @@ def upsert_customer_dim(spark: SparkSession, folder: str) -> DataFrame:
         sales_lines(spark, folder),
         sale_files(spark, folder),
     )
+
+
+def customer_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_drift(
+        read_delivered(spark, folder, "published_customers"), sales_lines(spark, folder)
+    )

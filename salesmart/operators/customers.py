@@ -88,3 +88,43 @@ def upsert_customer_dim(
         F.lit("inserted").alias("change"),
     )
     return kept.unionByName(inserted).select(*OUTPUT)
+
+
+def customer_drift(published: DataFrame, text_lines: DataFrame) -> DataFrame:
+    """Published customers whose email arrives in the delivered lines with other attributes.
+
+    One row per distinct published customer row (id, email, attributes) that at least one
+    delivered attribute set differs from (NULL equals NULL): ``changed_columns`` lists the
+    attributes that differ in any set, in column order and comma-separated;
+    ``drifted_sets`` counts the differing sets, ``drifted_lines`` the lines carrying them and
+    ``delivered_lines`` all lines with the email. Lines are counted per (email, attribute set)
+    with map-side partial counts before the join, so a customer in a third of all lines is a
+    few rows per task, and only those counts meet the published rows.
+    """
+    lines = conform(text_lines).where(F.col("customer_email").isNotNull())
+    sets = lines.groupBy("customer_email", *ATTRIBUTES).agg(F.count(F.lit(1)).alias("_lines"))
+    current = published.select(
+        "id", "customer_email", *[F.col(c).alias(f"_published_{c}") for c in ATTRIBUTES]
+    ).distinct()
+    joined = current.join(sets, "customer_email")
+    changed = {c: ~F.col(c).eqNullSafe(F.col(f"_published_{c}")) for c in ATTRIBUTES}
+    differs = F.lit(False)
+    for c in ATTRIBUTES:
+        differs = differs | changed[c]
+    per_customer = joined.groupBy("id", "customer_email", *[f"_published_{c}" for c in ATTRIBUTES]).agg(
+        F.count_if(differs).alias("drifted_sets"),
+        F.sum(F.when(differs, F.col("_lines")).otherwise(F.lit(0))).alias("drifted_lines"),
+        F.sum("_lines").alias("delivered_lines"),
+        *[F.max(changed[c]).alias(f"_changed_{c}") for c in ATTRIBUTES],
+    )
+    changed_columns = F.concat_ws(
+        ",", *[F.when(F.col(f"_changed_{c}"), F.lit(c)) for c in ATTRIBUTES]
+    )
+    return per_customer.where(F.col("drifted_sets") > 0).select(
+        "id",
+        "customer_email",
+        changed_columns.alias("changed_columns"),
+        "drifted_sets",
+        F.col("drifted_lines").cast("long").alias("drifted_lines"),
+        F.col("delivered_lines").cast("long").alias("delivered_lines"),
+    )
