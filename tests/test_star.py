@@ -131,6 +131,32 @@ def test_quarantine_report_counts_per_file_and_reason(spark):
     }
 
 
+def test_quarantine_refresh_same_with_and_without_broadcast(spark, scratch, monkeypatch):
+    lines = lines_df(
+        spark,
+        [
+            line(),
+            line(id="2", customer_email=None),
+            line(id="3", store_email="other@example.test", store_city="Cusco"),
+            line(id="4", store_email="other@example.test", store_city="Quito"),
+            line(id="5", store_email="other@example.test", store_city="Quito"),
+        ],
+    )
+    files = listing_df(spark, ["a.csv"])
+
+    def quarantined(target):
+        counts = {r.table_name: r.row_count for r in refresh.refresh_with_quarantine(lines, files, target).collect()}
+        rows = spark.read.parquet(os.path.join(target, "quarantine")).collect()
+        return counts, sorted((r.id, r.reason) for r in rows)
+
+    broadcast = quarantined(os.path.join(scratch, "broadcast"))
+    monkeypatch.setattr(refresh, "BROADCAST_CONFLICTS_MAX_ROWS", -1)
+    shuffled = quarantined(os.path.join(scratch, "shuffled"))
+    assert broadcast == shuffled
+    assert broadcast[1] == [("2", "null_key"), ("3", "key_conflict"), ("4", "key_conflict"), ("5", "key_conflict")]
+    assert broadcast[0]["fact_sale"] == 1
+
+
 def test_publish_reports_stores_each_report(spark, scratch):
     sales = star.sales_view(conform(clean_lines(spark)))
     target = os.path.join(scratch, "reports")
