@@ -275,8 +275,8 @@ def quarantine_report(text_lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Per delivered file and reason: how many of its lines a quarantining refresh sets aside.
 
     Judges the accepted lines exactly as ``refresh_with_quarantine`` does and counts the lines
-    set aside per file and reason, with the file's landing time, so a bad delivery can be
-    traced back to its file. Files with no line set aside do not appear.
+    set aside per file and reason, with the file's first landing time, so a bad delivery can
+    be traced back to its file. Files with no line set aside do not appear.
     """
     judged = quarantine_lines(accepted_lines(text_lines, listing))
     counted = (
@@ -284,7 +284,9 @@ def quarantine_report(text_lines: DataFrame, listing: DataFrame) -> DataFrame:
         .groupBy(SOURCE_FILE, "reason")
         .agg(F.count(F.lit(1)).alias("quarantined_lines"))
     )
-    landed = listing.select(F.col("file_name").alias(SOURCE_FILE), "landed_at")
+    landed = listing.groupBy(F.col("file_name").alias(SOURCE_FILE)).agg(
+        F.min("landed_at").alias("landed_at")
+    )
     return counted.join(landed, SOURCE_FILE, "left").select(
         F.col(SOURCE_FILE).alias("file_name"), "landed_at", "reason", "quarantined_lines"
     )
