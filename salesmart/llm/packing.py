@@ -12,56 +12,112 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 _LETTERS, _DIGITS = "a-zA-ZªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾"
-#: How the tokenizer cuts lower-cased Latin-1 text before it looks for subwords.
+#: How the tokenizer cuts lower-cased Latin-1 text before it looks for subwords; line breaks
+#: are kept as well, to tell words apart.
 _PIECES = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^\s{_LETTERS}{_DIGITS}]+"
+    rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^\s{_LETTERS}{_DIGITS}]+|\n"
 )
-#: Where Python and the tokenizer disagree on what white space is, or special tokens may stand.
-_WHOLE = re.compile(r"[\x1c-\x1f]|<\|")
-_LATIN = re.compile(r"[\x00-\xff]*")
-_KNOWN_PIECES = 600_000
+#: Where Arrow and the tokenizer disagree on what white space is, or special tokens may stand.
+_WHOLE = r"[\x1c-\x1f]|<\|"
+_WIDE = r"[^\x00-\xff]"
+_CLOSING = rf"([{_LETTERS}{_DIGITS}])([.,;:!?]+)(\s|$)"
+_KNOWN_PIECES = 1_000_000
+_SLICE_BYTES = 16_000_000
 
 
 class WordEncoder:
     """Token ids of whole texts, for tokenizers that drop white space and ignore letter case.
 
-    Such a tokenizer treats every word alone, so the ids of words seen before are remembered;
-    most of a text is then looked up. ``encode`` equals the tokenizer's own result.
+    Such a tokenizer treats every word alone. A batch of texts is therefore split into words,
+    each distinct word is looked up once, and its ids are copied to wherever it stands. The
+    subwords of pieces seen before are remembered. The result equals the tokenizer's own.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if _WHOLE.search(text):
-            return self._ids([text])[0]
-        latin = _LATIN.fullmatch(text)
-        units = _PIECES.findall(text.lower()) if latin else text.split()
+        self._known: dict[str, bytes] = {"\n": b""}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces that the tokenizer does not cut before it looks them up."""
+        found = self._tokenizer.encode(" ".join(pieces), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(found.word_ids, minlength=len(pieces)))
+        spans = zip(pieces, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)
+        self._known.update((piece, ids[a:b]) for piece, a, b in spans)
+
+    def _latin_words(self, words: pa.Array) -> tuple[np.ndarray, bytes]:
+        """How many ids each word has, and the ids of all words one after another."""
+        if not len(words):
+            return np.zeros(0, np.int64), b""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py()
+        pieces = _PIECES.findall(lines.lower() + "\n")
+        if len(self._known) > _KNOWN_PIECES:
+            self._known = {"\n": b""}
+        new = set(pieces).difference(self._known)
+        if new:
+            self._learn(list(new))
         known = self._known
-        try:
-            return b"".join([known[u] for u in units])
-        except KeyError:
-            if len(known) > _KNOWN_PIECES:
-                known.clear()
-            new = list(set(units).difference(known))
-            known.update(zip(new, self._ids(new), strict=True))
-            return b"".join([known[u] for u in units])
+        parts = [known[piece] for piece in pieces]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        ends = np.flatnonzero(lengths == 0)  # only a line break has no ids
+        upto = np.concatenate(([0], np.cumsum(lengths)[ends]))
+        return np.diff(upto), b"".join(parts)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        whole = pc.match_substring_regex(texts, _WHOLE)
+        plain = pc.if_else(whole, "", texts)
+        if not pc.any(pc.match_substring_regex(plain, _WIDE)).as_py():
+            # Fewer distinct words: ignore case, and set closing punctuation apart.
+            plain = pc.replace_substring_regex(pc.utf8_lower(plain), _CLOSING, r"\1 \2\3")
+        split = pc.utf8_split_whitespace(plain)
+        coded = split.flatten().dictionary_encode()
+        words, codes = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+        wide = pc.match_substring_regex(words, _WIDE)
+        lengths, ids = self._latin_words(words.filter(pc.invert(wide)))
+        others = [self._ids(w) for w in words.filter(wide).to_pylist()]
+        lengths = np.concatenate((lengths, np.fromiter(map(len, others), np.int64, len(others))))
+        ids = np.concatenate((np.frombuffer(ids, "<u4"), *others))
+        # The other words now stand behind the Latin ones; point their codes there.
+        order = np.argsort(wide.to_numpy(zero_copy_only=False), kind="stable")
+        moved = np.empty_like(order)
+        moved[order] = np.arange(len(order))
+        codes = moved[codes]
+        starts = np.cumsum(lengths) - lengths
+        upto = np.concatenate(([0], np.cumsum(lengths[codes])))
+        # Each token's place in ``ids``: its word's start there, and its place in the word.
+        place = np.repeat(starts[codes] - upto[:-1], lengths[codes])
+        place += np.arange(len(place))
+        tokens = ids[place]
+        ends = upto[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        found = [tokens[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            found[i] = self._ids(texts[i].as_py())
+        return found
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that no slice has much more text than ``_SLICE_BYTES`` or one document."""
+    upto = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+    if len(upto):
+        cuts = np.flatnonzero(np.diff(upto // _SLICE_BYTES)) + 1
+        for a, b in pairwise([0, *cuts.tolist(), len(upto)]):
+            yield batch.slice(a, b - a)
 
 
 @lru_cache(maxsize=1)
@@ -125,27 +181,35 @@ def pack_documents(
     empty table gives an empty result; other columns play no part.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([separator], "<u4").tobytes()
+    end = np.array([separator], "<u4")
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         # Ids of a task's sequences start where no other task's can be.
         bins = OpenSequences(size, open_sequences, TaskContext.get().partitionId() << 33)
-        for batch in batches:
+        for part in chain.from_iterable(map(_slices, batches)):
             pieces = []
-            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                ids = encoder.encode(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at : at + 4 * size]
-                    pieces.append((doc_id, piece, at // 4, len(part) // 4, part))
+            for row, words in enumerate(encoder.encode(part["text"])):
+                ids = np.concatenate((words, end))
+                for piece, at in enumerate(range(0, len(ids), size)):
+                    tokens = ids[at : at + size]
+                    pieces.append((row, piece, at, len(tokens), tokens.tobytes()))
             pieces.sort(key=lambda p: -p[3])
-            rows = [(*p, *bins.place(p[3])) for p in pieces]
-            yield pd.DataFrame(rows, columns=names).astype({"id": batch["id"].dtype})
+            places = [bins.place(p[3]) for p in pieces]
+            rows, *columns = zip(*pieces, strict=True)
+            columns = [part["id"].take(pa.array(rows)), *columns, *zip(*places, strict=True)]
+            yield pa.record_batch(
+                [pa.array(c, t) for c, t in zip(columns, [part["id"].type, *kinds], strict=True)],
+                names=names,
+            )
 
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    kind = rows.schema["id"].dataType.simpleString()
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
     names = ["id", "piece", "start", "length", "tokens", "sequence_id", "offset"]
-    types = [kind, "int", "long", "long", "binary", "long", "long"]
-    return rows.mapInPandas(pack, ", ".join(f"{n} {t}" for n, t in zip(names, types, strict=True)))
+    types = ["int", "long", "long", "binary", "long", "long"]
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(
+        pack, ", ".join(f"{n} {t}" for n, t in zip(names, [kind, *types], strict=True))
+    )

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,10 +17,12 @@ def test_ids_equal_the_tokenizer(odd_rows):
     encoder = WordEncoder(open(FILE, encoding="utf-8").read())
     texts = [r[1] or "" for r in odd_rows]
     # Made-up text with contractions, special-token strings and rare spaces.
-    texts += ["It's WE'LL 'tis 12³ ½x", "a<|endoftext|>b", "x y z\x85q", "ÀÉ é İΣΑΣ"]
-    for text in [*texts, *texts]:
-        wanted = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == wanted
+    texts += ["It's WE'LL 'tis 12³ ½x", "a<|endoftext|>b", "Wait-'. It's.' (so)!? 3.5. ok... 'S. \n.,", "x y z\x85q", "ÀÉ é İΣΑΣ"]
+    wanted = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in encoder.encode(pa.array(texts))] == wanted
+    latin = [i for i, t in enumerate(texts) if all(ord(c) < 256 for c in t)]
+    found = encoder.encode(pa.array([texts[i] for i in latin]))
+    assert [x.tolist() for x in found] == [wanted[i] for i in latin]
 
 
 @needs_tokenizer
