@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored, word_count
@@ -119,36 +119,14 @@ def _thresholds(sized: DataFrame, budgets: DataFrame, bucket_rows: int) -> DataF
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Sequence[int] = (5, 2, 1),
-    cap: int = 3,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    seed: int = 17,
-    bucket_rows: int = 256,
-) -> DataFrame:
-    """How often the mix takes each document.
+def _order(seed: int, id_col: str, text_col: str) -> Column:
+    """The hash by which documents of a source are taken."""
+    hashed = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+    return F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
 
-    Returns one row per row of ``docs``: ``id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` and ``copies`` (0 to ``cap``). Reruns give the same mix.
 
-    A NULL source is a source of its own. Texts that are NULL, empty or blank have size 0 and
-    cost nothing. Rows that repeat with the same id and text are taken or left together. An
-    empty table gives an empty result. Columns other than the three named ones play no part.
-    """
-    sized = stored(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            word_count(F.col(text_col)).alias("size"),
-            F.shiftrightunsigned(
-                F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 64 - _HASH_BITS
-            ).alias("hash"),
-        ),
-        "mix-sizes",
-    )
+def _plan(sized: DataFrame, weights: Sequence[int], cap: int, bucket_rows: int) -> DataFrame:
+    """One row per source: its target, and which hashes are taken once more than the others."""
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs")
     )
@@ -170,33 +148,82 @@ def mix_sources(
         "mix-targets",
     )
     cuts = _thresholds(sized, planned, bucket_rows)
-    plan = stored(
+    return stored(
         planned.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
             F.col("source").alias("of"), "source_size", "target", "whole", "budget", "below", "also"
         ),
         "mix-plan",
     )
+
+
+def _copies(order: Column) -> Column:
+    """How often the plan takes the document with this hash."""
     extra = (F.col("budget") > 0) & (
-        (F.col("hash") < F.col("below")) | F.array_contains("also", F.col("hash"))
+        (order < F.col("below")) | F.array_contains("also", order)
+    )
+    return F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")
+
+
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    return stored(
+        docs.select(
+            F.col(id_col).alias("id"),
+            F.col(source_col).alias("source"),
+            word_count(F.col(text_col)).alias("size"),
+            _order(seed, id_col, text_col).alias("hash"),
+        ),
+        "mix-sizes",
     )
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: Sequence[int] = (5, 2, 1),
+    cap: int = 3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    seed: int = 17,
+    bucket_rows: int = 256,
+) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns one row per row of ``docs``: ``id``, ``source``, ``size`` (words), ``source_size``,
+    ``target`` and ``copies`` (0 to ``cap``). Reruns give the same mix.
+
+    A NULL source is a source of its own. Texts that are NULL, empty or blank have size 0 and
+    cost nothing. Rows that repeat with the same id and text are taken or left together. An
+    empty table gives an empty result. Columns other than the three named ones play no part.
+    """
+    sized = _sizes(docs, id_col, text_col, source_col, seed)
+    plan = _plan(sized, weights, cap, bucket_rows)
     return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        "id",
-        "source",
-        "size",
-        "source_size",
-        "target",
-        (F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")).alias("copies"),
+        "id", "source", "size", "source_size", "target", _copies(F.col("hash")).alias("copies")
     )
 
 
-def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``mix`` takes its id.
+def take_mix(
+    docs: DataFrame,
+    weights: Sequence[int] = (5, 2, 1),
+    cap: int = 3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    seed: int = 17,
+    bucket_rows: int = 256,
+) -> DataFrame:
+    """The mixed corpus: each row of ``docs`` as often as ``mix_sources`` takes it.
 
-    ``docs`` must have one row per id; rows without an id are left out.
+    Only the small plan, one row per source, is joined to the documents; texts stay in place.
     """
-    taken = mix.where("copies > 0").select(F.col("id").alias("_mix_id"), "copies")
-    repeated = docs.join(taken, F.col(id_col) == F.col("_mix_id"))
-    return repeated.select(
-        *[docs[c] for c in docs.columns],
-        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_mix_copy"),
-    ).drop("_mix_copy")
+    plan = _plan(_sizes(docs, id_col, text_col, source_col, seed), weights, cap, bucket_rows)
+    rows = docs.select(
+        F.struct("*").alias("doc"),
+        F.col(source_col).alias("source"),
+        _order(seed, id_col, text_col).alias("hash"),
+    )
+    taken = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc", _copies(F.col("hash")).alias("copies")
+    )
+    repeats = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return taken.where("copies > 0").select("doc", repeats.alias("copy")).select("doc.*")

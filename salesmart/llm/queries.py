@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, mixing, near_dedup, packing, sharding
+from salesmart.llm import (
+    exact_dedup,
+    fingerprints,
+    language,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+)
+from salesmart.llm.storage import stored
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +90,90 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",
     )
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike fingerprints stay when half of a text is replaced by the next document's.
+
+    ``near_documents`` counts, for documents whose id is divisible by 20, all documents within
+    3 bits of their fingerprint, themselves included; it is NULL for the others.
+    """
+    n_chars = F.char_length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(
+        F.expr("substring(text, 1, char_length(text) - cast(floor(char_length(text) / 2) as int))"),
+        F.substring(F.col("next_text"), F.lit(1), half),
+    )
+    pairs = neighbours.with_next(_documents(spark, folder)).select(
+        "id", "next_id", n_chars.cast("long").alias("n_chars"), "text", edited.alias("edited")
+    )
+    versions = pairs.withColumn("edited_sha256", F.sha2("edited", 256)).select(
+        "id",
+        "next_id",
+        "n_chars",
+        "edited_sha256",
+        F.posexplode(F.array("text", "edited")).alias("version", "text"),
+    )
+    keys = ["id", "next_id", "n_chars", "edited_sha256"]
+    marks = fingerprints.simhash(versions, [*keys, "version"])
+    rows = stored(
+        marks.groupBy(*keys).agg(
+            F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
+            F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited"),
+        ),
+        "fingerprints",
+    )
+    following = rows.select(F.col("id").alias("of"), F.col("fingerprint").alias("next"))
+    copies = rows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("documents"))
+    asked = rows.where("id % 20 = 0").select("fingerprint").distinct()
+    near = (
+        fingerprints.within_radius(asked, copies.select("fingerprint"), radius=3)
+        .join(copies, F.col("mark") == F.col("fingerprint"))
+        .groupBy("query")
+        .agg(F.sum("documents").alias("near_documents"))
+    )
+    return (
+        rows.join(following, F.col("next_id") == F.col("of"))
+        .join(near, (F.col("fingerprint") == F.col("query")) & (F.col("id") % 20 == 0), "left")
+        .select(
+            F.col("id").alias("doc_id"),
+            "n_chars",
+            "edited_sha256",
+            F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+            F.lpad(F.lower(F.hex("edited")), 16, "0").alias("edited_fingerprint"),
+            fingerprints.likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"),
+            fingerprints.likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
+            "near_documents",
+        )
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, from rules learnt on three quarters of the labels."""
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 2
+    measured = stored(quality.statistics(_documents(spark, folder)), "quality-statistics")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select(
+        F.col("doc_id").alias("of"), F.col("quality").alias("label")
+    )
+    labelled = measured.where(~held_out).join(labels, F.col("id") == F.col("of"))
+    score = quality.fit_rules(labelled).score()
+    return measured.select(
+        F.col("id").alias("doc_id"), held_out.alias("held_out"), score.alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each web page, by its text, markup and address."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    aside = r"(?is)<(script|style|nav|aside|header|footer)\b.*?</\1>|<!--.*?-->|<[^>]*>|&\w+;"
+    host = F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1))
+    named = F.nullif(host, F.lit(""))
+    found = language.identify(
+        pages,
+        "page_id",
+        text=F.regexp_replace("html", aside, " "),
+        declared=F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1),
+        host=named,
+        suffix=F.substring_index(named, ".", -1),
+    )
+    return found.withColumnRenamed("id", "page_id")

@@ -52,7 +52,7 @@ def test_odd_rows_and_an_empty_table(documents, odd_rows):
 def test_the_mixed_corpus_repeats_documents(documents):
     docs = documents([(i, "a b c", "x" if i else "y") for i in range(40)])
     mix = mix_sources(docs)
-    mixed = take_mix(docs, mix)
+    mixed = take_mix(docs)
     assert mixed.columns == docs.columns
     copies = {r["id"]: r["copies"] for r in mix.collect()}
     assert mixed.count() == sum(copies.values())
