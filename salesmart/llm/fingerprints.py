@@ -93,7 +93,9 @@ def within_radius(
     first = F.lit(len(tables))
     for i, table in reversed(list(enumerate(tables))):
         first = F.when(apart.bitwiseAND(F.lit(table).cast("long")) == 0, i).otherwise(first)
-    left, right = tabled(queries, "query").alias("q"), tabled(marks, "mark").alias("m")
+    # Rows for all tables are too many to broadcast, even where the queries alone look few.
+    left = tabled(queries, "query").alias("q").hint("merge")
+    right = tabled(marks, "mark").alias("m")
     return left.join(
         right,
         (F.col("q.table") == F.col("m.table"))

@@ -16,6 +16,7 @@ from salesmart.llm import (
     neighbours,
     packing,
     quality,
+    repeats,
     sharding,
 )
 from salesmart.llm.storage import stored
@@ -177,3 +178,15 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
         suffix=F.substring_index(named, ".", -1),
     )
     return found.withColumnRenamed("id", "page_id")
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that an earlier one holds."""
+    left = repeats.remove_repeats(_documents(spark, folder), width=50)
+    return left.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
