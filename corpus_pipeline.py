@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import exact_dedup, language, mixing, near_dedup, packing
 from salesmart.llm.queries import word_tokenizer
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import stored, without_ids
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
         host=F.col("source"),
         suffix=F.lit(None).cast("string"),
     )
-    rejected = found.where("NOT accepted").select(F.col("id").alias("_rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected_id"), "left_anti")
+    return without_ids(docs, found.where("NOT accepted").select("id"), "doc_id", "rejected")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

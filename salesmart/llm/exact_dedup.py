@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import stored, without_ids
 from salesmart.plans.workspace import new_work_dir
 
 #: Entries that a bucket holds at least before it is split.
@@ -125,5 +125,4 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that ``find_copies`` does not keep."""
     gone = find_copies(docs, id_col, text_col).where(~F.col("kept"))
-    with_id = gone.where(F.col("id").isNotNull()).select(F.col("id").alias("_gone_id"))
-    return docs.join(with_id, F.col(id_col) == F.col("_gone_id"), "left_anti")
+    return without_ids(docs, gone.select("id"), id_col, "dedup-dropped")

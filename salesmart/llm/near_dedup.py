@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import stored, without_ids
 
 _SEED = 42
 _BLOCK = 1 << 16
@@ -170,5 +170,5 @@ def near_duplicates(
 
 def keep_one_each(docs: DataFrame, found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group: the one whose id names it."""
-    gone = found.where("id != component_id").select(F.col("id").alias("_gone_id")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone_id"), "left_anti")
+    gone = found.where("id != component_id").select("id")
+    return without_ids(docs, gone, id_col, "simhash-dropped")

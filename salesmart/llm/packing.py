@@ -33,8 +33,8 @@ _PIECES = re.compile(
 _WHOLE = r"[\x1c-\x1f]|<\|"
 _WIDE = r"[^\x00-\xff]"
 _CLOSING = rf"([{_LETTERS}{_DIGITS}])([.,;:!?]+)(\s|$)"
-_KNOWN_PIECES = 1_000_000
-_SLICE_BYTES = 16_000_000
+_KNOWN_PIECES = 300_000
+_SLICE_BYTES = 4_000_000
 
 
 class WordEncoder:

@@ -27,3 +27,13 @@ def word_count(text: Column) -> Column:
     inner = F.regexp_replace(text, rf"^[{SPACES}]+|[{SPACES}]+$", "")
     words = F.size(F.split(inner, rf"[{SPACES}]+"))
     return F.when(F.coalesce(inner, F.lit("")) == "", 0).otherwise(words).cast("long")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str, label: str) -> DataFrame:
+    """``docs`` without the rows whose id stands in the one column of ``ids``.
+
+    The list is written first. Spark then knows its size: a short list is broadcast and no text
+    moves; a long one is joined by shuffling.
+    """
+    gone = stored(ids.where(ids[0].isNotNull()).toDF("_gone_id").distinct(), label)
+    return docs.join(gone, F.col(id_col) == F.col("_gone_id"), "left_anti")
