@@ -19,16 +19,18 @@ that very many documents share is no heavier for one task than others.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import free_shuffles, stored
 
 _BLOCK = 1 << 20
 _LONGEST_RUN = 32
+_PLACES = 64  # a run's place is its start times this, plus its length
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -64,8 +66,32 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def runs(raw: bytes, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First digits of all suffixes with ``width`` bytes: digit, start and length of each run."""
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base and of its inverse, as 64-bit numbers."""
+    both = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(size, base, np.uint64)
+        steps[0] = 1
+        both.append(np.cumprod(steps, dtype=np.uint64))
+    return both[0], both[1]
+
+
+def _digest(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of ``data``, from sums over all bytes before it."""
+    up, down = _powers(_BLOCK + 1024)
+    sums = np.concatenate(
+        (np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)]))
+    )
+    found = (sums[ends] - sums[starts]) * down[starts]
+    return ((found ^ (found >> np.uint64(32))) * _MIX).view(np.int64)
+
+
+def runs(raw: bytes, width: int, gram: int) -> tuple[np.ndarray, ...]:
+    """First digits of all suffixes with ``width`` bytes, as runs of neighbours that share one.
+
+    Returns each run's digit, a hash of the stretch that its suffixes cover, start and length.
+    """
     parts = []
     data = np.frombuffer(raw, np.uint8)
     for at in range(0, len(data) - width + 1, _BLOCK):
@@ -77,9 +103,10 @@ def runs(raw: bytes, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.
             nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             starts = np.repeat(starts, pieces) + nth * _LONGEST_RUN
             lengths = np.minimum(np.repeat(lengths, pieces) - nth * _LONGEST_RUN, _LONGEST_RUN)
-        parts.append((digits[starts].view(np.int64), starts + at, lengths))
+        second = _digest(data[at : at + _BLOCK + width - 1], starts, starts + lengths + width - 1)
+        parts.append((digits[starts].view(np.int64), second, starts + at, lengths))
     if not parts:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
@@ -104,14 +131,15 @@ def _each_text(
 
 
 def _shared_runs(texts: DataFrame, kind: str, width: int, gram: int) -> DataFrame:
-    """Per text, ``starts`` and ``lengths`` of the runs whose first digit others have too."""
+    """Runs whose first digit another document has too; ``place`` holds start and length."""
 
     def digits(row: dict) -> tuple[np.ndarray, ...]:
-        return runs(row["text"].as_py(), width, gram)
+        digit, second, start, length = runs(row["text"].as_py(), width, gram)
+        return digit, second, start * _PLACES + length
 
     listed = texts.mapInArrow(
-        _each_text(digits, ["digit", "start", "length"]),
-        f"id {kind}, tag long, digit long, start long, length long",
+        _each_text(digits, ["digit", "second", "place"]),
+        f"id {kind}, tag long, digit long, second long, place long",
     )
     shared = stored(
         listed.groupBy("digit")
@@ -120,67 +148,59 @@ def _shared_runs(texts: DataFrame, kind: str, width: int, gram: int) -> DataFram
         .select("digit"),
         "repeat-digits",
     )
-    return stored(
-        listed.join(shared, "digit", "left_semi")
-        .groupBy("id", "tag")
-        .agg(F.collect_list(F.struct("start", "length", "digit")).alias("runs")),
-        "repeat-runs",
-    )
+    free_shuffles(texts.sparkSession)
+    return stored(listed.join(shared, "digit", "left_semi"), "repeat-runs")
+
+
+def _suffixes(texts: DataFrame, open_runs: DataFrame, kind: str, width: int) -> DataFrame:
+    """One row per suffix of the given runs: ``last`` is a hash of its first ``width`` bytes."""
+    listed = open_runs.groupBy("id", "tag").agg(F.collect_list("place").alias("places"))
+
+    def hashed(row: dict) -> tuple[np.ndarray, ...]:
+        data = np.frombuffer(row["text"].as_py(), np.uint8)
+        start, length = np.divmod(row["places"].values.to_numpy(), _PLACES)
+        upto = np.cumsum(length)
+        at = np.arange(upto[-1]) + np.repeat(start - upto + length, length)
+        last = np.empty(len(at), np.int64)
+        for block in range(0, len(data), _BLOCK):
+            here = (at >= block) & (at < block + _BLOCK)
+            if here.any():
+                grams = _grams(data[block : block + _BLOCK + width - 1], width)
+                last[here] = grams[at[here] - block].view(np.int64)
+        return last, at
 
-
-def _stretches(texts: DataFrame, marked: DataFrame, kind: str, width: int) -> DataFrame:
-    """One row per shared run, with the text that its suffixes cover."""
-
-    def cut(row: dict) -> tuple[np.ndarray, ...]:
-        raw, held = row["text"].as_py(), row["runs"].values
-        start, length, digit = (held.field(i).to_numpy() for i in range(3))
-        covered = np.empty(len(start), object)
-        covered[:] = [
-            raw[a:b] for a, b in zip(start.tolist(), (start + length + width - 1).tolist())
-        ]
-        return digit, start, length, covered
-
-    joined = texts.join(marked, ["id", "tag"])
     return stored(
-        joined.mapInArrow(
-            _each_text(cut, ["digit", "start", "length", "stretch"]),
-            f"id {kind}, tag long, digit long, start long, length long, stretch binary",
-        ).withColumn("second", F.xxhash64("stretch")),
-        "repeat-stretches",
+        texts.join(listed, ["id", "tag"]).mapInArrow(
+            _each_text(hashed, ["last", "start"]), f"id {kind}, tag long, last long, start long"
+        ),
+        "repeat-suffixes",
     )
 
 
-def _repeated(spans: DataFrame, width: int) -> DataFrame:
-    """``id``, ``tag``, ``start`` and ``length`` of all runs of repeated suffixes."""
+def _repeated(texts: DataFrame, kind: str, width: int, gram: int) -> DataFrame:
+    """``id``, ``tag`` and ``place`` of all runs of repeated suffixes."""
+    spark = texts.sparkSession
+    shared = _shared_runs(texts, kind, width, gram)
+    free_shuffles(spark)
     firsts = stored(
-        spans.groupBy("digit", "second").agg(F.min("id").alias("first")), "repeat-firsts"
+        shared.groupBy("digit", "second").agg(F.min("id").alias("first")), "repeat-firsts"
     )
-    known = spans.join(firsts, ["digit", "second"])
-    whole = known.where("id > first").select("id", "tag", "start", "length")
     mixed = firsts.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    suffixes = stored(
-        known.where("id = first")
-        .join(mixed, "digit", "left_semi")
-        .select(
-            "id",
-            "tag",
-            "digit",
-            "start",
-            "stretch",
-            F.explode(F.sequence(F.lit(0), (F.col("length") - 1).cast("int"))).alias("nth"),
-        )
-        .select(
-            "id",
-            "tag",
-            "digit",
-            (F.col("start") + F.col("nth")).alias("start"),
-            F.xxhash64(F.substring("stretch", F.col("nth") + 1, F.lit(width))).alias("last"),
-        ),
-        "repeat-suffixes",
+    known = stored(
+        shared.join(firsts, ["digit", "second"])
+        .join(mixed, "digit", "left")
+        .where("id > first OR n > 1")
+        .select("id", "tag", "place", (F.col("id") > F.col("first")).alias("done")),
+        "repeat-known",
+    )
+    free_shuffles(spark)
+    suffixes = _suffixes(texts, known.where("NOT done"), kind, width)
+    free_shuffles(spark)
+    lowest = suffixes.groupBy("last").agg(F.min("id").alias("low"))
+    single = suffixes.join(lowest, "last").where("id > low")
+    return known.where("done").select("id", "tag", "place").union(
+        single.select("id", "tag", (F.col("start") * _PLACES + 1).alias("place"))
     )
-    lowest = suffixes.groupBy("digit", "last").agg(F.min("id").alias("low"))
-    single = suffixes.join(lowest, ["digit", "last"]).where("id > low")
-    return whole.union(single.select("id", "tag", "start", F.lit(1).cast("long").alias("length")))
 
 
 def remove_repeats(
@@ -206,12 +226,11 @@ def remove_repeats(
     )
     kind = texts.schema["id"].dataType.simpleString()
     named = texts.where("id IS NOT NULL")
-    marked = _shared_runs(named, kind, width, gram)
-    found = _repeated(_stretches(named, marked, kind, width), width)
+    found = _repeated(named, kind, width, gram)
     gone = stored(
-        found.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "length")).alias("runs")),
-        "repeat-removals",
+        found.groupBy("id", "tag").agg(F.collect_list("place").alias("places")), "repeat-removals"
     )
+    free_shuffles(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -220,12 +239,12 @@ def remove_repeats(
                 removed, kept = [], []
                 for i in range(len(batch)):
                     data = np.frombuffer(batch["text"][i].as_py(), np.uint8)
-                    held = batch["runs"][i].values
+                    held = batch["places"][i].values
                     if held is None:
                         removed.append([])
                         kept.append(data.tobytes())
                         continue
-                    start, length = (held.field(f).to_numpy() for f in range(2))
+                    start, length = np.divmod(held.to_numpy(), _PLACES)
                     depth = np.bincount(start, minlength=len(data) + 1)
                     depth -= np.bincount(start + length + width - 1, minlength=len(data) + 1)
                     inside = np.cumsum(depth[:-1]) > 0

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import gc
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.workspace import new_work_dir
@@ -22,6 +25,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so once the application has let go of the data frames behind them and collected its
+    garbage, which may be half an hour away; a job with several large shuffles would hold all of
+    them until then.
+    """
+    gc.collect()
+    for _ in range(2):  # the first only lets go of what still refers to the shuffles
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+
+
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for NULL, empty and blank texts."""
     inner = F.regexp_replace(text, rf"^[{SPACES}]+|[{SPACES}]+$", "")
