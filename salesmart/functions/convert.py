@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from salesmart.schema import SOURCE_COLUMNS, SOURCE_FILE, SourceColumn
 
-# Shapes of a number, spaces around it allowed.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+# Shapes of a number, spaces around it allowed. Unlike ``$``, ``\z`` refuses a final line break.
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def number_pattern(column: SourceColumn) -> str:

@@ -364,3 +364,20 @@ def customer_drift(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_drift(
         read_delivered(spark, folder, "published_customers"), sales_lines(spark, folder)
     )
+
+
+def check_star_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the published sales whose dimension row is gone."""
+    tables = {
+        "category_id": "published_categories",
+        "pet_id": "published_pets",
+        "customer_id": "published_customers",
+        "product_id": "published_products",
+        "seller_id": "published_sellers",
+        "store_id": "published_stores",
+        "supplier_id": "published_suppliers",
+    }
+    return checks.check_references(
+        read_delivered(spark, folder, "published_sales"),
+        {key: (name, read_delivered(spark, folder, name)) for key, name in tables.items()},
+    )

@@ -128,14 +128,13 @@ def fact_sale(
 ) -> DataFrame:
     """The sales fact: one row per line, parsed date, two measures and seven keys.
 
-    ``id`` is taken right after the scan, before any shuffle, so it is a distinct positive
-    number that a rerun over the same files repeats. Category, pet and product keys match
+    ``id`` numbers the facts by their content, so the same lines give the same table however
+    they are split into files or tasks; identical facts are interchangeable. Category, pet and product keys match
     with plain equality (a NULL attribute leaves the key NULL); customer, seller, store and
     supplier keys match NULL to NULL but stay NULL when the entity's email is NULL.
     ``null_safe_products`` matches products NULL to NULL as well.
     """
     cols = [
-        (F.monotonically_increasing_id() + 1).alias("id"),
         parse_us_date(F.col("sale_date")).alias("sale_date"),
         F.col("sale_quantity"),
         F.col("sale_total_price"),
@@ -149,7 +148,7 @@ def fact_sale(
         dim = DIMENSION_BY_TABLE[table]
         null_safe = null_safe_products and table == "dim_product"
         rows = _lookup(rows, dims[table], dim, _aliases(dim), null_safe).drop(*_aliases(dim))
-    return rows.select(*FACT_COLUMNS)
+    return with_surrogate_key(rows.select(*FACT_COLUMNS[1:]), FACT_COLUMNS[1:])
 
 
 def denormalize(star: Mapping[str, DataFrame]) -> DataFrame:

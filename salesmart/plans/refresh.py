@@ -10,7 +10,8 @@ the star join runs once however many reports are published.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,18 @@ from salesmart.functions.convert import conform, convert_value
 from salesmart.operators import checks, reports, star
 from salesmart.plans.workspace import new_work_dir
 from salesmart.schema import (
+    DECLARED_HEADER,
     DIMENSION_BY_TABLE,
     DIMENSIONS,
     SOURCE_COLUMNS,
     SOURCE_FILE,
     SOURCE_NAMES,
 )
-from salesmart.sources.files import accepted_lines
+from salesmart.sources.files import accepted_lines, list_csv_files, read_sales_csv
 from salesmart.sources.tables import read_table, write_table
 
+_log = logging.getLogger(__name__)
+
 STAR_TABLES: tuple[str, ...] = (
     "land_sales",
     "dim_category",
@@ -41,8 +45,8 @@ STAR_TABLES: tuple[str, ...] = (
     "fact_sale",
 )
 
-# Detail rows quoted in a failure message per check; the full lists are stored with the run.
-_QUOTED = 50
+# Longest value quoted in a failure message; the stored lists hold whole values.
+_QUOTED_CHARACTERS = 80
 
 _COUNTS_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
@@ -74,9 +78,18 @@ def validation_reports(text_lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _short(value: object) -> str:
+    """A value as text, cut where it is very long."""
+    text = repr(value)
+    return text if len(text) <= _QUOTED_CHARACTERS else f"{text[:_QUOTED_CHARACTERS]}..."
+
+
 def validate(text_lines: DataFrame, store_to: str | None = None) -> None:
     """Raise ``ValidationError`` naming every violation; store full lists under ``store_to``.
 
+    The message has one short entry per violation, read partition by partition, so its length
+    follows the number of violations and not the number of lines.
+
     ``store_to`` should be a folder apart from the star's target, so that a failed
     validation leaves the target untouched.
     """
@@ -85,14 +98,9 @@ def validate(text_lines: DataFrame, store_to: str | None = None) -> None:
         if store_to is not None:
             write_table(found, store_to, f"_violations_{name}")
             found = read_table(found.sparkSession, store_to, f"_violations_{name}")
-        total = found.count()
-        if total == 0:
-            continue
-        for row in found.limit(_QUOTED).collect():
-            detail = ", ".join(f"{k}={v!r}" for k, v in row.asDict().items())
+        for row in found.toLocalIterator():
+            detail = ", ".join(f"{k}={_short(v)}" for k, v in row.asDict().items())
             messages.append(f"{name}: {detail}")
-        if total > _QUOTED:
-            messages.append(f"{name}: {total - _QUOTED} more violations")
     if messages:
         raise ValidationError(messages)
 
@@ -212,12 +220,6 @@ def conflicting_emails(first: DataFrame, entities: tuple[str, ...] = _ENTITIES)
     )
 
 
-# Conflicting emails a job broadcasts to the line checks after counting them; a longer list
-# is joined with a shuffle instead. A checked email is at most 255 characters, so the
-# broadcast stays under about 51 MB.
-BROADCAST_CONFLICTS_MAX_ROWS = 200_000
-
-
 def first_reasons(accepted: DataFrame) -> DataFrame:
     """Accepted text lines with ``reason`` ``null_key`` or ``bad_value``, NULL otherwise."""
     null_key = F.lit(False)
@@ -232,14 +234,16 @@ def first_reasons(accepted: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_lines(accepted: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
+def quarantine_lines(
+    accepted: DataFrame, conflicts: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Accepted text lines with ``reason``: why a line is set aside, NULL for a good line.
 
     Reasons in order: ``null_key`` (a key field is NULL), ``bad_value`` (a field does not
     convert or is too long), ``key_conflict`` (among the other lines, an email of customer,
     seller, store or supplier comes with more than one attribute set). Each line is flagged
-    with one left join per entity against ``conflicts``, the output of
-    ``conflicting_emails``; a job over large data stores that list first and passes it in
+    with one left join per entity against ``conflicts``, that entity's part of the output of
+    ``conflicting_emails``; a job over large data stores those lists first and passes them in
     (see ``refresh_with_quarantine``), otherwise each entity's list is computed here as part
     of the plan from that entity's attributes alone.
     """
@@ -247,10 +251,8 @@ def quarantine_lines(accepted: DataFrame, conflicts: DataFrame | None = None) ->
     flagged = first
     for table in _ENTITIES:
         email = DIMENSION_BY_TABLE[table].natural_key
-        listed = conflicting_emails(first, (table,)) if conflicts is None else conflicts
-        hits = listed.where(F.col("entity") == table).select(
-            F.col("email").alias(f"_conflict_{table}")
-        )
+        listed = conflicting_emails(first, (table,)) if conflicts is None else conflicts[table]
+        hits = listed.select(F.col("email").alias(f"_conflict_{table}"))
         flagged = flagged.join(hits, flagged[email] == hits[f"_conflict_{table}"], "left")
     conflict = F.lit(False)
     for table in _ENTITIES:
@@ -297,16 +299,18 @@ def refresh_with_quarantine(text_lines: DataFrame, listing: DataFrame, target: s
 
     The conflicting emails are found in one scan and stored, then the lines are judged once
     and stored in a work folder; the quarantine table and the star are both read from that
-    stored copy, so the checks do not run twice. The stored conflict list is counted and
-    broadcast only when it is short enough.
+    stored copy, so the checks do not run twice. The conflicts are stored per entity, so Spark
+    knows the size of each list: it broadcasts the short ones and shuffles only for a long one.
     """
     spark = text_lines.sparkSession
     work = new_work_dir(spark, "quarantine")
     accepted = accepted_lines(text_lines, listing)
     write_table(conflicting_emails(first_reasons(accepted)), work, "conflicting_emails")
-    conflicts = read_table(spark, work, "conflicting_emails")
-    if conflicts.count() <= BROADCAST_CONFLICTS_MAX_ROWS:
-        conflicts = F.broadcast(conflicts)
+    found = read_table(spark, work, "conflicting_emails")
+    conflicts = {}
+    for entity in _ENTITIES:
+        write_table(found.where(F.col("entity") == entity).select("email"), work, entity)
+        conflicts[entity] = read_table(spark, work, entity)
     write_table(quarantine_lines(accepted, conflicts), work, "judged_lines")
     judged = read_table(spark, work, "judged_lines")
     write_table(judged.where(F.col("reason").isNotNull()), target, "quarantine")
@@ -319,6 +323,24 @@ def refresh_with_quarantine(text_lines: DataFrame, listing: DataFrame, target: s
     return _counts(spark, counts)
 
 
+def refresh_from_csv(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """A folder of CSV exports to the quarantine table, the star and 21 reports in ``target``.
+
+    Files whose first line is not exactly the declared header, letter case included, are left
+    out and named in a warning, as are files that cannot be read. A run replaces every table
+    that an earlier run left in ``target``.
+    """
+    work = new_work_dir(spark, "csv")
+    write_table(list_csv_files(spark, folder), work, "listing")
+    listing = read_table(spark, work, "listing")
+    refused = listing.where(F.coalesce(F.col("header"), F.lit("")) != DECLARED_HEADER)
+    for row in refused.select("file_name", "header").toLocalIterator():
+        why = "cannot be read" if row.header is None else "has another header"
+        _log.warning("%s left out: it %s", row.file_name, why)
+    write_table(read_sales_csv(spark, folder), work, "lines")
+    return refresh_with_quarantine(read_table(spark, work, "lines"), listing, target)
+
+
 def resume_refresh(files: DataFrame, load_log: DataFrame) -> DataFrame:
     """Readable delivered files that no run has finished loading, oldest landing first.
 
@@ -347,13 +369,13 @@ __all__ = [
     "ValidationError",
     "build_star",
     "publish_reports",
-    "BROADCAST_CONFLICTS_MAX_ROWS",
     "conflicting_emails",
     "first_reasons",
     "quarantine_lines",
     "quarantine_report",
     "quarantine_split",
     "read_star",
+    "refresh_from_csv",
     "refresh_sales_mart",
     "refresh_with_quarantine",
     "resume_refresh",

@@ -46,18 +46,31 @@ def csv_reader_options(skip_unreadable: bool = True) -> dict[str, str]:
 
 
 def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.csv`` files of a landing folder: name, modification time and size.
+    """The ``*.csv`` files of a landing folder: name, modification time, size and header.
 
-    Only file metadata is read (the ``content`` column is never selected).
+    Names and sizes are file metadata (no content is read for them). The header is each file's
+    first line, from the read that starts at the file's first byte; it is NULL for a file that
+    cannot be read. Spark does not list files without a single byte.
     """
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    )
-    return listing.select(
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("length").alias("byte_size"),
     )
+    lines = (
+        spark.read.option("pathGlobFilter", "*.csv").option("ignoreCorruptFiles", "true").text(path)
+    )
+    headers = (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .select(
+            F.col("_metadata.file_name").alias("_file"),
+            "value",
+            F.monotonically_increasing_id().alias("_line"),
+        )
+        .groupBy("_file")
+        .agg(F.min_by("value", "_line").alias("header"))
+    )
+    return files.join(headers, F.col("file_name") == F.col("_file"), "left").drop("_file")
 
 
 def read_sales_csv(spark: SparkSession, path: str, skip_unreadable: bool = True) -> DataFrame:
@@ -124,8 +137,8 @@ def ingest_sales_files(text_lines: DataFrame, listing: DataFrame) -> DataFrame:
     return conform(accepted_lines(text_lines, listing))
 
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INFERRED = ("int", "bigint", "double", "boolean")
 
 
@@ -163,7 +176,7 @@ def infer_sales_schema(text_lines: DataFrame) -> DataFrame:
     numeric = F.array(*[F.lit(t) for t in _INFERRED[:3]])
     inferred = (
         F.when(F.col("_hi") <= 2, F.element_at(numeric, F.col("_hi").cast("int") + 1))
-        .when(F.col("_lo") == 3, F.lit("boolean"))
+        .when((F.col("_lo") == 3) & (F.col("_hi") == 3), F.lit("boolean"))
         .otherwise(F.lit("string"))
     )
     return levels.select("column_name", inferred.alias("inferred_type"))

@@ -10,7 +10,19 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("pet_sales", "sale_files", "load_log", "published_customers")
+TABLES = (
+    "pet_sales",
+    "sale_files",
+    "load_log",
+    "published_categories",
+    "published_pets",
+    "published_customers",
+    "published_products",
+    "published_sellers",
+    "published_stores",
+    "published_suppliers",
+    "published_sales",
+)
 
 
 def data_root() -> str:

@@ -7,9 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lines import BASE
+from lines import BASE, line, lines_df
 from salesmart.functions.convert import convert_value
 from salesmart.functions.dates import parse_us_date
+from salesmart.operators.checks import normalized_email
+from salesmart.plans import refresh
 from salesmart.schema import DECLARED_HEADER, SOURCE_COLUMNS, SOURCE_NAMES
 from salesmart.sources import files
 
@@ -64,3 +66,36 @@ def test_read_csv_files_keeps_multiline_fields_and_skips_bad_headers(spark, scra
 def test_folder_without_csv_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         files.read_sales_csv(spark, scratch)
+
+
+def test_a_final_line_break_is_no_number(spark):
+    assert convert(spark, "customer_age", ["5", "5\n", " 5 "]) == [5, None, 5]
+    assert convert(spark, "product_price", ["5.1\n"]) == [None]
+
+
+def test_emails_lose_white_space_of_any_kind(spark):
+    emails = spark.createDataFrame([("\u00a0A@example.test \u2003",)], "t string")
+    assert emails.select(normalized_email(F.col("t"))).first()[0] == "a@example.test"
+
+
+def test_booleans_among_other_text_are_text(spark):
+    rows = [line(pet_category="true"), line(pet_category="brown")]
+    found = files.infer_sales_schema(lines_df(spark, rows)).collect()
+    assert {r.column_name: r.inferred_type for r in found}["pet_category"] == "string"
+
+
+def test_a_folder_of_csv_files_becomes_the_same_tables_twice(spark, scratch, caplog):
+    good = [BASE[n] for n in SOURCE_NAMES]
+    os.makedirs(f"{scratch}/in")
+    write_csv(f"{scratch}/in/a.csv", SOURCE_NAMES, [good, good])
+    write_csv(f"{scratch}/in/b.csv", [n.upper() for n in SOURCE_NAMES], [good])
+    write_csv(f"{scratch}/in/c.csv", SOURCE_NAMES, [["x" if v == BASE["sale_quantity"] else v for v in good]])
+    runs = []
+    for _ in range(2):
+        counts = refresh.refresh_from_csv(spark, f"{scratch}/in", f"{scratch}/out").collect()
+        names = [r.table_name for r in counts]
+        tables = {n: sorted(map(str, spark.read.parquet(f"{scratch}/out/{n}").collect())) for n in names}
+        runs.append(({r.table_name: r.row_count for r in counts}, tables))
+    assert runs[0] == runs[1]
+    assert (runs[0][0]["land_sales"], runs[0][0]["fact_sale"], runs[0][0]["quarantine"]) == (2, 2, 1)
+    assert "b.csv left out: it has another header" in caplog.text

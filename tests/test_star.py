@@ -6,7 +6,7 @@ import pytest
 
 from lines import line, lines_df, listing_df
 from salesmart.functions.convert import conform
-from salesmart.operators import star
+from salesmart.operators import checks, star
 from salesmart.plans import refresh
 
 
@@ -131,7 +131,7 @@ def test_quarantine_report_counts_per_file_and_reason(spark):
     }
 
 
-def test_quarantine_refresh_same_with_and_without_broadcast(spark, scratch, monkeypatch):
+def test_quarantine_refresh_same_with_and_without_broadcast(spark, scratch):
     lines = lines_df(
         spark,
         [
@@ -150,13 +150,45 @@ def test_quarantine_refresh_same_with_and_without_broadcast(spark, scratch, monk
         return counts, sorted((r.id, r.reason) for r in rows)
 
     broadcast = quarantined(os.path.join(scratch, "broadcast"))
-    monkeypatch.setattr(refresh, "BROADCAST_CONFLICTS_MAX_ROWS", -1)
-    shuffled = quarantined(os.path.join(scratch, "shuffled"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = quarantined(os.path.join(scratch, "shuffled"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert broadcast == shuffled
     assert broadcast[1] == [("2", "null_key"), ("3", "key_conflict"), ("4", "key_conflict"), ("5", "key_conflict")]
     assert broadcast[0]["fact_sale"] == 1
 
 
+def test_a_failed_validation_names_every_conflict(spark):
+    rows = [
+        line(id=str(i), store_email=f"s{i % 60}@example.test", store_city="Lima" if i < 60 else "Rome")
+        for i in range(120)
+    ]
+    with pytest.raises(refresh.ValidationError) as failure:
+        refresh.validate(lines_df(spark, rows))
+    text = "\n".join(failure.value.violations)
+    assert all(f"s{i}@example.test" in text for i in range(60))
+
+
+def test_facts_do_not_depend_on_how_lines_are_split(spark):
+    rows = [line(id=str(i), sale_quantity=str(i % 7 + 1), sale_date=f"{i % 12 + 1}/3/2021") for i in range(60)]
+    tables = []
+    for parts in (1, 5):
+        lines = conform(lines_df(spark, rows).repartition(parts))
+        tables.append(sorted(star.build_star_tables(lines)["fact_sale"].collect()))
+    assert tables[0] == tables[1]
+    assert [r.id for r in tables[0]] == list(range(1, 61))
+
+
+def test_missing_references_are_counted(spark):
+    facts = spark.createDataFrame([(1, 7), (1, 8), (2, 8), (None, 9)], "a_id long, b_id long")
+    ids = lambda *x: spark.createDataFrame([(i,) for i in x], "id long")
+    found = checks.check_references(facts, {"a_id": ("as", ids(2)), "b_id": ("bs", ids(1, 7, 9))})
+    assert sorted(tuple(r) for r in found.collect()) == [("as", "a_id", 1, 2), ("bs", "b_id", 8, 2)]
+
+
 def test_publish_reports_stores_each_report(spark, scratch):
     sales = star.sales_view(conform(clean_lines(spark)))
     target = os.path.join(scratch, "reports")
