@@ -4,13 +4,14 @@ A byte goes if it lies in a string of ``width`` bytes that also starts in a docu
 smaller id. Finding those strings is a radix sort of all suffixes, most significant digit first,
 that stops at ``width`` bytes: suffixes equal that far are exactly the repeated strings.
 
-1. The first digit of a suffix is the smallest hash of any short gram in its first ``width``
-   bytes. Neighbouring suffixes mostly share it, so one row stands for a run of them. Digits of
-   a single document are done: nothing in them repeats.
-2. The next digit is the whole stretch of text that a run covers. All suffixes of a run whose
-   stretch an earlier document has are repeats.
-3. Only runs that differ in part, at the edges of shared passages, are sorted to the end, each
-   suffix by its ``width`` bytes.
+1. A text that an earlier document equals goes as a whole, and takes no part in what follows.
+2. The digit of a suffix is the smallest hash of any gram in its first ``width`` bytes.
+   Neighbouring suffixes mostly share it, so one row stands for a run of them. Digits of a
+   single document are done: nothing in them repeats.
+3. All suffixes of a run are repeats if an earlier document has the whole stretch of text that
+   the run covers.
+4. Runs that only agree in part, at the edges of shared passages or by chance, go on to the next
+   digit, of longer grams. The grams of the last digit are ``width`` bytes long and decide.
 
 Every step is an aggregation that combines early or a join that Spark can split, so a passage
 that very many documents share is no heavier for one task than others.
@@ -87,33 +88,53 @@ def _digest(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return ((found ^ (found >> np.uint64(32))) * _MIX).view(np.int64)
 
 
-def runs(raw: bytes, width: int, gram: int) -> tuple[np.ndarray, ...]:
-    """First digits of all suffixes with ``width`` bytes, as runs of neighbours that share one.
+def _digits(
+    raw: bytes, width: int, gram: int, places: np.ndarray | None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of neighbouring suffixes that share a digit, for one block of ``raw`` after another.
 
-    Returns each run's digit, a hash of the stretch that its suffixes cover, start and length.
+    Gives the block's place and bytes, and each run's digit, start in the block and length.
+    ``places`` are the suffixes to look at, as runs; without it, all of them.
     """
-    parts = []
     data = np.frombuffer(raw, np.uint8)
-    for at in range(0, len(data) - width + 1, _BLOCK):
-        digits = _least(_grams(data[at : at + _BLOCK + width - 1], gram), width - gram + 1)
-        starts = np.concatenate(([0], np.flatnonzero(digits[1:] != digits[:-1]) + 1))
-        lengths = np.diff(np.concatenate((starts, [len(digits)])))
+    wanted = np.ones(max(len(data) - width + 1, 0), bool)
+    if places is not None:
+        start, length = np.divmod(places, _PLACES)
+        edges = np.bincount(start, minlength=len(data) + 1)
+        edges -= np.bincount(start + length, minlength=len(data) + 1)
+        wanted = np.cumsum(edges)[: len(wanted)] > 0
+    for at in range(0, len(wanted), _BLOCK):
+        here = np.flatnonzero(wanted[at : at + _BLOCK])
+        if not len(here):
+            continue
+        block = data[at : at + _BLOCK + width - 1]
+        digits = _least(_grams(block, gram), width - gram + 1)[here]
+        breaks = (digits[1:] != digits[:-1]) | (here[1:] != here[:-1] + 1)
+        first = np.concatenate(([0], np.flatnonzero(breaks) + 1))
+        lengths = np.diff(np.concatenate((first, [len(here)])))
         if lengths.max() > _LONGEST_RUN:
             pieces = -(-lengths // _LONGEST_RUN)
             nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            starts = np.repeat(starts, pieces) + nth * _LONGEST_RUN
+            first = np.repeat(first, pieces) + nth * _LONGEST_RUN
             lengths = np.minimum(np.repeat(lengths, pieces) - nth * _LONGEST_RUN, _LONGEST_RUN)
-        second = _digest(data[at : at + _BLOCK + width - 1], starts, starts + lengths + width - 1)
-        parts.append((digits[starts].view(np.int64), second, starts + at, lengths))
-    if not parts:
-        return (np.zeros(0, np.int64),) * 4
+        yield at, block, digits[first].view(np.int64), here[first], lengths
+
+
+def runs(
+    raw: bytes, width: int, gram: int, places: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run's digit, a hash of the stretch that its suffixes cover, and its place."""
+    parts = [(np.zeros(0, np.int64),) * 3]
+    for at, block, digits, starts, lengths in _digits(raw, width, gram, places):
+        stretch = _digest(block, starts, starts + lengths + width - 1)
+        parts.append((digits, stretch, (starts + at) * _PLACES + lengths))
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
 def _each_text(
-    make: Callable[[dict], tuple[np.ndarray, ...]], names: list[str]
+    make: Callable[[dict], tuple[np.ndarray, ...]], kept: list[str], names: list[str]
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turn each row into the rows that ``make`` gives for it, behind its ``id`` and ``tag``."""
+    """Turn each row into the rows that ``make`` gives for it, behind its ``kept`` columns."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -123,90 +144,91 @@ def _each_text(
                 rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 columns = [np.concatenate(x) for x in zip(*found, strict=True)]
                 yield pa.record_batch(
-                    [batch["id"].take(rows), batch["tag"].take(rows), *map(pa.array, columns)],
-                    names=["id", "tag", *names],
+                    [*(batch[c].take(rows) for c in kept), *map(pa.array, columns)],
+                    names=[*kept, *names],
                 )
 
     return mapped
 
 
-def _shared_runs(texts: DataFrame, kind: str, width: int, gram: int) -> DataFrame:
-    """Runs whose first digit another document has too; ``place`` holds start and length."""
+def _runs_of(texts: DataFrame, kind: str, width: int, gram: int) -> DataFrame:
+    """All runs of the texts, or of their ``places`` where the texts have that column."""
 
-    def digits(row: dict) -> tuple[np.ndarray, ...]:
-        digit, second, start, length = runs(row["text"].as_py(), width, gram)
-        return digit, second, start * _PLACES + length
+    def found(row: dict) -> tuple[np.ndarray, ...]:
+        places = row["places"].values.to_numpy() if "places" in row else None
+        return runs(row["text"].as_py(), width, gram, places)
 
-    listed = texts.mapInArrow(
-        _each_text(digits, ["digit", "second", "place"]),
-        f"id {kind}, tag long, digit long, second long, place long",
-    )
-    shared = stored(
-        listed.groupBy("digit")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low < high")
-        .select("digit"),
-        "repeat-digits",
-    )
-    free_shuffles(texts.sparkSession)
-    return stored(listed.join(shared, "digit", "left_semi"), "repeat-runs")
-
-
-def _suffixes(texts: DataFrame, open_runs: DataFrame, kind: str, width: int) -> DataFrame:
-    """One row per suffix of the given runs: ``last`` is a hash of its first ``width`` bytes."""
-    listed = open_runs.groupBy("id", "tag").agg(F.collect_list("place").alias("places"))
-
-    def hashed(row: dict) -> tuple[np.ndarray, ...]:
-        data = np.frombuffer(row["text"].as_py(), np.uint8)
-        start, length = np.divmod(row["places"].values.to_numpy(), _PLACES)
-        upto = np.cumsum(length)
-        at = np.arange(upto[-1]) + np.repeat(start - upto + length, length)
-        last = np.empty(len(at), np.int64)
-        for block in range(0, len(data), _BLOCK):
-            here = (at >= block) & (at < block + _BLOCK)
-            if here.any():
-                grams = _grams(data[block : block + _BLOCK + width - 1], width)
-                last[here] = grams[at[here] - block].view(np.int64)
-        return last, at
-
-    return stored(
-        texts.join(listed, ["id", "tag"]).mapInArrow(
-            _each_text(hashed, ["last", "start"]), f"id {kind}, tag long, last long, start long"
-        ),
-        "repeat-suffixes",
+    return texts.mapInArrow(
+        _each_text(found, ["id", "tag"], ["digit", "stretch", "place"]),
+        f"id {kind}, tag long, digit long, stretch long, place long",
     )
 
 
-def _repeated(texts: DataFrame, kind: str, width: int, gram: int) -> DataFrame:
-    """``id``, ``tag`` and ``place`` of all runs of repeated suffixes."""
-    spark = texts.sparkSession
-    shared = _shared_runs(texts, kind, width, gram)
-    free_shuffles(spark)
+def _in_several(digits: DataFrame) -> DataFrame:
+    """Digits that more than one document has, with the smallest id."""
+    ends = digits.groupBy("digit").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    return stored(ends.where("low < high").select("digit", "low"), "repeat-digits")
+
+
+def _judged(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs whose whole stretch an earlier document has, and those that need another digit."""
     firsts = stored(
-        shared.groupBy("digit", "second").agg(F.min("id").alias("first")), "repeat-firsts"
+        shared.groupBy("digit", "stretch").agg(F.min("id").alias("first")), "repeat-firsts"
     )
     mixed = firsts.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     known = stored(
-        shared.join(firsts, ["digit", "second"])
+        shared.join(firsts, ["digit", "stretch"])
         .join(mixed, "digit", "left")
         .where("id > first OR n > 1")
         .select("id", "tag", "place", (F.col("id") > F.col("first")).alias("done")),
         "repeat-known",
     )
+    free_shuffles(shared.sparkSession)
+    return known.where("done").drop("done"), known.where("NOT done").drop("done")
+
+
+def _repeated(texts: DataFrame, kind: str, width: int, grams: tuple[int, ...]) -> DataFrame:
+    """``id``, ``tag`` and ``place`` of all runs of repeated suffixes."""
+    spark = texts.sparkSession
+
+    def first_digits(row: dict) -> tuple[np.ndarray]:
+        found = [d for _, _, d, _, _ in _digits(row["text"].as_py(), width, grams[0], None)]
+        return (np.concatenate([np.zeros(0, np.int64), *found]),)
+
+    digits = texts.mapInArrow(_each_text(first_digits, ["id"], ["digit"]), f"id {kind}, digit long")
+    several = _in_several(digits)
     free_shuffles(spark)
-    suffixes = _suffixes(texts, known.where("NOT done"), kind, width)
+    listed = _runs_of(texts, kind, width, grams[0])
+    shared = stored(listed.join(several, "digit", "left_semi"), "repeat-runs")
     free_shuffles(spark)
-    lowest = suffixes.groupBy("last").agg(F.min("id").alias("low"))
-    single = suffixes.join(lowest, "last").where("id > low")
-    return known.where("done").select("id", "tag", "place").union(
-        single.select("id", "tag", (F.col("start") * _PLACES + 1).alias("place"))
-    )
+    repeated, undecided = _judged(shared)
+    for gram in (*grams[1:], width):
+        places = undecided.groupBy("id", "tag").agg(F.collect_list("place").alias("places"))
+        listed = stored(
+            _runs_of(texts.join(places, ["id", "tag"]), kind, width, gram), "repeat-runs"
+        )
+        free_shuffles(spark)
+        several = _in_several(listed)
+        if gram < width:
+            done, undecided = _judged(listed.join(several, "digit", "left_semi"))
+        else:
+            done = listed.join(several, "digit").where("id > low").select("id", "tag", "place")
+        repeated = repeated.union(done)
+    return repeated
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """``id`` and ``tag`` of texts that a document with a smaller id equals."""
+    whole = stored(texts.select("id", "tag", F.sha2("text", 256).alias("whole")), "repeat-texts")
+    several = whole.groupBy("whole").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    later = whole.join(several.where("low < high"), "whole").where("id > low")
+    return stored(later.select("id", "tag").distinct(), "repeat-copies")
 
 
 def remove_repeats(
     docs: DataFrame,
     width: int = 50,
-    gram: int = 20,
+    grams: tuple[int, ...] = (20, 35),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -215,6 +237,9 @@ def remove_repeats(
     Returns ``id``, ``n_bytes``, ``removed`` (start and end of each maximal removed stretch) and
     ``kept`` (the remaining bytes; a cut may fall inside a character).
 
+    ``grams`` are the lengths, all below ``width``, whose hashes sort the suffixes before their
+    whole ``width`` bytes do. They change the cost, not the result.
+
     Matches never cross documents, overlap freely, and are judged on the input, not on what is
     left. NULL and empty texts stay empty. Rows that share an id never remove from each other.
     Rows without an id stay whole and count for nothing. An empty table gives an empty result;
@@ -226,9 +251,14 @@ def remove_repeats(
     )
     kind = texts.schema["id"].dataType.simpleString()
     named = texts.where("id IS NOT NULL")
-    found = _repeated(named, kind, width, gram)
+    copies = _copies(named)
+    found = _repeated(named.join(copies, ["id", "tag"], "left_anti"), kind, width, grams)
+    parts = found.groupBy("id", "tag").agg(F.collect_list("place").alias("places"))
     gone = stored(
-        found.groupBy("id", "tag").agg(F.collect_list("place").alias("places")), "repeat-removals"
+        parts.withColumn("copy", F.lit(False)).unionByName(
+            copies.withColumn("copy", F.lit(True)), allowMissingColumns=True
+        ),
+        "repeat-removals",
     )
     free_shuffles(docs.sparkSession)
 
@@ -241,8 +271,9 @@ def remove_repeats(
                     data = np.frombuffer(batch["text"][i].as_py(), np.uint8)
                     held = batch["places"][i].values
                     if held is None:
-                        removed.append([])
-                        kept.append(data.tobytes())
+                        whole_goes = batch["copy"][i].as_py() and len(data) >= width
+                        removed.append([{"start": 0, "end": len(data)}] if whole_goes else [])
+                        kept.append(b"" if whole_goes else data.tobytes())
                         continue
                     start, length = np.divmod(held.to_numpy(), _PLACES)
                     depth = np.bincount(start, minlength=len(data) + 1)
