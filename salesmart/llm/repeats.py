@@ -19,7 +19,7 @@ that very many documents share is no heavier for one task than others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.storage import free_shuffles, stored
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 16  # bytes whose hashes fit a core's cache
 _LONGEST_RUN = 32
 _PLACES = 64  # a run's place is its start times this, plus its length
 _BASE = 0x9E3779B97F4A7C15
@@ -88,25 +88,33 @@ def _digest(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return ((found ^ (found >> np.uint64(32))) * _MIX).view(np.int64)
 
 
-def _digits(
-    raw: bytes, width: int, gram: int, places: np.ndarray | None
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of neighbouring suffixes that share a digit, for one block of ``raw`` after another.
+def _all(offsets: np.ndarray, width: int) -> np.ndarray:
+    """Where strings of ``width`` bytes start that lie within one text."""
+    ends = np.repeat(offsets[1:], np.diff(offsets))
+    return np.flatnonzero(np.arange(width, len(ends) + width) <= ends)
 
-    Gives the block's place and bytes, and each run's digit, start in the block and length.
-    ``places`` are the suffixes to look at, as runs; without it, all of them.
+
+def _listed(offsets: np.ndarray, places: pa.ListArray) -> np.ndarray:
+    """Where the suffixes at the texts' ``places`` start, in order."""
+    start, length = np.divmod(places.flatten().to_numpy(), _PLACES)
+    start = start + np.repeat(offsets[:-1], places.value_lengths().to_numpy())
+    upto = np.cumsum(length)
+    return np.sort(np.arange(length.sum()) + np.repeat(start - upto + length, length))
+
+
+def runs(
+    data: np.ndarray, suffixes: np.ndarray, width: int, gram: int, stretch: bool = True
+) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring ``suffixes`` that share a digit.
+
+    Returns each run's digit, start and length, and if asked a hash of the stretch that it covers.
     """
-    data = np.frombuffer(raw, np.uint8)
-    wanted = np.ones(max(len(data) - width + 1, 0), bool)
-    if places is not None:
-        start, length = np.divmod(places, _PLACES)
-        edges = np.bincount(start, minlength=len(data) + 1)
-        edges -= np.bincount(start + length, minlength=len(data) + 1)
-        wanted = np.cumsum(edges)[: len(wanted)] > 0
-    for at in range(0, len(wanted), _BLOCK):
-        here = np.flatnonzero(wanted[at : at + _BLOCK])
-        if not len(here):
+    parts = [(np.zeros(0, np.int64),) * (3 + stretch)]
+    for at in range(0, len(data), _BLOCK):
+        low, high = np.searchsorted(suffixes, (at, at + _BLOCK))
+        if low == high:
             continue
+        here = suffixes[low:high] - at
         block = data[at : at + _BLOCK + width - 1]
         digits = _least(_grams(block, gram), width - gram + 1)[here]
         breaks = (digits[1:] != digits[:-1]) | (here[1:] != here[:-1] + 1)
@@ -117,51 +125,46 @@ def _digits(
             nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             first = np.repeat(first, pieces) + nth * _LONGEST_RUN
             lengths = np.minimum(np.repeat(lengths, pieces) - nth * _LONGEST_RUN, _LONGEST_RUN)
-        yield at, block, digits[first].view(np.int64), here[first], lengths
-
-
-def runs(
-    raw: bytes, width: int, gram: int, places: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each run's digit, a hash of the stretch that its suffixes cover, and its place."""
-    parts = [(np.zeros(0, np.int64),) * 3]
-    for at, block, digits, starts, lengths in _digits(raw, width, gram, places):
-        stretch = _digest(block, starts, starts + lengths + width - 1)
-        parts.append((digits, stretch, (starts + at) * _PLACES + lengths))
+        starts = here[first]
+        found = digits[first].view(np.int64), starts + at, lengths
+        if stretch:
+            found += (_digest(block, starts, starts + lengths + width - 1),)
+        parts.append(found)
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
-def _each_text(
-    make: Callable[[dict], tuple[np.ndarray, ...]], kept: list[str], names: list[str]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turn each row into the rows that ``make`` gives for it, behind its ``kept`` columns."""
+def _runs_of(
+    texts: DataFrame, kind: str, width: int, gram: int, columns: tuple[str, ...]
+) -> DataFrame:
+    """All runs of the texts, or of their ``places`` where the texts have that column."""
 
-    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                found = [make({c: batch[c][i] for c in batch.schema.names}) for i in range(len(batch))]
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                columns = [np.concatenate(x) for x in zip(*found, strict=True)]
+            for at in range(0, len(whole), 200):
+                batch = whole.slice(at, 200)
+                text = batch["text"].cast(pa.large_binary())
+                _, ends, values = text.buffers()
+                offsets = np.frombuffer(ends, np.int64)[text.offset : text.offset + len(text) + 1]
+                data = np.frombuffer(values or b"", np.uint8)[offsets[0] : offsets[-1]]
+                offsets = offsets - offsets[0]
+                if "places" in batch.schema.names:
+                    suffixes = _listed(offsets, batch["places"])
+                else:
+                    suffixes = _all(offsets, width)
+                digit, start, length, *stretch = runs(
+                    data, suffixes, width, gram, "stretch" in columns
+                )
+                row = np.searchsorted(offsets, start, "right") - 1
+                made = {"digit": digit, "place": (start - offsets[row]) * _PLACES + length}
+                if stretch:
+                    made["stretch"] = stretch[0]
                 yield pa.record_batch(
-                    [*(batch[c].take(rows) for c in kept), *map(pa.array, columns)],
-                    names=[*kept, *names],
+                    [pa.array(made[c]) if c in made else batch[c].take(pa.array(row)) for c in columns],
+                    names=list(columns),
                 )
 
-    return mapped
-
-
-def _runs_of(texts: DataFrame, kind: str, width: int, gram: int) -> DataFrame:
-    """All runs of the texts, or of their ``places`` where the texts have that column."""
-
-    def found(row: dict) -> tuple[np.ndarray, ...]:
-        places = row["places"].values.to_numpy() if "places" in row else None
-        return runs(row["text"].as_py(), width, gram, places)
-
-    return texts.mapInArrow(
-        _each_text(found, ["id", "tag"], ["digit", "stretch", "place"]),
-        f"id {kind}, tag long, digit long, stretch long, place long",
-    )
+    kinds = {"id": kind}
+    return texts.mapInArrow(found, ", ".join(f"{c} {kinds.get(c, 'long')}" for c in columns))
 
 
 def _in_several(digits: DataFrame) -> DataFrame:
@@ -170,6 +173,14 @@ def _in_several(digits: DataFrame) -> DataFrame:
     return stored(ends.where("low < high").select("digit", "low"), "repeat-digits")
 
 
+def _looked_up(unique: DataFrame) -> DataFrame:
+    """Ask for a hash join with a table of one short row per key.
+
+    Its partitions stay even whatever the data, and the far longer other side needs no sorting.
+    """
+    return unique.hint("shuffle_hash")
+
+
 def _judged(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs whose whole stretch an earlier document has, and those that need another digit."""
     firsts = stored(
@@ -177,7 +188,7 @@ def _judged(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     mixed = firsts.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     known = stored(
-        shared.join(firsts, ["digit", "stretch"])
+        shared.join(_looked_up(firsts), ["digit", "stretch"])
         .join(mixed, "digit", "left")
         .where("id > first OR n > 1")
         .select("id", "tag", "place", (F.col("id") > F.col("first")).alias("done")),
@@ -190,25 +201,20 @@ def _judged(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _repeated(texts: DataFrame, kind: str, width: int, grams: tuple[int, ...]) -> DataFrame:
     """``id``, ``tag`` and ``place`` of all runs of repeated suffixes."""
     spark = texts.sparkSession
-
-    def first_digits(row: dict) -> tuple[np.ndarray]:
-        found = [d for _, _, d, _, _ in _digits(row["text"].as_py(), width, grams[0], None)]
-        return (np.concatenate([np.zeros(0, np.int64), *found]),)
-
-    digits = texts.mapInArrow(_each_text(first_digits, ["id"], ["digit"]), f"id {kind}, digit long")
-    several = _in_several(digits)
+    whole = ("id", "tag", "digit", "stretch", "place")
+    several = _in_several(_runs_of(texts, kind, width, grams[0], ("id", "digit")))
     free_shuffles(spark)
-    listed = _runs_of(texts, kind, width, grams[0])
-    shared = stored(listed.join(several, "digit", "left_semi"), "repeat-runs")
+    listed = _runs_of(texts, kind, width, grams[0], whole)
+    shared = stored(listed.join(_looked_up(several), "digit", "left_semi"), "repeat-runs")
     free_shuffles(spark)
     repeated, undecided = _judged(shared)
     for gram in (*grams[1:], width):
         places = undecided.groupBy("id", "tag").agg(F.collect_list("place").alias("places"))
-        listed = stored(
-            _runs_of(texts.join(places, ["id", "tag"]), kind, width, gram), "repeat-runs"
-        )
+        columns = whole if gram < width else ("id", "tag", "digit", "place")
+        open_texts = texts.join(places, ["id", "tag"])
+        listed = stored(_runs_of(open_texts, kind, width, gram, columns), "repeat-runs")
         free_shuffles(spark)
-        several = _in_several(listed)
+        several = _looked_up(_in_several(listed))
         if gram < width:
             done, undecided = _judged(listed.join(several, "digit", "left_semi"))
         else:

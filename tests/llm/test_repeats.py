@@ -52,7 +52,12 @@ def test_digits_do_not_depend_on_blocks_or_place(monkeypatch):
     assert (_grams(data, 20)[:381] == _grams(data[:400], 20)).all()
     values = _grams(data, 20)
     assert _least(values, 31).tolist() == [min(values[i : i + 31]) for i in range(len(values) - 30)]
-    spread = lambda: np.repeat(runs(raw, 50, 20)[0], runs(raw, 50, 20)[2] % 64).tolist()
+    suffixes = np.arange(len(raw) - 49)
+
+    def spread():
+        digits, _, lengths, _ = runs(np.frombuffer(raw, np.uint8), suffixes, 50, 20)
+        return np.repeat(digits, lengths).tolist()
+
     before = spread()
     monkeypatch.setattr("salesmart.llm.repeats._BLOCK", 97)
     assert spread() == before
