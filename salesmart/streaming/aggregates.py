@@ -1,8 +1,7 @@
-"""Continuously updated revenue aggregates over accepted sales lines as files land.
+"""Revenue sums over landed sales lines, per delivered file, to be added up on reading.
 
-Both aggregations are plain streaming ``groupBy`` queries: Spark keeps per-group partial
-sums in its state store (partially aggregated per micro-batch before the shuffle), restores
-them from the checkpoint after a restart, and emits the groups each batch changed.
+Each function takes the text lines of one micro-batch. Keeping the file's name beside the group
+lets a reader leave out files that turn out to have a wrong header.
 """
 
 from __future__ import annotations
@@ -10,32 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.convert import conform
 from salesmart.functions.dates import parse_us_date, year_month
+from salesmart.schema import SOURCE_FILE
 
 MONTHLY_KEYS = ["year_month"]
 STORE_DAILY_KEYS = ["store_email", "sale_date"]
 
 
-def monthly_revenue(accepted: DataFrame) -> DataFrame:
+def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Revenue and number of sales per calendar month of the parsed sale date."""
-    dated = accepted.select(
-        year_month(parse_us_date(F.col("sale_date"))).alias("year_month"), "sale_total_price"
+    dated = conform(lines).select(
+        SOURCE_FILE,
+        year_month(parse_us_date(F.col("sale_date"))).alias("year_month"),
+        "sale_total_price",
     ).where(F.col("year_month").isNotNull())
-    return dated.groupBy("year_month").agg(
+    return dated.groupBy(SOURCE_FILE, *MONTHLY_KEYS).agg(
         F.sum("sale_total_price").alias("total_revenue"),
         F.count(F.lit(1)).alias("number_of_sales"),
     )
 
 
-def store_daily_revenue(accepted: DataFrame) -> DataFrame:
+def store_daily_revenue(lines: DataFrame) -> DataFrame:
     """Revenue, sales and units per store email (NULL is a group) and sale day."""
-    dated = accepted.select(
+    dated = conform(lines).select(
+        SOURCE_FILE,
         "store_email",
         parse_us_date(F.col("sale_date")).alias("sale_date"),
         "sale_total_price",
         "sale_quantity",
     ).where(F.col("sale_date").isNotNull())
-    return dated.groupBy("store_email", "sale_date").agg(
+    return dated.groupBy(SOURCE_FILE, *STORE_DAILY_KEYS).agg(
         F.sum("sale_total_price").alias("revenue"),
         F.count(F.lit(1)).alias("sales"),
         F.sum("sale_quantity").cast("long").alias("units"),

@@ -2,26 +2,25 @@
 
 Files landing in a folder are read with Spark's file stream source, which records in the
 query's checkpoint which files it has handed out, so each file is read exactly once across
-restarts. Lines are accepted as in a batch ingest: a semi-join of the stream against the
-listing of delivered files keeps only files whose header is the declared one.
-
-Continuously updated aggregates run without a watermark, so a line of any age still updates
-its own group and nothing is dropped for lateness; the state holds one entry per group (a
-month, or a store and day), which grows with the groups and not with the lines. Each
-micro-batch writes the groups it changed into its own folder ``batch_id=<n>``, replacing that
-folder if the batch is replayed after a failure, so a restart neither loses nor doubles a
-batch. The current result is the latest version of every group.
+restarts.
+
+The streams keep what every file delivered, under the file's name. Which files count is decided
+on reading, against the listing as it is then: a file whose header is listed after its lines
+landed, or while a stream runs, loses nothing, and files with another header never show.
+
+Aggregates are stateless: each micro-batch writes its own sums per file and group into a folder
+``batch_id=<n>``, replacing that folder if the batch is replayed after a failure, so a restart
+neither loses nor doubles a batch. The current result adds them up, so a line of any age counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.functions.convert import conform
 from salesmart.schema import SOURCE_FILE, TEXT_SCHEMA, TEXT_SCHEMA_WITH_FILE
 from salesmart.sources.files import accepted_files, csv_reader_options
 
@@ -55,41 +54,30 @@ def read_landing_lines(
     return reader.parquet(folder)
 
 
-def accepted_stream(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Lines of files whose listed header is the declared one, converted to declared types.
-
-    A stream-static semi-join on the file name; repeated lines are kept.
-    """
-    return conform(lines.join(accepted_files(listing), SOURCE_FILE, "left_semi"))
-
-
-def write_versions(output: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each batch's changed groups in its own folder."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+def of_accepted_files(landed: DataFrame, listing: DataFrame) -> DataFrame:
+    """Rows of files whose listed header is the declared one; repeated rows are kept."""
+    return landed.join(accepted_files(listing), SOURCE_FILE, "left_semi")
 
-    return write
 
-
-def start_versioned(
-    result: DataFrame,
+def start_sums(
+    lines: DataFrame,
+    sums: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     output: str,
     name: str | None = None,
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation, storing changed groups per micro-batch under ``output``.
+    """Store ``sums`` of each micro-batch of ``lines`` in a folder of its own under ``output``.
 
     ``available_now`` processes every file landed so far and stops (a scheduled run);
     otherwise the query keeps running, triggered every ``interval`` if given.
     """
-    writer = (
-        result.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_versions(output))
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sums(batch).write.mode("overwrite").parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -99,14 +87,12 @@ def start_versioned(
     return writer.start()
 
 
-def latest_versions(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """The current result: for each group, its row from the latest batch that changed it."""
-    versions = spark.read.parquet(output)
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (
-        versions.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", BATCH_COLUMN)
+def added_up(spark: SparkSession, output: str, listing: DataFrame, keys: list[str]) -> DataFrame:
+    """The current result: stored sums of accepted files, added up per group of ``keys``."""
+    stored = of_accepted_files(spark.read.parquet(output), listing)
+    measures = [f for f in stored.schema if f.name not in (SOURCE_FILE, BATCH_COLUMN, *keys)]
+    return stored.groupBy(*keys).agg(
+        *(F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures)
     )
 
 

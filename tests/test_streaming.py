@@ -3,6 +3,7 @@
 import os
 
 from lines import line, lines_df, listing_df
+from salesmart.functions.convert import conform
 from salesmart.streaming import aggregates, landing
 
 
@@ -11,15 +12,15 @@ def land(spark, folder, rows):
 
 
 def run_monthly(spark, folder, listing, checkpoint, output):
-    stream = landing.accepted_stream(landing.read_landing_lines(spark, folder, 1), listing)
-    query = landing.start_versioned(
-        aggregates.monthly_revenue(stream), checkpoint, output, available_now=True
+    lines = landing.read_landing_lines(spark, folder, 1)
+    query = landing.start_sums(
+        lines, aggregates.monthly_revenue, checkpoint, output, available_now=True
     )
     query.awaitTermination()
     assert query.exception() is None
     return {
         r.year_month: (str(r.total_revenue), r.number_of_sales)
-        for r in landing.latest_versions(spark, output, aggregates.MONTHLY_KEYS).collect()
+        for r in landing.added_up(spark, output, listing, aggregates.MONTHLY_KEYS).collect()
     }
 
 
@@ -52,10 +53,10 @@ def test_ingest_appends_each_line_once(spark, scratch):
     listing = listing_df(spark, ["a.csv", "b.csv"])
 
     def run():
-        stream = landing.accepted_stream(landing.read_landing_lines(spark, folder), listing)
-        query = landing.start_append(stream, checkpoint, output, available_now=True)
+        lines = conform(landing.read_landing_lines(spark, folder))
+        query = landing.start_append(lines, checkpoint, output, available_now=True)
         query.awaitTermination()
-        return spark.read.parquet(output)
+        return landing.of_accepted_files(spark.read.parquet(output), listing)
 
     land(spark, folder, [line(), line()])
     assert run().count() == 2
@@ -70,11 +71,48 @@ def test_store_daily_revenue_groups_null_email(spark, scratch):
     folder = os.path.join(scratch, "landing")
     listing = listing_df(spark, ["a.csv"])
     land(spark, folder, [line(), line(store_email=None), line(store_email=None, sale_quantity="3")])
-    stream = landing.accepted_stream(landing.read_landing_lines(spark, folder), listing)
     output = os.path.join(scratch, "output")
-    query = landing.start_versioned(
-        aggregates.store_daily_revenue(stream), os.path.join(scratch, "ck"), output, available_now=True
+    query = landing.start_sums(
+        landing.read_landing_lines(spark, folder),
+        aggregates.store_daily_revenue,
+        os.path.join(scratch, "ck"),
+        output,
+        available_now=True,
     )
     query.awaitTermination()
-    rows = {r.store_email: (r.sales, r.units) for r in landing.latest_versions(spark, output, aggregates.STORE_DAILY_KEYS).collect()}
+    rows = {r.store_email: (r.sales, r.units) for r in landing.added_up(spark, output, listing, aggregates.STORE_DAILY_KEYS).collect()}
     assert rows == {"shop@example.test": (1, 2), None: (2, 5)}
+
+
+def test_a_file_listed_and_landed_while_the_streams_run_counts(spark, scratch):
+    folder, listed = os.path.join(scratch, "landing"), os.path.join(scratch, "listing")
+    land(spark, folder, [line()])
+    listing_df(spark, ["a.csv"]).write.parquet(listed)
+    lines = landing.read_landing_lines(spark, folder)
+    place = lambda name: (os.path.join(scratch, f"{name}-checkpoint"), os.path.join(scratch, name))
+    queries = [
+        landing.start_sums(lines, aggregates.monthly_revenue, *place("monthly")),
+        landing.start_sums(lines, aggregates.store_daily_revenue, *place("daily")),
+        landing.start_append(conform(lines), *place("lines")),
+    ]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        land(spark, folder, [line(source_file="b.csv"), line(source_file="c.csv")])
+        listing_df(spark, ["b.csv"]).write.mode("append").parquet(listed)
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+    def counts():
+        listing = spark.read.parquet(listed)
+        monthly = landing.added_up(spark, place("monthly")[1], listing, aggregates.MONTHLY_KEYS)
+        daily = landing.added_up(spark, place("daily")[1], listing, aggregates.STORE_DAILY_KEYS)
+        rows = landing.of_accepted_files(spark.read.parquet(place("lines")[1]), listing)
+        return monthly.first().number_of_sales, daily.first().sales, rows.count()
+
+    assert counts() == (2, 2, 2)
+    listing_df(spark, ["c.csv"]).write.mode("append").parquet(listed)  # listed after it landed
+    assert counts() == (3, 3, 3)
