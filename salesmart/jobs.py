@@ -14,11 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.convert import conform
 from salesmart.operators import analytics, approx, checks, customers, reports, star
-from salesmart.plans import refresh
+from salesmart.plans import incremental, refresh
 from salesmart.plans.workspace import new_work_dir
 from salesmart.sources import files
 from salesmart.sources.tables import read_delivered
 
+# Names under which the star's tables are published beside the delivered files.
+_PUBLISHED_TABLES = {
+    "dim_category": "published_categories",
+    "dim_pet": "published_pets",
+    "dim_customer": "published_customers",
+    "dim_product": "published_products",
+    "dim_seller": "published_sellers",
+    "dim_store": "published_stores",
+    "dim_supplier": "published_suppliers",
+    "fact_sale": "published_sales",
+}
+
 
 def sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered sales lines as text."""
@@ -381,3 +393,34 @@ def check_star_references(spark: SparkSession, folder: str) -> DataFrame:
         read_delivered(spark, folder, "published_sales"),
         {key: (name, read_delivered(spark, folder, name)) for key, name in tables.items()},
     )
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each customer's attributes over the accepted files."""
+    listing = sale_files(spark, folder)
+    accepted = files.ingest_sales_files(sales_lines(spark, folder), listing)
+    return customers.customer_history(accepted, listing)
+
+
+def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.also_bought_products(view(spark, folder))
+
+
+def reconcile_published_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Published sales per month against the files that the load log calls loaded."""
+    return refresh.reconcile_sales(
+        sales_lines(spark, folder),
+        sale_files(spark, folder),
+        read_delivered(spark, folder, "load_log"),
+        read_delivered(spark, folder, "published_sales"),
+    )
+
+
+def refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that the files not loaded yet add to the published star."""
+    target = new_work_dir(spark, "refresh_incremental")
+    published = {
+        table: read_delivered(spark, folder, name) for table, name in _PUBLISHED_TABLES.items()
+    }
+    incremental.adopt_star(published, read_delivered(spark, folder, "load_log"), target)
+    return incremental.load_new_files(sales_lines(spark, folder), sale_files(spark, folder), target)

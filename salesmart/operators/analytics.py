@@ -238,3 +238,45 @@ def rating_revenue_coefficient(sales: DataFrame) -> DataFrame:
     )
     valid = (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return agg.select("pairs", F.when(valid, F.col("_r")).alias("correlation"))
+
+
+def also_bought_products(sales: DataFrame) -> DataFrame:
+    """For each product name, the five others whose buyers overlap most with its own.
+
+    ``overlap`` is the number of customers who bought both over the number who bought at least
+    one. Sales are reduced to distinct (customer, product) pairs first, so a customer holding a
+    third of all sales brings each product once; what one customer adds is bounded by the
+    catalogue. Pairs are counted once per direction-free pair, on the map side before the shuffle.
+    """
+    bought = (
+        sales.where(F.col("customer_email").isNotNull() & F.col("product_name").isNotNull())
+        .select("customer_email", "product_name")
+        .distinct()
+    )
+    buyers = bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("buyers"))
+    one, other = bought.alias("one"), bought.alias("other")
+    shared = (
+        one.join(other, "customer_email")
+        .where(F.col("one.product_name") < F.col("other.product_name"))
+        .groupBy(F.col("one.product_name").alias("a"), F.col("other.product_name").alias("b"))
+        .agg(F.count(F.lit(1)).alias("shared_buyers"))
+        .join(buyers.select(F.col("product_name").alias("a"), F.col("buyers").alias("buyers_a")), "a")
+        .join(buyers.select(F.col("product_name").alias("b"), F.col("buyers").alias("buyers_b")), "b")
+        .withColumn(
+            "overlap",
+            F.col("shared_buyers") / (F.col("buyers_a") + F.col("buyers_b") - F.col("shared_buyers")),
+        )
+    )
+    directions = F.array(
+        F.struct(F.col("a").alias("product_name"), F.col("b").alias("also_bought")),
+        F.struct(F.col("b").alias("product_name"), F.col("a").alias("also_bought")),
+    )
+    best = Window.partitionBy("product_name").orderBy(
+        F.col("overlap").desc(), F.col("shared_buyers").desc(), "also_bought"
+    )
+    return (
+        shared.select(F.inline(directions), "shared_buyers", "overlap")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= 5)
+        .select("product_name", "rank", "also_bought", "shared_buyers", "overlap")
+    )

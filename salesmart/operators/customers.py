@@ -9,7 +9,7 @@ the map side like any other group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.convert import conform
@@ -128,3 +128,34 @@ def customer_drift(published: DataFrame, text_lines: DataFrame) -> DataFrame:
         F.col("drifted_lines").cast("long").alias("drifted_lines"),
         F.col("delivered_lines").cast("long").alias("delivered_lines"),
     )
+
+
+def customer_history(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every version of each customer's attributes over the deliveries, with its period.
+
+    ``lines`` are conformed lines. A file gives one state per email: the attributes of its line
+    with the largest id, then the greatest values. Equal states that follow each other by landing
+    time are one version; values that come back later start a new one. ``valid_to`` is NULL for
+    the version that still holds. Lines are reduced to one state per email and file before they
+    are put in order, so a customer in a third of all lines costs one row per file.
+    """
+    state = F.struct("id", *ATTRIBUTES)
+    states = (
+        lines.where(F.col("customer_email").isNotNull())
+        .groupBy("customer_email", SOURCE_FILE)
+        .agg(F.max(state).alias("_state"))
+        .select("customer_email", SOURCE_FILE, *[F.col(f"_state.{c}").alias(c) for c in ATTRIBUTES])
+        .join(files.select(F.col("file_name").alias(SOURCE_FILE), "landed_at"), SOURCE_FILE)
+    )
+    in_order = Window.partitionBy("customer_email").orderBy("landed_at", SOURCE_FILE)
+    values = F.struct(*ATTRIBUTES)
+    first_of_run = states.withColumn("_before", F.lag(values).over(in_order)).where(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(values)
+    )
+    return first_of_run.select(
+        "customer_email",
+        F.row_number().over(in_order).alias("version"),
+        *ATTRIBUTES,
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_order).alias("valid_to"),
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.convert import conform, convert_value
+from salesmart.functions.dates import parse_us_date, year_month
 from salesmart.operators import checks, reports, star
 from salesmart.plans.workspace import new_work_dir
 from salesmart.schema import (
@@ -341,6 +342,51 @@ def refresh_from_csv(spark: SparkSession, folder: str, target: str) -> DataFrame
     return refresh_with_quarantine(read_table(spark, work, "lines"), listing, target)
 
 
+def loaded_files(load_log: DataFrame) -> DataFrame:
+    """Names of the files for which some run finished its ``star`` step."""
+    finished = load_log.where((F.col("step") == "star") & F.col("finished_at").isNotNull())
+    return finished.select("file_name").distinct()
+
+
+def reconcile_sales(
+    text_lines: DataFrame, listing: DataFrame, load_log: DataFrame, facts: DataFrame
+) -> DataFrame:
+    """Sales and revenue per month in ``facts`` against the files that were loaded into them.
+
+    Differences are published minus delivered: a lost load is negative, a doubled one positive.
+    Undated sales share the NULL month. Both sides are summed per month before they meet.
+    """
+    lines = accepted_lines(text_lines, listing).join(
+        loaded_files(load_log).withColumnRenamed("file_name", SOURCE_FILE), SOURCE_FILE, "left_semi"
+    )
+    delivered = conform(lines).withColumn("sale_date", parse_us_date(F.col("sale_date")))
+    none, no_money = F.lit(0).cast("long"), F.lit(0).cast("decimal(22,2)")
+
+    def per_month(sales: DataFrame, side: str, other: str) -> DataFrame:
+        return sales.groupBy(year_month(F.col("sale_date")).alias("year_month")).agg(
+            F.count(F.lit(1)).alias(f"{side}_sales"),
+            none.alias(f"{other}_sales"),
+            F.coalesce(F.sum("sale_total_price"), no_money).alias(f"{side}_revenue"),
+            no_money.alias(f"{other}_revenue"),
+        )
+
+    both = per_month(delivered, "delivered", "published").unionByName(
+        per_month(facts, "published", "delivered")
+    )
+    counts, money = ("delivered_sales", "published_sales"), ("delivered_revenue", "published_revenue")
+    totals = both.groupBy("year_month").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        *[F.sum(c).cast("decimal(22,2)").alias(c) for c in money],
+    )
+    return totals.select(
+        "year_month",
+        *counts,
+        (F.col("published_sales") - F.col("delivered_sales")).alias("sales_difference"),
+        *money,
+        (F.col("published_revenue") - F.col("delivered_revenue")).alias("revenue_difference"),
+    )
+
+
 def resume_refresh(files: DataFrame, load_log: DataFrame) -> DataFrame:
     """Readable delivered files that no run has finished loading, oldest landing first.
 
@@ -371,10 +417,12 @@ __all__ = [
     "publish_reports",
     "conflicting_emails",
     "first_reasons",
+    "loaded_files",
     "quarantine_lines",
     "quarantine_report",
     "quarantine_split",
     "read_star",
+    "reconcile_sales",
     "refresh_from_csv",
     "refresh_sales_mart",
     "refresh_with_quarantine",
