@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.convert import conform
 from salesmart.operators.keys import with_surrogate_key
+from salesmart.plans.workspace import ensure_checkpoint_dir
 from salesmart.schema import SOURCE_FILE
 
 ATTRIBUTES: tuple[str, ...] = (
@@ -60,23 +61,25 @@ def upsert_customer_dim(
     source = latest_customers(text_lines, files)
     current = published.select("id", "customer_email", *ATTRIBUTES)
     src = source.select(
-        "customer_email", *[F.col(c).alias(f"_new_{c}") for c in ATTRIBUTES]
+        F.col("customer_email").alias("_email"), *[F.col(c).alias(f"_new_{c}") for c in ATTRIBUTES]
     )
-    merged = current.join(src, current["customer_email"] == src["customer_email"], "full_outer")
+    # Kept and new customers both read the merge, so it is stored once.
+    ensure_checkpoint_dir(published.sparkSession)
+    merged = current.join(src, F.col("customer_email") == F.col("_email"), "full_outer").checkpoint()
 
     differs = F.lit(False)
     for c in ATTRIBUTES:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
-    seen = src["customer_email"].isNotNull()
+    seen = F.col("_email").isNotNull()
     kept = merged.where(F.col("id").isNotNull()).select(
         "id",
         *[F.when(seen, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in ATTRIBUTES],
-        F.coalesce(current["customer_email"], src["customer_email"]).alias("customer_email"),
+        "customer_email",
         F.when(seen & differs, F.lit("updated")).otherwise(F.lit("unchanged")).alias("change"),
     )
 
     newcomers = merged.where(F.col("id").isNull()).select(
-        src["customer_email"].alias("customer_email"),
+        F.col("_email").alias("customer_email"),
         *[F.col(f"_new_{c}").alias(c) for c in ATTRIBUTES],
     )
     top = published.agg(F.max("id").alias("m")).first()["m"] or 0

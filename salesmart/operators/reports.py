@@ -28,22 +28,6 @@ REV = "sale_total_price"
 QTY = "sale_quantity"
 
 
-def _revenue() -> Column:
-    return F.sum(REV)
-
-
-def _units() -> Column:
-    return F.sum(QTY)
-
-
-def _rows() -> Column:
-    return F.count(F.lit(1))
-
-
-def _distinct(column: str) -> Column:
-    return F.count_distinct(F.col(column))
-
-
 def top_k(df: DataFrame, by: str, k: int, keys: Sequence[str]) -> DataFrame:
     """The ``k`` rows with the largest ``by`` (NULL last); ties to the smaller keys, NULLs first."""
     order = [F.col(by).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in keys]
@@ -60,9 +44,9 @@ def _with_month(sales: DataFrame) -> DataFrame:
 def top_10_products(sales: DataFrame) -> DataFrame:
     """Ten product names with the most units sold, with revenue and number of sales."""
     agg = sales.groupBy("product_name").agg(
-        _units().alias("total_quantity_sold"),
-        _revenue().alias("total_revenue"),
-        _rows().alias("number_of_transactions"),
+        F.sum(QTY).alias("total_quantity_sold"),
+        F.sum(REV).alias("total_revenue"),
+        F.count(F.lit(1)).alias("number_of_transactions"),
     )
     return zero_fill(top_k(agg, "total_quantity_sold", 10, ["product_name"]))
 
@@ -70,9 +54,9 @@ def top_10_products(sales: DataFrame) -> DataFrame:
 def revenue_by_category(sales: DataFrame) -> DataFrame:
     """Revenue, units, sales and mean sale per pet category."""
     agg = sales.groupBy("product_category").agg(
-        _revenue().alias("total_revenue"),
-        _units().alias("total_quantity_sold"),
-        _rows().alias("number_of_sales"),
+        F.sum(REV).alias("total_revenue"),
+        F.sum(QTY).alias("total_quantity_sold"),
+        F.count(F.lit(1)).alias("number_of_sales"),
         F.avg(REV).alias("avg_order_value"),
     )
     return zero_fill(agg.orderBy(F.col("total_revenue").desc_nulls_last()))
@@ -85,8 +69,8 @@ def product_ratings_reviews(sales: DataFrame) -> DataFrame:
         F.max("product_rating").alias("max_rating"),
         F.min("product_rating").alias("min_rating"),
         F.max("product_reviews").alias("total_reviews"),
-        _units().alias("times_sold"),
-        _revenue().alias("total_revenue"),
+        F.sum(QTY).alias("times_sold"),
+        F.sum(REV).alias("total_revenue"),
     )
     return zero_fill(agg.orderBy(F.col("avg_rating").desc_nulls_last()))
 
@@ -99,10 +83,10 @@ _CUSTOMER_KEYS = ["customer_email", "customer_first_name", "customer_last_name",
 def top_10_customers(sales: DataFrame) -> DataFrame:
     """Ten customers who spent the most, with purchases, mean sale and units."""
     agg = sales.groupBy(*_CUSTOMER_KEYS).agg(
-        _revenue().alias("total_spent"),
-        _rows().alias("number_of_purchases"),
+        F.sum(REV).alias("total_spent"),
+        F.count(F.lit(1)).alias("number_of_purchases"),
         F.avg(REV).alias("avg_order_value"),
-        _units().alias("total_items_bought"),
+        F.sum(QTY).alias("total_items_bought"),
     )
     return zero_fill(top_k(agg, "total_spent", 10, _CUSTOMER_KEYS))
 
@@ -110,8 +94,8 @@ def top_10_customers(sales: DataFrame) -> DataFrame:
 def customer_distribution(sales: DataFrame) -> DataFrame:
     """Distinct customers, revenue and mean sale (per sale) per customer country."""
     agg = sales.groupBy("customer_country").agg(
-        _distinct("customer_email").alias("customer_count"),
-        _revenue().alias("total_revenue_from_country"),
+        F.count_distinct("customer_email").alias("customer_count"),
+        F.sum(REV).alias("total_revenue_from_country"),
         F.avg(REV).alias("avg_customer_spending"),
     )
     return zero_fill(agg.orderBy(F.col("customer_count").desc_nulls_last()))
@@ -122,8 +106,8 @@ def _check_per_customer(sales: DataFrame, exact: bool) -> DataFrame:
     median = F.median(REV).cast("double") if exact else None
     agg = sales.groupBy(*keys).agg(
         F.avg(REV).alias("avg_check_value"),
-        _revenue().alias("total_spent"),
-        _rows().alias("number_of_purchases"),
+        F.sum(REV).alias("total_spent"),
+        F.count(F.lit(1)).alias("number_of_purchases"),
         *([median.alias("median_check_value")] if exact else []),
     )
     if not exact:
@@ -146,11 +130,11 @@ def avg_check_per_customer_exact(sales: DataFrame) -> DataFrame:
 
 def _trends(sales: DataFrame, period: Column, name: str) -> DataFrame:
     agg = sales.groupBy(period.alias(name)).agg(
-        _revenue().alias("total_revenue"),
-        _units().alias("total_quantity"),
+        F.sum(REV).alias("total_revenue"),
+        F.sum(QTY).alias("total_quantity"),
         F.avg(REV).alias("avg_order_value"),
-        _rows().alias("number_of_orders"),
-        _distinct("customer_email").alias("unique_customers"),
+        F.count(F.lit(1)).alias("number_of_orders"),
+        F.count_distinct("customer_email").alias("unique_customers"),
     )
     return zero_fill(agg.orderBy(F.col(name).asc_nulls_first()))
 
@@ -193,7 +177,7 @@ def compare_with_previous(
 def monthly_revenue_comparison(sales: DataFrame) -> DataFrame:
     """Monthly revenue against the previous month that had sales."""
     monthly = sales.groupBy(year_month(F.col("sale_date")).alias("year_month")).agg(
-        _revenue().alias("current_revenue")
+        F.sum(REV).alias("current_revenue")
     )
     compared = compare_with_previous(monthly, "year_month", "current_revenue")
     return zero_fill(compared.orderBy("year_month"))
@@ -202,8 +186,8 @@ def monthly_revenue_comparison(sales: DataFrame) -> DataFrame:
 def _order_size(sales: DataFrame, exact: bool) -> DataFrame:
     agg = sales.groupBy(year_month(F.col("sale_date")).alias("year_month")).agg(
         F.avg(QTY).alias("avg_items_per_order"),
-        _units().alias("total_items"),
-        _rows().alias("total_orders"),
+        F.sum(QTY).alias("total_items"),
+        F.count(F.lit(1)).alias("total_orders"),
         *([F.median(QTY).cast("double").alias("median_items_per_order")] if exact else []),
     )
     if not exact:
@@ -227,10 +211,10 @@ def avg_order_size_monthly_exact(sales: DataFrame) -> DataFrame:
 def top_5_stores(sales: DataFrame) -> DataFrame:
     """Five store names with the most revenue."""
     agg = sales.groupBy("store_name").agg(
-        _revenue().alias("total_revenue"),
-        _units().alias("total_items_sold"),
-        _rows().alias("number_of_transactions"),
-        _distinct("customer_email").alias("unique_customers"),
+        F.sum(REV).alias("total_revenue"),
+        F.sum(QTY).alias("total_items_sold"),
+        F.count(F.lit(1)).alias("number_of_transactions"),
+        F.count_distinct("customer_email").alias("unique_customers"),
         F.avg(REV).alias("avg_order_value"),
     )
     return zero_fill(top_k(agg, "total_revenue", 5, ["store_name"]))
@@ -239,10 +223,10 @@ def top_5_stores(sales: DataFrame) -> DataFrame:
 def sales_by_city(sales: DataFrame) -> DataFrame:
     """Revenue, units, sales, store count and mean sale per store city and country."""
     agg = sales.groupBy("store_city", "store_country").agg(
-        _revenue().alias("total_revenue"),
-        _units().alias("total_items_sold"),
-        _rows().alias("number_of_transactions"),
-        _distinct("store_name").alias("number_of_stores"),
+        F.sum(REV).alias("total_revenue"),
+        F.sum(QTY).alias("total_items_sold"),
+        F.count(F.lit(1)).alias("number_of_transactions"),
+        F.count_distinct("store_name").alias("number_of_stores"),
         F.avg(REV).alias("avg_order_value"),
     )
     return zero_fill(agg.orderBy(F.col("total_revenue").desc_nulls_last()))
@@ -251,11 +235,11 @@ def sales_by_city(sales: DataFrame) -> DataFrame:
 def sales_by_country(sales: DataFrame) -> DataFrame:
     """Revenue, units, sales, store and city counts per store country."""
     agg = sales.groupBy("store_country").agg(
-        _revenue().alias("total_revenue"),
-        _units().alias("total_items_sold"),
-        _rows().alias("number_of_transactions"),
-        _distinct("store_name").alias("number_of_stores"),
-        _distinct("store_city").alias("number_of_cities"),
+        F.sum(REV).alias("total_revenue"),
+        F.sum(QTY).alias("total_items_sold"),
+        F.count(F.lit(1)).alias("number_of_transactions"),
+        F.count_distinct("store_name").alias("number_of_stores"),
+        F.count_distinct("store_city").alias("number_of_cities"),
     )
     return zero_fill(agg.orderBy(F.col("total_revenue").desc_nulls_last()))
 
@@ -273,8 +257,8 @@ def _check_per_store(sales: DataFrame, exact: bool) -> DataFrame:
     )
     agg = sales.groupBy(*keys).agg(
         F.avg(REV).alias("avg_check_value"),
-        _revenue().alias("total_revenue"),
-        _rows().alias("number_of_transactions"),
+        F.sum(REV).alias("total_revenue"),
+        F.count(F.lit(1)).alias("number_of_transactions"),
         *extra,
     )
     if not exact:
@@ -305,11 +289,11 @@ def top_5_suppliers(sales: DataFrame) -> DataFrame:
     """Five suppliers (name and country) with the most revenue."""
     keys = ["supplier_name", "supplier_country"]
     agg = sales.groupBy(*keys).agg(
-        _revenue().alias("total_revenue"),
-        _units().alias("total_items_sold"),
-        _rows().alias("number_of_transactions"),
+        F.sum(REV).alias("total_revenue"),
+        F.sum(QTY).alias("total_items_sold"),
+        F.count(F.lit(1)).alias("number_of_transactions"),
         F.avg(REV).alias("avg_order_value"),
-        _distinct("product_name").alias("distinct_products_sold"),
+        F.count_distinct("product_name").alias("distinct_products_sold"),
     )
     return zero_fill(top_k(agg, "total_revenue", 5, keys))
 
@@ -320,7 +304,7 @@ def avg_price_per_supplier(sales: DataFrame) -> DataFrame:
         F.avg("product_price").alias("avg_product_price"),
         F.min("product_price").alias("min_product_price"),
         F.max("product_price").alias("max_product_price"),
-        _distinct("product_name").alias("distinct_products"),
+        F.count_distinct("product_name").alias("distinct_products"),
         F.avg("product_rating").alias("avg_product_rating"),
     )
     return zero_fill(agg.orderBy(F.col("avg_product_price").desc_nulls_last()))
@@ -329,10 +313,10 @@ def avg_price_per_supplier(sales: DataFrame) -> DataFrame:
 def supplier_sales_by_country(sales: DataFrame) -> DataFrame:
     """Revenue, units, sales, suppliers, mean sale and mean price per supplier country."""
     agg = sales.groupBy("supplier_country").agg(
-        _revenue().alias("total_revenue"),
-        _units().alias("total_items_sold"),
-        _rows().alias("number_of_transactions"),
-        _distinct("supplier_name").alias("number_of_suppliers"),
+        F.sum(REV).alias("total_revenue"),
+        F.sum(QTY).alias("total_items_sold"),
+        F.count(F.lit(1)).alias("number_of_transactions"),
+        F.count_distinct("supplier_name").alias("number_of_suppliers"),
         F.avg(REV).alias("avg_order_value"),
         F.avg("product_price").alias("avg_product_price"),
     )
@@ -370,7 +354,7 @@ def rating_sales_correlation(sales: DataFrame) -> DataFrame:
         .agg(
             F.avg(QTY).alias("avg_quantity_by_rating"),
             F.avg(REV).alias("avg_revenue_by_rating"),
-            _distinct("product_id").alias("number_of_products_in_rating"),
+            F.count_distinct("product_id").alias("number_of_products_in_rating"),
         )
     )
     return zero_fill(agg.orderBy("product_rating"))
