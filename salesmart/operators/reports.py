@@ -59,7 +59,7 @@ def revenue_by_category(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("number_of_sales"),
         F.avg(REV).alias("avg_order_value"),
     )
-    return zero_fill(agg.orderBy(F.col("total_revenue").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 def product_ratings_reviews(sales: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def product_ratings_reviews(sales: DataFrame) -> DataFrame:
         F.sum(QTY).alias("times_sold"),
         F.sum(REV).alias("total_revenue"),
     )
-    return zero_fill(agg.orderBy(F.col("avg_rating").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 # Customers ----------------------------------------------------------------------------------
@@ -98,7 +98,7 @@ def customer_distribution(sales: DataFrame) -> DataFrame:
         F.sum(REV).alias("total_revenue_from_country"),
         F.avg(REV).alias("avg_customer_spending"),
     )
-    return zero_fill(agg.orderBy(F.col("customer_count").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 def _check_per_customer(sales: DataFrame, exact: bool) -> DataFrame:
@@ -112,7 +112,7 @@ def _check_per_customer(sales: DataFrame, exact: bool) -> DataFrame:
     )
     if not exact:
         agg = agg.withColumn("median_check_value", F.col("avg_check_value"))
-    return zero_fill(agg.orderBy(F.col("avg_check_value").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 def avg_check_per_customer(sales: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def _trends(sales: DataFrame, period: Column, name: str) -> DataFrame:
         F.count(F.lit(1)).alias("number_of_orders"),
         F.count_distinct("customer_email").alias("unique_customers"),
     )
-    return zero_fill(agg.orderBy(F.col(name).asc_nulls_first()))
+    return zero_fill(agg)
 
 
 def monthly_trends(sales: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def monthly_revenue_comparison(sales: DataFrame) -> DataFrame:
         F.sum(REV).alias("current_revenue")
     )
     compared = compare_with_previous(monthly, "year_month", "current_revenue")
-    return zero_fill(compared.orderBy("year_month"))
+    return zero_fill(compared)
 
 
 def _order_size(sales: DataFrame, exact: bool) -> DataFrame:
@@ -192,7 +192,7 @@ def _order_size(sales: DataFrame, exact: bool) -> DataFrame:
     )
     if not exact:
         agg = agg.withColumn("median_items_per_order", F.col("avg_items_per_order"))
-    return zero_fill(agg.orderBy("year_month"))
+    return zero_fill(agg)
 
 
 def avg_order_size_monthly(sales: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def sales_by_city(sales: DataFrame) -> DataFrame:
         F.count_distinct("store_name").alias("number_of_stores"),
         F.avg(REV).alias("avg_order_value"),
     )
-    return zero_fill(agg.orderBy(F.col("total_revenue").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 def sales_by_country(sales: DataFrame) -> DataFrame:
@@ -241,7 +241,7 @@ def sales_by_country(sales: DataFrame) -> DataFrame:
         F.count_distinct("store_name").alias("number_of_stores"),
         F.count_distinct("store_city").alias("number_of_cities"),
     )
-    return zero_fill(agg.orderBy(F.col("total_revenue").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 def _check_per_store(sales: DataFrame, exact: bool) -> DataFrame:
@@ -269,7 +269,7 @@ def _check_per_store(sales: DataFrame, exact: bool) -> DataFrame:
             mean.alias("min_check_value"),
             mean.alias("max_check_value"),
         )
-    return zero_fill(agg.orderBy(F.col("avg_check_value").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 def avg_check_per_store(sales: DataFrame) -> DataFrame:
@@ -307,7 +307,7 @@ def avg_price_per_supplier(sales: DataFrame) -> DataFrame:
         F.count_distinct("product_name").alias("distinct_products"),
         F.avg("product_rating").alias("avg_product_rating"),
     )
-    return zero_fill(agg.orderBy(F.col("avg_product_price").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 def supplier_sales_by_country(sales: DataFrame) -> DataFrame:
@@ -320,7 +320,7 @@ def supplier_sales_by_country(sales: DataFrame) -> DataFrame:
         F.avg(REV).alias("avg_order_value"),
         F.avg("product_price").alias("avg_product_price"),
     )
-    return zero_fill(agg.orderBy(F.col("total_revenue").desc_nulls_last()))
+    return zero_fill(agg)
 
 
 # Product quality ----------------------------------------------------------------------------
@@ -357,7 +357,7 @@ def rating_sales_correlation(sales: DataFrame) -> DataFrame:
             F.count_distinct("product_id").alias("number_of_products_in_rating"),
         )
     )
-    return zero_fill(agg.orderBy("product_rating"))
+    return zero_fill(agg)
 
 
 def most_reviewed_products(sales: DataFrame) -> DataFrame:
