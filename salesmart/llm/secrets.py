@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.storage import stored
+
 _PART = r"[A-Za-z0-9+/_=\-]"
 _FREE = rf"(?<![\p{{L}}\p{{N}}+/_=\-])(?=[A-Za-z+/_=\-]*[0-9]){_PART}{{16,}}+"
 _ASSIGNED = rf"(?<=[:=]\s?[\"'])[^\s\"']{{8,}}+(?=[\"'])"
@@ -83,21 +85,19 @@ def features(found: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[s
     return found.withColumns(inputs), list(inputs)
 
 
-def fit_forest(labelled: DataFrame, dictionary: list[str], max_rows: int = 50_000) -> PipelineModel:
+def fit_forest(labelled: DataFrame, dictionary: list[str]) -> PipelineModel:
     """Train on findings with ``path``, ``value``, ``before``, ``after`` and ``label`` (0 or 1).
 
-    At most about ``max_rows`` findings are used, chosen by a hash of their value.
+    Every labelled finding counts, so placeholders that repeat keep their weight.
     """
-    known = labelled.where(F.col("label").isin(0, 1))
-    rows = known.count()
-    if not rows:
+    measured, names = features(labelled.where(F.col("label").isin(0, 1)), dictionary)
+    # Training reads its rows several times; only the measures are kept for that.
+    rows = stored(measured.select(*names, "label"), "secret-findings")
+    if rows.isEmpty():
         raise ValueError("no labelled findings to learn from")
-    if rows > max_rows:
-        known = known.where(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < 1e6 * max_rows / rows)
-    measured, names = features(known, dictionary)
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=5, labelCol="label")
-    trained = forest.fit(assembler.transform(measured).select("features", "label"))
+    trained = forest.fit(assembler.transform(rows).select("features", "label"))
     return PipelineModel([assembler, trained])
 
 

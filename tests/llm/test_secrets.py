@@ -27,6 +27,21 @@ def test_held_out_findings_are_told_apart(spark):
     assert right >= 195
 
 
+def test_a_repeated_placeholder_is_learnt_from_many_findings(spark):
+    # Invented findings: random-looking tokens, and one placeholder that stands in a fifth of them.
+    fifth = F.col("id") % 5 == 0
+    findings = spark.range(100_000).select(
+        F.lit("src").alias("path"),
+        F.when(fifth, "your_token_here_12345").otherwise(F.sha1(F.col("id").cast("string"))).alias("value"),
+        F.lit('some words token = "').alias("before"),
+        F.lit('" more words').alias("after"),
+        F.when(fifth, 0).otherwise(1).alias("label"),
+    )
+    model = secrets.fit_forest(findings, ["some"])
+    tested, _ = secrets.features(findings.limit(50), ["some"])
+    assert model.transform(tested).where("prediction != label").count() == 0
+
+
 def test_secrets_are_found_and_look_alikes_are_not(spark, documents, odd_rows):
     value = hashlib.sha1(b"invented").hexdigest()
     rows = [
