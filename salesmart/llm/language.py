@@ -2,7 +2,8 @@
 
 Four kinds of evidence meet by Bayes' rule:
 
-- the text: naive Bayes over letter trigrams, trained on texts by the language they declare;
+- the text: naive Bayes over letter trigrams, trained on texts by the language they declare. A
+  text is never judged by its own trigrams, so a single wrong declaration does not prove itself;
 - the declared language, as far as declarations proved right for each language;
 - the address: how often each language occurs on the host, smoothed towards its suffix
   (``de``, ``com``, ...), and that towards all addresses. A text's own vote is left out.
@@ -24,6 +25,13 @@ from salesmart.llm.storage import stored
 
 _SLOTS = 1 << 14
 _BLOCK = 1 << 20
+#: Share of all texts' trigrams in each language's model: what no language's texts hold is then
+#: equally likely in all of them, however few texts a language has.
+_SHARED = 0.2
+#: Taken off each count of a trigram in a language, because one that stands there once may be chance.
+_CHANCE = 0.8
+#: A declared language with few other texts is judged as if it had so many trigrams of all texts.
+_BORROWED = 1000.0
 #: Letters keep their byte, everything else becomes a space.
 _LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
@@ -38,11 +46,8 @@ def _trigrams(text: str | None) -> Iterator[np.ndarray]:
         yield (joined * np.uint32(2654435761)) >> np.uint32(32 - 14)
 
 
-def fit_trigrams(rows: DataFrame, min_rows: int) -> pd.DataFrame:
-    """Log-probability of each slot (index) under each declared language (columns).
-
-    Languages that fewer than ``min_rows`` rows declare are left out.
-    """
+def count_trigrams(rows: DataFrame) -> pd.DataFrame:
+    """How often each slot (index) occurs in texts of each declared language (columns)."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
@@ -53,44 +58,55 @@ def fit_trigrams(rows: DataFrame, min_rows: int) -> pd.DataFrame:
                     own += np.bincount(slots, minlength=_SLOTS)
         for lang, own in counts.items():
             seen = np.flatnonzero(own)
+            # A language whose texts have no letters still counts as declared.
+            seen = seen if len(seen) else np.zeros(1, np.int64)
             yield pd.DataFrame({"declared": lang, "slot": seen, "n": own[seen]})
 
-    known = rows.where(F.col("declared").isNotNull())
-    common = known.groupBy("declared").count().where(F.col("count") >= min_rows)
-    names = sorted(r["declared"] for r in common.orderBy(F.desc("count")).limit(200).collect())
-    if not names:
-        return pd.DataFrame(index=range(_SLOTS))
-    # At most _SLOTS rows for each of at most 200 languages.
-    counts = (
-        known.where(F.col("declared").isin(names))
+    # At most _SLOTS rows for each declared language.
+    return (
+        rows.where(F.col("declared").isNotNull())
         .select("text", "declared")
         .mapInPandas(counted, "declared string, slot long, n long")
         .groupBy("declared", "slot")
         .agg(F.sum("n").alias("n"))
         .toPandas()
         .pivot(index="slot", columns="declared", values="n")
-        .reindex(index=range(_SLOTS), columns=names)
+        .reindex(index=range(_SLOTS))
         .fillna(0)
+        .sort_index(axis=1)
     )
-    return np.log((counts + 0.5) / (counts.sum() + 0.5 * _SLOTS))
 
 
-def _text_scores(rows: DataFrame, model: pd.DataFrame, most: int) -> DataFrame:
+def _text_scores(rows: DataFrame, counts: pd.DataFrame, most: int) -> DataFrame:
     """Add ``scores``: log-likelihood per language, as if a text had ``most`` trigrams at most.
 
     Neighbouring trigrams are not independent; without that bound long texts drown all else.
     Texts without letters have no scores.
     """
-    table = model.to_numpy(np.float32)
+    seen = counts.to_numpy(np.float32)
+    sizes = seen.sum(axis=0, dtype=np.float64)
+    shared = seen.sum(axis=1, dtype=np.float64) + 0.5
+    shared /= shared.sum()
+    floor = _SHARED * shared
+    own_share = np.maximum(seen - _CHANCE, 0) / np.maximum(sizes, 1)
+    table = np.log((1 - _SHARED) * own_share + floor[:, None]).astype(np.float32)
+    places = {name: i for i, name in enumerate(counts.columns)}
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for text in batch["text"]:
-                total, n = np.zeros(table.shape[1]), 0
+            for text, declared in zip(batch["text"], batch["declared"], strict=True):
+                total, own = np.zeros(table.shape[1]), np.zeros(_SLOTS, np.int64)
                 for slots in _trigrams(text):
                     total += table[slots].sum(axis=0, dtype=np.float64)
-                    n += len(slots)
+                    own += np.bincount(slots, minlength=_SLOTS)
+                n = int(own.sum())
+                if n and declared in places:
+                    i, held = places[declared], np.flatnonzero(own)
+                    others = np.maximum(seen[held, i] - own[held] - _CHANCE, 0)
+                    others += _BORROWED * shared[held]
+                    others /= max(sizes[i] - n, 0) + _BORROWED
+                    total[i] = own[held] @ np.log((1 - _SHARED) * others + floor[held])
                 found.append((total * min(1.0, most / n)).tolist() if n else None)
             yield batch.drop(columns="text").assign(scores=found)
 
@@ -99,9 +115,55 @@ def _text_scores(rows: DataFrame, model: pd.DataFrame, most: int) -> DataFrame:
     return rows.mapInPandas(scored, f"{fields}, scores array<double>")
 
 
-def _best(languages: list[str], scores: Column) -> Column:
-    names = F.array(*map(F.lit, languages))
-    return F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int"))
+def _fused(rows: DataFrame, languages: list[str], said: np.ndarray, smoothing: float) -> DataFrame:
+    """Replace the evidence in ``rows`` by ``language`` and ``probability``.
+
+    ``said[d, i]`` is how many texts in language ``i`` declare ``d``; its last row counts those
+    that declare nothing.
+    """
+    n = len(languages)
+    places = {name: i for i, name in enumerate(languages)}
+    overall = said.sum(axis=0)
+    base = (overall + 1) / (overall.sum() + n)
+    # How often each language's texts declare it, and how often they declare another one. Where
+    # few texts tell, declarations are taken to be right.
+    told = np.log((said[:n] + 1 + smoothing * np.eye(n)) / (overall + n + smoothing))
+
+    def level(of: object, votes: object, own: int | None, parent: np.ndarray) -> np.ndarray:
+        """Shares by a group's votes without this text's own, smoothed towards ``parent``."""
+        if of is None or votes is None:
+            return parent
+        counts = np.zeros(n)
+        counts[of] = votes
+        if own is not None:
+            counts[own] = max(counts[own] - 1, 0)
+        return (counts + smoothing * parent) / (counts.sum() + smoothing)
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            best, sure = [], []
+            for r in batch.itertuples(index=False):
+                own = places.get(r.text_language)
+                prior = level(r.suffix_langs, r.suffix_votes, own, base)
+                joint = np.log(level(r.host_langs, r.host_votes, own, prior))
+                if r.scores is not None:
+                    joint += r.scores
+                if r.declared in places:
+                    joint += told[places[r.declared]]
+                top = int(joint.argmax())
+                best.append(languages[top])
+                sure.append(1 / np.exp(joint - joint[top]).sum())
+            kept = batch[["id", "text_language", "declared"]]
+            yield kept.assign(
+                letters=[s is not None for s in batch["scores"]], language=best, probability=sure
+            )
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInPandas(
+        judged,
+        f"id {kind}, text_language string, declared string, letters boolean, language string, "
+        "probability double",
+    )
 
 
 def identify(
@@ -111,7 +173,6 @@ def identify(
     declared: Column,
     host: Column,
     suffix: Column,
-    min_rows: int = 20,
     most_trigrams: int = 60,
     smoothing: float = 20.0,
     sure: float = 0.5,
@@ -122,9 +183,9 @@ def identify(
     ``declared`` and ``accepted``: the text has letters and the probability reaches ``sure``.
 
     Missing evidence counts for nothing: a text without a declared language or host is judged
-    by the rest. Only languages that at least ``min_rows`` rows declare are told apart; where
-    there are none, ``language`` is NULL and every text with letters is accepted. An empty table
-    gives an empty result; other columns play no part.
+    by the rest. Every language that some row declares is told apart; where there are none,
+    ``language`` is NULL and every text with letters is accepted. An empty table gives an empty
+    result; other columns play no part.
     """
     rows = docs.select(
         F.col(id_col).alias("id"),
@@ -133,8 +194,8 @@ def identify(
         host.alias("host"),
         suffix.alias("suffix"),
     )
-    model = fit_trigrams(rows, min_rows)
-    languages = list(model.columns)
+    counts = count_trigrams(rows)
+    languages = list(counts.columns)
     if not languages:
         return rows.select(
             "id",
@@ -144,74 +205,46 @@ def identify(
             "declared",
             F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("accepted"),
         )
+    names = F.array(*map(F.lit, languages))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
     scored = stored(
-        _text_scores(rows, model, most_trigrams).withColumn(
-            "text_language", _best(languages, F.col("scores"))
+        _text_scores(rows, counts, most_trigrams).withColumn(
+            "text_language", F.when(F.col("scores").isNotNull(), F.element_at(names, best))
         ),
         "language-scores",
     )
     voters = scored.where(F.col("text_language").isNotNull())
+    places = {name: i for i, name in enumerate(languages)}
+    said = np.zeros((len(languages) + 1, len(languages)))
+    for r in voters.groupBy("declared", "text_language").count().collect():
+        said[places.get(r["declared"], -1), places[r["text_language"]]] += r["count"]
+
+    def votes(name: str, *keys: str) -> DataFrame:
+        """Languages of the texts in each group, by place in ``languages``, and their numbers."""
+        place = (F.array_position(names, F.col("text_language")) - 1).cast("int")
+        each = voters.groupBy(*keys, place.alias("lang")).agg(F.count(F.lit(1)).alias("n"))
+        found = each.groupBy(*keys).agg(F.collect_list(F.struct("lang", "n")).alias("all"))
+        return found.select(
+            *[F.col(k).alias(f"{name}_{k}") for k in keys],
+            F.col("all.lang").alias(f"{name}_langs"),
+            F.col("all.n").alias(f"{name}_votes"),
+        )
 
-    def votes(*keys: str) -> DataFrame:
-        """Texts per language in each group, as an array in the order of ``languages``."""
-        counts = [F.count_if(F.col("text_language") == x).cast("double") for x in languages]
-        return voters.groupBy(*keys).agg(F.array(*counts).alias("votes"))
-
-    overall = votes().first()["votes"]
-    # How often each language's texts declare it, and how often they declare another one.
-    said = {r["declared"]: r["votes"] for r in votes("declared").where(
-        F.col("declared").isin(languages)).collect()}
-    told = {
-        d: [float(np.log((v + 1) / (n + len(languages)))) for v, n in zip(said[d], overall)]
-        for d in said
-    }
-    declares = F.lit(None).cast("array<double>")
-    for name, logs in told.items():
-        declares = F.when(F.col("declared") == name, F.array(*map(F.lit, logs))).otherwise(declares)
-
-    hosts = votes("suffix", "host").select(
-        F.col("host").alias("_host"), F.col("suffix").alias("_in"), F.col("votes").alias("on_host")
-    )
-    suffixes = votes("suffix").select(
-        F.col("suffix").alias("_suffix"), F.col("votes").alias("on_suffix")
-    )
+    # Texts without a host or suffix find no votes.
     addressed = scored.join(
-        hosts,
-        F.col("host").eqNullSafe(F.col("_host")) & F.col("suffix").eqNullSafe(F.col("_in")),
+        votes("host", "suffix", "host"),
+        (F.col("host") == F.col("host_host")) & F.col("suffix").eqNullSafe(F.col("host_suffix")),
         "left",
-    ).join(suffixes, F.col("suffix").eqNullSafe(F.col("_suffix")), "left")
-
-    def vote(array: str, i: int) -> Column:
-        """Votes for language ``i`` without this text's own."""
-        own = F.coalesce((F.col("text_language") == languages[i]).cast("double"), F.lit(0.0))
-        return F.greatest(F.coalesce(F.col(array)[i], F.lit(0.0)) - own, F.lit(0.0))
-
-    def level(array: str, missing: str, parent: list[Column]) -> list[Column]:
-        own = [F.when(F.col(missing).isNull(), 0.0).otherwise(vote(array, i)) for i in numbers]
-        total = sum(own, F.lit(0.0))
-        return [(v + smoothing * p) / (total + smoothing) for v, p in zip(own, parent)]
-
-    numbers = range(len(languages))
-    base = [F.lit((n + 1) / (sum(overall) + len(languages))) for n in overall]
-    addressed = addressed.withColumn("of_suffix", F.array(*level("on_suffix", "suffix", base)))
-    parent = [F.col("of_suffix")[i] for i in numbers]
-    addressed = addressed.withColumn("prior", F.array(*level("on_host", "host", parent)))
-    joint = F.array(
-        *[
-            F.log(F.col("prior")[i])
-            + F.coalesce(F.col("scores")[i], F.lit(0.0))
-            + F.coalesce(declares[i], F.lit(0.0))
-            for i in numbers
-        ]
+    ).join(votes("suffix", "suffix"), F.col("suffix") == F.col("suffix_suffix"), "left")
+    evidence = addressed.select(
+        "id", "text_language", "declared", "scores",
+        "host_langs", "host_votes", "suffix_langs", "suffix_votes",
     )
-    fused = addressed.withColumn("joint", joint).withColumn("top", F.array_max("joint"))
-    sums = sum((F.exp(F.col("joint")[i] - F.col("top")) for i in numbers), F.lit(0.0))
-    probability = 1 / sums
-    return fused.select(
+    return _fused(evidence, languages, said, smoothing).select(
         "id",
-        _best(languages, F.col("joint")).alias("language"),
-        probability.alias("probability"),
+        "language",
+        "probability",
         "text_language",
         "declared",
-        (F.col("scores").isNotNull() & (probability >= sure)).alias("accepted"),
+        (F.col("letters") & (F.col("probability") >= sure)).alias("accepted"),
     )

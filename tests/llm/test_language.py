@@ -52,3 +52,18 @@ def test_odd_rows_and_tables_without_declared_languages(spark, odd_rows):
     found = asked(spark, [*rows, *spoken])
     assert {i for i, r in found.items() if not r["accepted"]} == {1, 2, 3}
     assert {r["language"] for r in found.values()} == {"en"}
+
+
+def test_languages_that_few_texts_declare_are_told_apart(spark):
+    rng = random.Random(4)
+    rows = [(i, text(rng, "en", 40), "en", None, "x") for i in range(100)]
+    rows += [(200 + i, text(rng, "de", 40), "de", None, "x") for i in range(3)]
+    # The only text of its language, one without a declaration, and a wrong declaration.
+    rows += [(300, text(rng, "fr", 40), "fr", None, "x"), (301, text(rng, "de", 40), None, None, "x")]
+    rows += [(302, text(rng, "en", 40), "de", None, "x")]
+    found = asked(spark, rows)
+    assert {found[i]["language"] for i in range(100)} == {"en"}
+    assert [found[i]["language"] for i in (200, 201, 202, 300, 301, 302)] == [
+        "de", "de", "de", "fr", "de", "en",
+    ]
+    assert all(r["accepted"] for r in found.values())
