@@ -190,7 +190,10 @@ def identify(
     rows = docs.select(
         F.col(id_col).alias("id"),
         text.alias("text"),
-        F.nullif(F.lower(F.substring(F.trim(declared), 1, 2)), F.lit("")).alias("declared"),
+        # The primary subtag: "fil" of "fil-PH".
+        F.nullif(F.regexp_extract(F.lower(F.trim(declared)), "^[^-_]+", 0), F.lit("")).alias(
+            "declared"
+        ),
         host.alias("host"),
         suffix.alias("suffix"),
     )

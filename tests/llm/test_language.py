@@ -67,3 +67,14 @@ def test_languages_that_few_texts_declare_are_told_apart(spark):
         "de", "de", "de", "fr", "de", "en",
     ]
     assert all(r["accepted"] for r in found.values())
+
+
+def test_three_letter_codes_stay_apart_from_two_letter_ones(spark):
+    rng = random.Random(5)
+    # The languages' names do not matter here: German words stand for Filipino.
+    rows = [(i, text(rng, "de", 40), " fil-PH", None, "x") for i in range(30)]
+    rows += [(100 + i, text(rng, "en", 40), "FI_fi", None, "x") for i in range(30)]
+    found = asked(spark, rows)
+    assert {(i < 100, r["declared"], r["language"]) for i, r in found.items()} == {
+        (True, "fil", "fil"), (False, "fi", "fi"),
+    }
