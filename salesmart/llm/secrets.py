@@ -17,13 +17,27 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
 
-_PART = r"[A-Za-z0-9+/_=\-]"
-_FREE = rf"(?<![\p{{L}}\p{{N}}+/_=\-])(?=[A-Za-z+/_=\-]*[0-9]){_PART}{{16,}}+"
-_ASSIGNED = rf"(?<=[:=]\s?[\"'])[^\s\"']{{8,}}+(?=[\"'])"
-CANDIDATE = f"{_ASSIGNED}|{_FREE}"
+_SECRET_WORDS = (
+    "token|secret(?!ar)|passw|pwd|api.?key|auth(?!ors?(?![a-z]))|credential|private|bearer"
+)
+_QUOTED = r"(?<=[:=]\s?[\"'])[^\s\"']{8,}+(?=[\"'])"
+# An unquoted value ends before white space, quotes, closing punctuation and the next name.
+_NEXT = r"[&,;][\"']?[\w.\-]{1,40}[\"']?[:=]|[.,;:)\]}]{1,3}(?:[\s\"'<>]|$)"
+_BARE = (
+    r"(?<=[:=]\s?)(?![=:\s]|//)"
+    rf"(?:(?<=(?i:{_SECRET_WORDS})[\w.\-]{{0,24}}[\"']?\s?[:=]\s?)"
+    r"|(?<=(?:\w[\"'\]]?\s?=|[\p{L}_][\"'\]]?\s?:)\s?)(?=[^\s\"'<>0-9]{0,256}+[0-9]))"
+    rf"(?:(?!{_NEXT})[^\s\"'<>]){{8,}}+"
+)
+# A long run may end in the padding of base64; a run before "=" and a value is a name.
+_RUN = r"A-Za-z+/_\-"
+_FREE = (
+    rf"(?<![\p{{L}}\p{{N}}+/_\-])(?=[{_RUN}]*[0-9])[{_RUN}0-9]{{16,}}+"
+    rf"(?:={{1,2}}(?![{_RUN}0-9=]))?+(?!=)"
+)
+CANDIDATE = f"{_QUOTED}|{_BARE}|{_FREE}"
 _AROUND = 48
 
-_SECRET_WORDS = "token|secret|passw|pwd|api.?key|auth|credential|private|bearer"
 _HARMLESS_WORDS = "example|sample|dummy|placeholder|your|sha|md5|digest|checksum|commit|order|uuid"
 _HARMLESS_PATHS = "test|example|sample|fixture|mock|docs?/"
 

@@ -58,3 +58,23 @@ def test_secrets_are_found_and_look_alikes_are_not(spark, documents, odd_rows):
     assert {r["id"] for r in found if r["secret"]} == {50}
     assert len(found) == 3
     assert secrets.scan(documents([]), findings, F.col("source")).count() == 0
+
+
+def test_unquoted_values_are_candidates(documents):
+    # Invented credentials and look-alikes.
+    cases = {
+        "password: letmein99": ["letmein99"],
+        "db_password: correct-horse-battery, as ever": ["correct-horse-battery"],
+        "API_KEY=abcdEFGHijklMNOPqrst": ["abcdEFGHijklMNOPqrst"],
+        "export GITHUB_TOKEN=ghp_16C7e42F292c6912E7": ["ghp_16C7e42F292c6912E7"],
+        "export MY_SERVICE_2_ACCESS=ghp_16C7e42F292c6912E7.": ["ghp_16C7e42F292c6912E7"],
+        "https://a.example/?token=abcdefgh&page=1": ["abcdefgh"],
+        "{a:b,secret:abcdefgh}": ["abcdefgh"],
+        "see YWJjZGVmZ2hpamtsbW5vcA== there": ["YWJjZGVmZ2hpamtsbW5vcA=="],
+        "author: Hemingway, note: something": [],
+        "token=" + "ab1" * 100_000: ["ab1" * 100_000],
+    }
+    docs = documents(list(enumerate(cases)))
+    found = secrets.candidates(docs, "doc_id", "text", F.col("source")).collect()
+    for i, (text, values) in enumerate(cases.items()):
+        assert [r["value"] for r in found if r["id"] == i] == values, text[:50]
