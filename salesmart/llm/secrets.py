@@ -52,22 +52,44 @@ def common_words(docs: DataFrame, text_col: str = "text", most: int = 400) -> li
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str, path: Column) -> DataFrame:
-    """``id``, ``path``, ``value``, ``before`` and ``after``, one row per value and document."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), path.alias("path"))
-    values = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    at = F.expr("locate(value, text)")
-    return (
-        rows.select("id", "path", "text", F.explode(values).alias("value"))
-        .withColumn("at", at)
-        .select(
-            "id",
-            "path",
-            "value",
-            F.expr(f"substring(text, greatest(1, at - {_AROUND}), least({_AROUND}, at - 1))")
-            .alias("before"),
-            F.expr(f"substring(text, at + char_length(value), {_AROUND})").alias("after"),
-        )
+    """``row``, ``id``, ``path``, ``value``, ``before`` and ``after``, one row per place in a text.
+
+    ``row`` tells the rows of ``docs`` apart, whose ids may repeat.
+    """
+    pattern = F.lit(CANDIDATE)
+
+    def ends(part: Column) -> Column:
+        """What neighbours can see of a part of the text."""
+        short = F.concat(F.substring(part, 1, _AROUND), F.right(part, F.lit(_AROUND)))
+        return F.when(F.length(part) > 2 * _AROUND, short).otherwise(part)
+
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("id"),
+        path.alias("path"),
+        F.col(text_col).alias("text"),
+        F.regexp_extract_all(text_col, pattern, F.lit(0)).alias("values"),
+    ).where(F.size("values") > 0)
+    # The text in turns: what stands before the first value, that value, what follows it, ...
+    turns = F.zip_with(
+        F.split("text", CANDIDATE, -1), "values", lambda gap, value: F.array(ends(gap), ends(value))
     )
+    parts = rows.select("row", "id", "path", "values", F.flatten(turns).alias("parts"))
+    # Values have at least 8 characters, so this many parts always fill the neighbourhood.
+    near = 2 * (_AROUND // 8) + 1
+
+    def place(value: Column, i: Column) -> Column:
+        first = F.greatest(2 * i + 2 - near, F.lit(1))
+        before = F.array_join(F.slice("parts", first, 2 * i + 2 - first), "")
+        after = F.array_join(F.slice("parts", 2 * i + 3, F.lit(near)), "")
+        return F.struct(
+            value.alias("value"),
+            F.right(before, F.lit(_AROUND)).alias("before"),
+            F.substring(after, 1, _AROUND).alias("after"),
+        )
+
+    places = F.explode(F.transform("values", place)).alias("place")
+    return parts.select("row", "id", "path", places).select("row", "id", "path", "place.*")
 
 
 def features(found: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[str]]:
@@ -125,7 +147,7 @@ def scan(
     """All candidates in ``docs``: ``id``, ``path``, ``value``, ``probability`` and ``secret``.
 
     ``secret`` is true where the forest finds it likelier than not. A value that repeats inside
-    a document is judged once, where it stands first. NULL and empty texts have no candidates;
+    a document is judged at each place, and the likeliest place counts. NULL and empty texts have no candidates;
     missing paths and neighbours count as harmless-looking nowhere. An empty table gives an
     empty result; other columns play no part.
     """
@@ -133,6 +155,9 @@ def scan(
     model = fit_forest(labelled, dictionary)
     measured, _ = features(candidates(docs, id_col, text_col, path), dictionary)
     probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(measured).select(
-        "id", "path", "value", probability.alias("probability"), (probability > 0.5).alias("secret")
+    judged = model.transform(measured).select("row", "id", "path", "value", probability.alias("p"))
+    return (
+        judged.groupBy("row", "id", "path", "value")
+        .agg(F.max("p").alias("probability"))
+        .select("id", "path", "value", "probability", (F.col("probability") > 0.5).alias("secret"))
     )

@@ -78,3 +78,23 @@ def test_unquoted_values_are_candidates(documents):
     found = secrets.candidates(docs, "doc_id", "text", F.col("source")).collect()
     for i, (text, values) in enumerate(cases.items()):
         assert [r["value"] for r in found if r["id"] == i] == values, text[:50]
+
+
+def test_a_value_is_judged_at_each_place(spark, documents):
+    value = hashlib.sha1(b"invented too").hexdigest()
+    rows = [(1, f'the sha1 = "{value}" of it, {"and so on " * 20} some words token = "{value}" more words')]
+    found = secrets.candidates(documents(rows), "doc_id", "text", F.col("source")).collect()
+    text = rows[0][1]
+    first, second = text.index(value), text.rindex(value)
+    assert [(r["before"], r["after"]) for r in found] == [
+        (text[max(0, at - 48) : at], text[at + 40 : at + 88]) for at in (first, second)
+    ]
+    # Many values close together see each other.
+    close = " ".join(f"{i:016d}" for i in range(40))
+    found = secrets.candidates(documents([(2, close)]), "doc_id", "text", F.col("source")).collect()
+    assert [(r["before"], r["after"]) for r in found] == [
+        (close[max(0, at - 48) : at], close[at + 16 : at + 64]) for at in range(0, len(close), 17)
+    ]
+    findings = spark.createDataFrame(list(invented(600, 1)), FINDINGS)
+    (judged,) = secrets.scan(documents(rows), findings, F.col("source")).collect()
+    assert (judged["value"], judged["secret"]) == (value, True)
