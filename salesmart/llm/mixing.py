@@ -144,6 +144,11 @@ def _plan(sized: DataFrame, weights: Sequence[int], cap: int, bucket_rows: int)
             "budget",
             F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"),
         )
+        # A budget rounded up to the whole source is one more copy of all of it.
+        .withColumn("full", (F.col("source_size") > 0) & (F.col("budget") >= F.col("source_size")))
+        .withColumn("whole", F.col("whole") + F.col("full").cast("int"))
+        .withColumn("budget", F.when(F.col("full"), 0).otherwise(F.col("budget")).cast("long"))
+        .drop("full")
         .drop("named"),
         "mix-targets",
     )

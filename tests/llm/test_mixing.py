@@ -57,3 +57,10 @@ def test_the_mixed_corpus_repeats_documents(documents):
     copies = {r["id"]: r["copies"] for r in mix.collect()}
     assert mixed.count() == sum(copies.values())
     assert max(copies.values()) > 1
+
+
+def test_a_target_just_below_the_whole_source_takes_all_of_it(documents):
+    # The target of "b" is 2/7 of 143 words: 40.86 of its 41.
+    docs = documents([(i, "w", "a" if i < 102 else "b") for i in range(143)])
+    found = mix_sources(docs, bucket_rows=8).collect()
+    assert [r["copies"] for r in found if r["source"] == "b"] == [1] * 41
