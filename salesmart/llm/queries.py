@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
+    decontamination,
     exact_dedup,
+    filter_audit,
     fingerprints,
     language,
     mixing,
@@ -17,6 +19,7 @@ from salesmart.llm import (
     packing,
     quality,
     repeats,
+    resampling,
     sharding,
 )
 from salesmart.llm.storage import stored
@@ -190,3 +193,38 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each language, at each step of every order."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select(
+        F.col("doc_id").alias("id"),
+        (F.col("quality") == 1).alias("good"),
+        (F.col("toxic") == 1).alias("toxic"),
+    )
+    failures = filter_audit.find_failures(_documents(spark, folder), part=F.col("lang"))
+    return filter_audit.audit_orders(failures, labels)
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents with 20 words or more, drawn to resemble the benchmark."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    weighed = resampling.weigh(_documents(spark, folder), target, longest=2, buckets=10_000)
+    drawn = resampling.draw(weighed, percent=25, least_words=20, seed=7)
+    return drawn.select(
+        F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank", "n_words"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in runs of ten words that a benchmark item holds."""
+    test_items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = decontamination.find_leaks(_documents(spark, folder), test_items, width=10)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
