@@ -4,19 +4,23 @@ The folder holds ``pet_sales.parquet`` (delivered sales lines as text, one row p
 the name of the file each came from), ``sale_files.parquet`` (the listing of delivered
 files), ``load_log.parquet`` (steps of earlier loads) and ``published_customers.parquet``
 (the customer dimension as last published). Every job reads whole tables and returns a lazy
-DataFrame; jobs that write tables put them in a fresh folder under the session's checkpoint
-folder and return one row per written table.
+DataFrame. Jobs that write tables take a ``target`` folder, where a rerun replaces what was there;
+without one they write to a fresh folder under the session's checkpoint folder. They return one row
+per written table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions.convert import conform
 from salesmart.operators import analytics, approx, checks, customers, reports, star
+from salesmart.plans import exports as export_loads
 from salesmart.plans import incremental, refresh
+from salesmart.plans.versions import VersionedTables
 from salesmart.plans.workspace import new_work_dir
-from salesmart.sources import files
+from salesmart.sources import exports, files
 from salesmart.sources.tables import read_delivered
 
 # Names under which the star's tables are published beside the delivered files.
@@ -334,28 +338,68 @@ def approx_median_check_per_store(spark: SparkSession, folder: str) -> DataFrame
 # Whole jobs that write tables ---------------------------------------------------------------
 
 
-def build_star(spark: SparkSession, folder: str) -> DataFrame:
-    target = new_work_dir(spark, "build_star")
+def build_star(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or new_work_dir(spark, "build_star")
     return refresh.build_star(sales_lines(spark, folder), sale_files(spark, folder), target)
 
 
-def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
-    target = new_work_dir(spark, "publish_reports")
+def publish_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or new_work_dir(spark, "publish_reports")
     return refresh.publish_reports(view(spark, folder, product_ids=True), target)
 
 
-def refresh_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
-    target = new_work_dir(spark, "refresh_sales_mart")
+def refresh_sales_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or new_work_dir(spark, "refresh_sales_mart")
     return refresh.refresh_sales_mart(sales_lines(spark, folder), sale_files(spark, folder), target)
 
 
-def refresh_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    target = new_work_dir(spark, "refresh_with_quarantine")
+def refresh_with_quarantine(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    target = target or new_work_dir(spark, "refresh_with_quarantine")
     return refresh.refresh_with_quarantine(
         sales_lines(spark, folder), sale_files(spark, folder), target
     )
 
 
+def refresh_versioned(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rows of every table in two versions: files landed before 2024, then all files.
+
+    A version without any readable file is refused and has no rows.
+    """
+    target = target or new_work_dir(spark, "refresh_versioned")
+    lines, listing = sales_lines(spark, folder), sale_files(spark, folder)
+    versions = VersionedTables(spark, target)
+    counts = spark.createDataFrame([], "version int, table_name string, row_count long")
+    early = F.col("landed_at") < F.lit("2024-01-01T00:00:00Z").cast("timestamp")
+    for version, landed in ((1, listing.where(early)), (2, listing)):
+        try:
+            refresh.refresh_versioned(lines, landed, target, version)
+        except files.NoReadableFilesError:
+            continue
+        for name in versions.tables(version):
+            rows = versions.read(name, version).agg(
+                F.lit(version).alias("version"),
+                F.lit(name).alias("table_name"),
+                F.count(F.lit(1)).alias("row_count"),
+            )
+            counts = counts.unionByName(rows)
+    return counts
+
+
+def damaged_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and lines of the new CSV exports that cannot be loaded."""
+    split = exports.split_exports(read_delivered(spark, folder, "raw_exports"))
+    return exports.damage_report(split).drop("raw")
+
+
+def load_raw_exports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The landing table after loading the new CSV exports from their text."""
+    target = target or new_work_dir(spark, "load_raw_exports")
+    export_loads.load_exports(read_delivered(spark, folder, "raw_exports"), target)
+    return VersionedTables(spark, target).read("land_sales")
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.quarantine_report(sales_lines(spark, folder), sale_files(spark, folder))
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from salesmart.functions.convert import conform, convert_value
 from salesmart.functions.dates import parse_us_date, year_month
 from salesmart.operators import checks, reports, star
+from salesmart.plans.versions import VersionedTables
 from salesmart.plans.workspace import new_work_dir
 from salesmart.schema import (
     DECLARED_HEADER,
@@ -29,7 +30,8 @@ from salesmart.schema import (
     SOURCE_FILE,
     SOURCE_NAMES,
 )
-from salesmart.sources.files import accepted_lines, list_csv_files, read_sales_csv
+from salesmart.sources.exports import damage_report, good_lines, read_exports, split_exports
+from salesmart.sources.files import accepted_lines
 from salesmart.sources.tables import read_table, write_table
 
 _log = logging.getLogger(__name__)
@@ -324,22 +326,52 @@ def refresh_with_quarantine(text_lines: DataFrame, listing: DataFrame, target: s
     return _counts(spark, counts)
 
 
+_LEFT_OUT = {
+    "unreadable": "it cannot be read",
+    "cut": "it is shorter than announced",
+    "bad_header": "it has another header",
+    "bad_quote": "their quotes are broken",
+    "short": "they have too few fields",
+    "long": "they have too many fields",
+}
+
+
 def refresh_from_csv(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """A folder of CSV exports to the quarantine table, the star and 21 reports in ``target``.
 
-    Files whose first line is not exactly the declared header, letter case included, are left
-    out and named in a warning, as are files that cannot be read. A run replaces every table
-    that an earlier run left in ``target``.
+    Files that cannot be read whole or whose first line is not exactly the declared header, letter
+    case included, are left out, as are lines without exactly the declared fields. A warning names
+    each such file; ``_damaged_exports`` in ``target`` lists every damaged line with its text. A run
+    replaces every table that an earlier run left in ``target``.
     """
     work = new_work_dir(spark, "csv")
-    write_table(list_csv_files(spark, folder), work, "listing")
-    listing = read_table(spark, work, "listing")
-    refused = listing.where(F.coalesce(F.col("header"), F.lit("")) != DECLARED_HEADER)
-    for row in refused.select("file_name", "header").toLocalIterator():
-        why = "cannot be read" if row.header is None else "has another header"
-        _log.warning("%s left out: it %s", row.file_name, why)
-    write_table(read_sales_csv(spark, folder), work, "lines")
-    return refresh_with_quarantine(read_table(spark, work, "lines"), listing, target)
+    exports = read_exports(spark, folder)
+    write_table(split_exports(exports), work, "split")
+    split = read_table(spark, work, "split")
+    damage = damage_report(split)
+    for row in damage.groupBy("file_name", "problem").agg(F.count("line").alias("lines")).toLocalIterator():
+        lines = f"{row.lines} lines of " if row.lines else ""
+        _log.warning("%s%s left out: %s", lines, row.file_name, _LEFT_OUT[row.problem])
+    refused = split.where(F.col("line").isNull()).select(F.col("file_name").alias("_file"), "problem")
+    header = F.when(F.col("problem").isNull(), DECLARED_HEADER).when(F.col("problem") == "bad_header", "")
+    listing = exports.drop("content").join(refused, F.col("file_name") == F.col("_file"), "left")
+    write_table(listing.select("file_name", "landed_at", header.alias("header")), work, "listing")
+    counts = refresh_with_quarantine(good_lines(split), read_table(spark, work, "listing"), target)
+    write_table(damage, target, "_damaged_exports")
+    return counts
+
+
+def refresh_versioned(
+    text_lines: DataFrame, listing: DataFrame, target: str, version: int | None = None
+) -> int:
+    """``refresh_with_quarantine`` as one version of all its tables; return the version's number.
+
+    Readers of ``VersionedTables`` see the version before until every table is written.
+    """
+    versions = VersionedTables(text_lines.sparkSession, target)
+    folder = versions.new_folder()
+    counts = refresh_with_quarantine(text_lines, listing, folder).collect()
+    return versions.replace({r.table_name: f"{folder}/{r.table_name}" for r in counts}, version)
 
 
 def loaded_files(load_log: DataFrame) -> DataFrame:
@@ -425,6 +457,7 @@ __all__ = [
     "reconcile_sales",
     "refresh_from_csv",
     "refresh_sales_mart",
+    "refresh_versioned",
     "refresh_with_quarantine",
     "resume_refresh",
     "validate",

@@ -1,94 +1,25 @@
-"""Delivered sales files: reading CSV exports, auditing deliveries and accepting files.
+"""Delivered sales files: auditing deliveries and accepting files.
 
 A delivery is a set of CSV files in a landing folder. Its lines are modelled as a table of
 text rows (the 50 fields as delivered plus ``source_file``) and its files as a listing with
 ``file_name``, ``landed_at``, ``byte_size`` and ``header`` (the first line, NULL when the
-file could not be read). ``read_sales_csv`` produces the lines from real files;
+file could not be read). ``salesmart.sources.exports`` produces the lines from real files;
 ``accepted_lines`` and ``ingest_audit`` work on lines and listing however they were obtained.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.convert import conform
-from salesmart.schema import DECLARED_HEADER, SOURCE_FILE, SOURCE_NAMES, TEXT_SCHEMA
+from salesmart.schema import DECLARED_HEADER, SOURCE_FILE, SOURCE_NAMES
 
 
 class NoReadableFilesError(RuntimeError):
     """Raised when a delivery holds no file that can be read."""
 
 
-def csv_reader_options(skip_unreadable: bool = True) -> dict[str, str]:
-    """Options for delivered sales CSV files.
-
-    Header on, quoted fields may span lines, a doubled quote is a literal quote, an empty
-    field is NULL, and values are kept exactly (no trimming). With ``enforceSchema`` off,
-    Spark compares each file's header with the declared column names and refuses a file
-    whose header differs; ``ignoreCorruptFiles`` turns that refusal (and any unreadable
-    file) into skipping the file, so rows of other files are kept. Spark compares header
-    names without regard to letter case unless ``spark.sql.caseSensitive`` is on.
-    """
-    return {
-        "header": "true",
-        "multiLine": "true",
-        "escape": '"',
-        "quote": '"',
-        "nullValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "enforceSchema": "false",
-        "ignoreCorruptFiles": "true" if skip_unreadable else "false",
-        "pathGlobFilter": "*.csv",
-        "mode": "PERMISSIVE",
-    }
-
-
-def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.csv`` files of a landing folder: name, modification time, size and header.
-
-    Names and sizes are file metadata (no content is read for them). The header is each file's
-    first line, from the read that starts at the file's first byte; it is NULL for a file that
-    cannot be read. Spark does not list files without a single byte.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("length").alias("byte_size"),
-    )
-    lines = (
-        spark.read.option("pathGlobFilter", "*.csv").option("ignoreCorruptFiles", "true").text(path)
-    )
-    headers = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            F.col("_metadata.file_name").alias("_file"),
-            "value",
-            F.monotonically_increasing_id().alias("_line"),
-        )
-        .groupBy("_file")
-        .agg(F.min_by("value", "_line").alias("header"))
-    )
-    return files.join(headers, F.col("file_name") == F.col("_file"), "left").drop("_file")
-
-
-def read_sales_csv(spark: SparkSession, path: str, skip_unreadable: bool = True) -> DataFrame:
-    """All delivered lines of the ``*.csv`` files under ``path``, as text plus ``source_file``.
-
-    One scan of the whole folder. Multi-line quoted fields make each file one task, so a
-    folder of a few huge files should be repartitioned by the caller. A folder without any
-    CSV file is an error.
-    """
-    if list_csv_files(spark, path).limit(1).count() == 0:
-        raise FileNotFoundError(f"no *.csv files under {path}")
-    reader = spark.read.schema(TEXT_SCHEMA)
-    for key, value in csv_reader_options(skip_unreadable).items():
-        reader = reader.option(key, value)
-    lines = reader.csv(path)
-    return lines.select(*SOURCE_NAMES, F.col("_metadata.file_name").alias(SOURCE_FILE))
-
-
 def file_status(listing: DataFrame, counts: DataFrame) -> DataFrame:
     """Listing rows with ``row_count`` and ``status`` (unreadable, bad_header, empty, read)."""
     joined = listing.join(

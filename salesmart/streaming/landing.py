@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.schema import SOURCE_FILE, TEXT_SCHEMA, TEXT_SCHEMA_WITH_FILE
-from salesmart.sources.files import accepted_files, csv_reader_options
+from salesmart.schema import SOURCE_FILE, TEXT_SCHEMA_WITH_FILE
+from salesmart.sources.exports import good_lines, split_exports, stream_exports
+from salesmart.sources.files import accepted_files
 
 BATCH_COLUMN = "batch_id"
 
@@ -32,16 +33,9 @@ def read_landing_csv(
 ) -> DataFrame:
     """Stream of lines from ``*.csv`` sales files landing in ``folder``, plus ``source_file``.
 
-    The reader compares each file's header with the declared names and skips files that
-    differ or cannot be read, as the batch CSV reader does.
+    Files with another header and lines without exactly the declared fields are left out.
     """
-    reader = spark.readStream.schema(TEXT_SCHEMA)
-    for key, value in csv_reader_options().items():
-        reader = reader.option(key, value)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    lines = reader.csv(folder)
-    return lines.select(*TEXT_SCHEMA.fieldNames(), F.col("_metadata.file_name").alias(SOURCE_FILE))
+    return good_lines(split_exports(stream_exports(spark, folder, files_per_batch)))
 
 
 def read_landing_lines(

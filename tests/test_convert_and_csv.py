@@ -1,10 +1,9 @@
-"""Conversion of delivered text, date shapes, and reading real CSV files."""
+"""Conversion of delivered text, date shapes, and refreshing from real CSV files."""
 
 import csv
 import os
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from lines import BASE, line, lines_df
@@ -12,7 +11,7 @@ from salesmart.functions.convert import convert_value
 from salesmart.functions.dates import parse_us_date
 from salesmart.operators.checks import normalized_email
 from salesmart.plans import refresh
-from salesmart.schema import DECLARED_HEADER, SOURCE_COLUMNS, SOURCE_NAMES
+from salesmart.schema import SOURCE_COLUMNS, SOURCE_NAMES
 from salesmart.sources import files
 
 BY_NAME = {c.name: c for c in SOURCE_COLUMNS}
@@ -47,27 +46,6 @@ def write_csv(path, header, rows):
         w.writerows(rows)
 
 
-def test_read_csv_files_keeps_multiline_fields_and_skips_bad_headers(spark, scratch):
-    good = [BASE[n] for n in SOURCE_NAMES]
-    write_csv(os.path.join(scratch, "a.csv"), SOURCE_NAMES, [good, good])
-    swapped = list(SOURCE_NAMES)
-    swapped[1], swapped[2] = swapped[2], swapped[1]
-    write_csv(os.path.join(scratch, "b.csv"), swapped, [good])
-    write_csv(os.path.join(scratch, "c.csv"), SOURCE_NAMES, [])
-    lines = files.read_sales_csv(spark, scratch)
-    rows = lines.collect()
-    assert [r.source_file for r in rows] == ["a.csv", "a.csv"]
-    assert rows[0].product_description == BASE["product_description"]
-    listing = {r.file_name for r in files.list_csv_files(spark, scratch).collect()}
-    assert listing == {"a.csv", "b.csv", "c.csv"}
-    assert DECLARED_HEADER == ",".join(SOURCE_NAMES)
-
-
-def test_folder_without_csv_is_an_error(spark, scratch):
-    with pytest.raises(FileNotFoundError):
-        files.read_sales_csv(spark, scratch)
-
-
 def test_a_final_line_break_is_no_number(spark):
     assert convert(spark, "customer_age", ["5", "5\n", " 5 "]) == [5, None, 5]
     assert convert(spark, "product_price", ["5.1\n"]) == [None]
@@ -90,6 +68,11 @@ def test_a_folder_of_csv_files_becomes_the_same_tables_twice(spark, scratch, cap
     write_csv(f"{scratch}/in/a.csv", SOURCE_NAMES, [good, good])
     write_csv(f"{scratch}/in/b.csv", [n.upper() for n in SOURCE_NAMES], [good])
     write_csv(f"{scratch}/in/c.csv", SOURCE_NAMES, [["x" if v == BASE["sale_quantity"] else v for v in good]])
+    write_csv(f"{scratch}/in/d.csv", SOURCE_NAMES, [good[:46], [*good, "more"], good])
+    # A checksum that does not fit makes the file system fail while it reads the file.
+    write_csv(f"{scratch}/in/e.csv", SOURCE_NAMES, [good] * 50)
+    with open(f"{scratch}/in/.e.csv.crc", "wb") as f:
+        f.write(b"crc\0" + (512).to_bytes(4, "big") + b"\1" * 4000)
     runs = []
     for _ in range(2):
         counts = refresh.refresh_from_csv(spark, f"{scratch}/in", f"{scratch}/out").collect()
@@ -97,5 +80,14 @@ def test_a_folder_of_csv_files_becomes_the_same_tables_twice(spark, scratch, cap
         tables = {n: sorted(map(str, spark.read.parquet(f"{scratch}/out/{n}").collect())) for n in names}
         runs.append(({r.table_name: r.row_count for r in counts}, tables))
     assert runs[0] == runs[1]
-    assert (runs[0][0]["land_sales"], runs[0][0]["fact_sale"], runs[0][0]["quarantine"]) == (2, 2, 1)
+    assert (runs[0][0]["land_sales"], runs[0][0]["fact_sale"], runs[0][0]["quarantine"]) == (3, 3, 1)
     assert "b.csv left out: it has another header" in caplog.text
+    assert "e.csv left out: it cannot be read" in caplog.text
+    assert "1 lines of d.csv left out: they have too few fields" in caplog.text
+    damaged = spark.read.parquet(f"{scratch}/out/_damaged_exports").collect()
+    assert sorted((r.file_name, r.line or 0, r.problem, r.fields or 0) for r in damaged) == [
+        ("b.csv", 0, "bad_header", 0),
+        ("d.csv", 1, "short", 46),
+        ("d.csv", 2, "long", 51),
+        ("e.csv", 0, "unreadable", 0),
+    ]
