@@ -21,7 +21,7 @@ from salesmart.plans import incremental, refresh
 from salesmart.plans.versions import VersionedTables
 from salesmart.plans.workspace import new_work_dir
 from salesmart.sources import exports, files
-from salesmart.sources.tables import read_delivered
+from salesmart.sources.tables import read_delivered, read_table, write_table
 
 # Names under which the star's tables are published beside the delivered files.
 _PUBLISHED_TABLES = {
@@ -100,7 +100,10 @@ def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sale(spark: SparkSession, folder: str) -> DataFrame:
-    lines = conformed_lines(spark, folder)
+    # Every dimension and the facts read the lines; they are converted once.
+    work = new_work_dir(spark, "fact_sale")
+    write_table(conformed_lines(spark, folder), work, "land_sales")
+    lines = read_table(spark, work, "land_sales")
     return star.fact_sale(lines, star.dimensions(lines))
 
 
@@ -408,12 +411,18 @@ def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.resume_refresh(sale_files(spark, folder), read_delivered(spark, folder, "load_log"))
 
 
-def upsert_customer_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.upsert_customer_dim(
+def upsert_customer_dim(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The merged customer dimension, committed to ``target`` as its next version."""
+    versions = VersionedTables(spark, target or new_work_dir(spark, "upsert_customer_dim"))
+    merged = customers.upsert_customer_dim(
         read_delivered(spark, folder, "published_customers"),
         sales_lines(spark, folder),
         sale_files(spark, folder),
     )
+    run = versions.new_folder()
+    write_table(merged, run, "dim_customer")
+    versions.replace({"dim_customer": f"{run}/dim_customer"})
+    return versions.read("dim_customer")
 
 
 def customer_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,9 @@ from a range-partitioned sort instead:
    and add each row's offset to its position.
 
 Only the per-partition counts ever meet in one place; their size is the number of partitions.
+
+Equal rows would all fall into one range. Where rows may repeat, each one gets a number first, which
+is stored so that it stays the same, and ranges can then end between equal rows.
 """
 
 from __future__ import annotations
@@ -28,17 +31,25 @@ _PART = "_key_partition"
 _POS = "_key_position"
 _COUNT = "_key_count"
 _OFFSET = "_key_offset"
+_TWIN = "_key_twin"
 
 
-def with_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str = "id") -> DataFrame:
+def with_surrogate_key(
+    df: DataFrame, order_by: Sequence[str], name: str = "id", repeated: bool = False
+) -> DataFrame:
     """Return ``df`` with a leading ``name`` column numbering the rows in ``order_by`` order.
 
     The columns should identify a row (the dimensions are distinct on them); ties are numbered
-    in an arbitrary order. The result is materialised in the session's checkpoint folder.
+    in an arbitrary order. With ``repeated``, rows that share them are spread over several tasks.
+    The result is materialised in the session's checkpoint folder.
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows = df
+    if repeated:
+        rows = df.withColumn(_TWIN, F.monotonically_increasing_id()).checkpoint()
+        keys.append(F.col(_TWIN).asc())
+    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     part = F.spark_partition_id()
     positioned = ranged.select(
         "*",

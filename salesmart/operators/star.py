@@ -148,7 +148,7 @@ def fact_sale(
         dim = DIMENSION_BY_TABLE[table]
         null_safe = null_safe_products and table == "dim_product"
         rows = _lookup(rows, dims[table], dim, _aliases(dim), null_safe).drop(*_aliases(dim))
-    return with_surrogate_key(rows.select(*FACT_COLUMNS[1:]), FACT_COLUMNS[1:])
+    return with_surrogate_key(rows.select(*FACT_COLUMNS[1:]), FACT_COLUMNS[1:], repeated=True)
 
 
 def denormalize(star: Mapping[str, DataFrame]) -> DataFrame:

@@ -131,7 +131,8 @@ def new_facts(lines: DataFrame, dims: Mapping[str, DataFrame], last_id: int) ->
         for k in keys:
             same = same & (F.col(f"{dim.table}.{k}") == F.col(f"_{k}"))
         rows = rows.join(ids, same, "left").drop(dim.table, *[f"_{k}" for k in keys])
-    facts = with_surrogate_key(rows.select(*star.FACT_COLUMNS[1:]), star.FACT_COLUMNS[1:])
+    columns = star.FACT_COLUMNS[1:]
+    facts = with_surrogate_key(rows.select(*columns), columns, repeated=True)
     return facts.withColumn("id", F.col("id") + F.lit(last_id))
 
 

@@ -48,9 +48,6 @@ STAR_TABLES: tuple[str, ...] = (
     "fact_sale",
 )
 
-# Longest value quoted in a failure message; the stored lists hold whole values.
-_QUOTED_CHARACTERS = 80
-
 _COUNTS_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -68,44 +65,33 @@ def _counts(spark: SparkSession, rows: Iterable[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(list(rows), _COUNTS_SCHEMA)
 
 
-def validation_reports(text_lines: DataFrame) -> dict[str, DataFrame]:
-    """The three checks that guard the star, over delivered text lines."""
-    lines = conform(text_lines)
-    not_null = checks.check_not_null(lines).where(
-        (F.col("null_rows") > 0) | (F.col("source_rows") > 0)
-    )
-    return {
-        "check_not_null": not_null,
-        "check_unique": checks.check_unique(lines),
-        "check_domains": checks.check_domains(text_lines),
-    }
-
-
-def _short(value: object) -> str:
-    """A value as text, cut where it is very long."""
-    text = repr(value)
-    return text if len(text) <= _QUOTED_CHARACTERS else f"{text[:_QUOTED_CHARACTERS]}..."
+def validate(text_lines: DataFrame) -> DataFrame:
+    """Return the lines in their declared types; raise ``ValidationError`` naming every violation.
 
-
-def validate(text_lines: DataFrame, store_to: str | None = None) -> None:
-    """Raise ``ValidationError`` naming every violation; store full lists under ``store_to``.
-
-    The message has one short entry per violation, read partition by partition, so its length
-    follows the number of violations and not the number of lines.
-
-    ``store_to`` should be a folder apart from the star's target, so that a failed
-    validation leaves the target untouched.
+    The typed lines are stored once, apart from any target. The keys are checked on that copy, of
+    which each check reads only its columns, and the star is built from it. The message has one
+    entry per violation, read partition by partition, so its length follows the number of
+    violations and not the number of lines.
     """
+    spark = text_lines.sparkSession
+    work = new_work_dir(spark, "validation")
+    write_table(conform(text_lines), work, "typed_lines")
+    typed = read_table(spark, work, "typed_lines")
+    broken = (F.col("null_rows") > 0) | (F.col("source_rows") > 0)
+    found = {
+        "check_not_null": checks.check_not_null(typed).where(broken),
+        "check_unique": checks.check_unique(typed),
+        "check_domains": checks.check_domains(text_lines),
+    }
     messages: list[str] = []
-    for name, found in validation_reports(text_lines).items():
-        if store_to is not None:
-            write_table(found, store_to, f"_violations_{name}")
-            found = read_table(found.sparkSession, store_to, f"_violations_{name}")
-        for row in found.toLocalIterator():
-            detail = ", ".join(f"{k}={_short(v)}" for k, v in row.asDict().items())
+    for name, violations in found.items():
+        write_table(violations, work, name)
+        for row in read_table(spark, work, name).toLocalIterator():
+            detail = ", ".join(f"{k}={v!r}" for k, v in row.asDict().items())
             messages.append(f"{name}: {detail}")
     if messages:
         raise ValidationError(messages)
+    return typed
 
 
 def write_star(conformed: DataFrame, target: str) -> dict[str, int]:
@@ -133,8 +119,7 @@ def build_star(text_lines: DataFrame, listing: DataFrame, target: str) -> DataFr
     """
     spark = text_lines.sparkSession
     accepted = accepted_lines(text_lines, listing)
-    validate(accepted, store_to=new_work_dir(spark, "validation"))
-    written = write_star(conform(accepted), target)
+    written = write_star(validate(accepted), target)
     return _counts(spark, written.items())
 
 

@@ -1,12 +1,15 @@
 """Building the star from small made-up lines: keys, lookups, validation and reruns."""
 
 import os
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from lines import line, lines_df, listing_df
 from salesmart.functions.convert import conform
 from salesmart.operators import checks, star
+from salesmart.operators.keys import with_surrogate_key
 from salesmart.plans import refresh
 
 
@@ -195,3 +198,29 @@ def test_publish_reports_stores_each_report(spark, scratch):
     counts = {r.table_name: r.row_count for r in refresh.publish_reports(sales, target, ["monthly_trends", "top_10_products"]).collect()}
     assert counts == {"monthly_trends": 2, "top_10_products": 2}
     assert spark.read.parquet(os.path.join(target, "monthly_trends")).count() == 2
+
+
+def test_equal_facts_are_numbered_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # A third of all rows are equal.
+        rows = spark.range(30_000).select((F.col("id") % 3 * (F.col("id") + 1)).alias("v"))
+        numbered = with_surrogate_key(rows, ["v"], repeated=True)
+        assert [r.id for r in numbered.select("id").orderBy("id").collect()] == list(range(1, 30_001))
+        assert numbered.where("v = 0").agg(F.max("id")).first()[0] == 10_000
+        tasks = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(tasks) <= 2 * median(tasks)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_every_violation_is_named_with_its_whole_value(spark):
+    start = "x" * 300
+    rows = [line(store_name=start + end) for end in ("a", "b")]
+    rows += [line(store_name="s", supplier_email=None, product_rating="4,5")]
+    with pytest.raises(refresh.ValidationError) as failure:
+        refresh.validate(lines_df(spark, rows))
+    named = sorted(failure.value.violations)
+    assert [v.split(":")[0] for v in named] == ["check_domains"] * 2 + ["check_not_null", "check_unique"]
+    assert f"sample_value='{start}a'" in named[1] and "violating_rows=2" in named[1]
+    assert "dim_supplier" in named[2] and "dim_store" in named[3]
