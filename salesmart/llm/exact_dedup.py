@@ -1,13 +1,16 @@
 """Exact deduplication through an extendible-hash index on shared files.
 
-A text's 64-bit hash is its key. Copies are combined where they are read, then each key's texts
-meet in the task that owns the key; texts that share a key are chained and told apart by their
-bytes, so a hash collision never merges two texts. The index keeps one entry per distinct text.
-
-Its files are buckets, each a range of keys given by their leading bits. A directory maps a
-longer run of leading bits to buckets: a bucket with too many entries is split by one more bit,
-and when a split needs more bits than the directory has, the directory doubles. Buckets that
-are not overfull stay as they are, so several slots of the directory may point to one bucket.
+A text's 64-bit hash is its key. The index keeps one entry per distinct text in buckets, each a range
+of keys given by their leading bits. A directory maps a longer run of leading bits to buckets: a
+bucket with too many rows is split by one more bit, and when a split needs more bits than the
+directory has, the directory doubles. Buckets that are not overfull stay as they are, so several
+slots of the directory may point to one bucket.
+
+The directory is built from counts of keys, before any text moves. Each text is then sent to the
+task that owns its bucket, and compared there with the texts of the same key, byte by byte, so a hash
+collision never merges two texts. No split helps against many copies of one text. Such a bucket is a
+chain of pages of bounded size; each page finds its own copies, and the few entries left of all pages
+are put together by their digests.
 """
 
 from __future__ import annotations
@@ -17,31 +20,30 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored, without_ids
+from salesmart.llm.storage import once_each, stored, without_rows
 from salesmart.plans.workspace import new_work_dir
 
-#: Entries that a bucket holds at least before it is split.
-BUCKET_ENTRIES = 4096
+#: Rows that a bucket or a page holds at least before it is split.
+BUCKET_ROWS = 4096
+#: Buckets for each task that owns some, if texts are evenly spread.
+_PER_OWNER = 4
 
 
-def _leading(key: Column, bits: int | Column) -> Column:
+def _leading(key: Column, bits: int) -> Column:
     """The first ``bits`` (at most 32) of a 64-bit key."""
-    top = F.shiftrightunsigned(key, 32)
-    if isinstance(bits, int):
-        return F.shiftright(top, 32 - bits)
-    return F.floor(top / F.pow(F.lit(2.0), 32 - bits))
+    return F.shiftright(F.shiftrightunsigned(key, 32), 32 - bits)
 
 
-def directory(entries: DataFrame, bucket_entries: int) -> tuple[DataFrame, int]:
+def directory(keys: DataFrame, bucket_rows: int) -> tuple[DataFrame, int]:
     """Split overfull buckets by doubling; return the slots and the number of leading bits.
 
-    One row per used slot of the directory: ``slot``, and its bucket as ``depth`` (bits that
-    its keys share) and ``prefix`` (those bits).
+    One row per used slot of the directory: ``slot``, its bucket as ``depth`` (bits that its keys
+    share) and ``prefix`` (those bits), and ``pages``, more than 1 where no split was enough.
     """
-    total = entries.count()
+    total = keys.count()
     # With even hashes every bucket fits at this depth; three doublings more absorb unevenness.
-    bits = min(32, max(0, math.ceil(math.log2(max(1, total / bucket_entries)))) + 3)
-    slots = entries.groupBy(_leading(F.col("key"), bits).alias("slot")).agg(
+    bits = min(32, max(0, math.ceil(math.log2(max(1, total / bucket_rows)))) + 3)
+    slots = keys.groupBy(_leading(F.col("key"), bits).alias("slot")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     levels = slots.select(
@@ -49,44 +51,47 @@ def directory(entries: DataFrame, bucket_entries: int) -> tuple[DataFrame, int]:
     ).withColumn("prefix", F.floor(F.col("slot") / F.pow(F.lit(2.0), bits - F.col("depth"))))
     full = levels.groupBy("depth", "prefix").agg(F.sum("rows").alias("held"))
     fits = levels.join(full, ["depth", "prefix"]).where(
-        (F.col("held") <= bucket_entries) | (F.col("depth") == bits)
+        (F.col("held") <= bucket_rows) | (F.col("depth") == bits)
     )
-    chosen = fits.groupBy("slot").agg(F.min(F.struct("depth", "prefix")).alias("bucket"))
-    return chosen.select("slot", "bucket.depth", "bucket.prefix"), bits
+    chosen = fits.groupBy("slot").agg(F.min(F.struct("depth", "prefix", "held")).alias("bucket"))
+    pages = F.ceil(F.col("bucket.held") / bucket_rows).cast("int")
+    return chosen.select("slot", "bucket.depth", "bucket.prefix", pages.alias("pages")), bits
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the index of all texts to the session's shared folder and return it.
+def _placed(rows: DataFrame, slots: DataFrame, bits: int) -> DataFrame:
+    """Add each key's bucket. A directory has a fixed number of slots for each task."""
+    return rows.withColumn("slot", _leading(F.col("key"), bits)).join(F.broadcast(slots), "slot").drop("slot")
 
-    One row per distinct text: ``key``, ``text_sha256``, ``keep_id`` (largest id), ``group_size``
-    and its bucket ``depth`` and ``prefix``, by which the files are laid out.
+
+def build_index(texts: DataFrame, slots: DataFrame, bits: int) -> DataFrame:
+    """Write the index of ``texts`` to the session's shared folder and return it.
+
+    ``texts`` has ``id``, ``text`` and ``key``. One row per distinct text: ``key``,
+    ``text_sha256``, ``keep_id`` (largest id), ``group_size`` and its bucket ``depth`` and
+    ``prefix``, by which the files are laid out.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn(
-        "key", F.xxhash64("text")
+    spark = texts.sparkSession
+    page = F.pmod(F.xxhash64("id"), F.col("pages"))
+    owned = _placed(texts, slots, bits).withColumn("page", page).repartition("depth", "prefix", "page")
+    # Grouped where they are: rows with equal bucket and page are in one task already.
+    found = owned.groupBy("depth", "prefix", "page", "key", "text").agg(
+        F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
-    entries = stored(
-        texts.groupBy("key", "text")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "dedup-entries",
+    entries = found.select(
+        "depth", "prefix", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"
+    )
+    chained = entries.groupBy("depth", "prefix", "key", "text_sha256").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
     )
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_bucket = max(BUCKET_ENTRIES, entries.count() // owners)
-    slots, bits = directory(entries, per_bucket)
     path = new_work_dir(spark, "dedup-index")
     (
-        entries.withColumn("slot", _leading(F.col("key"), bits))
-        .join(slots, "slot")
-        .drop("slot")
-        .repartition("depth", "prefix")
+        chained.repartition("depth", "prefix")
         .sortWithinPartitions("depth", "prefix", "key")
         .write.partitionBy("depth", "prefix")
         .parquet(path)
     )
     schema = "key long, text_sha256 string, keep_id {}, group_size long, depth int, prefix long"
-    kind = entries.schema["keep_id"].dataType.simpleString()
+    kind = chained.schema["keep_id"].dataType.simpleString()
     return spark.read.schema(schema.format(kind)).parquet(path)
 
 
@@ -98,31 +103,36 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     id and text share their fate. A row without an id goes if a copy of it has one, and stays
     otherwise. An empty table gives an empty result; other columns play no part.
     """
-    index = build_index(docs, id_col, text_col).select(
-        F.col("key").alias("_key"),
-        F.col("text_sha256").alias("_sha256"),
-        "keep_id",
-        "group_size",
-    )
+    spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    probes = docs.select(
-        F.col(id_col).alias("id"),
-        F.xxhash64(text).alias("key"),
-        F.sha2(text, 256).alias("text_sha256"),
-    )
-    found = probes.join(
-        index, (F.col("key") == F.col("_key")) & (F.col("text_sha256") == F.col("_sha256"))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn(
+        "key", F.xxhash64("text")
     )
-    return found.select(
-        "id",
-        "keep_id",
-        "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256",
+    probes = stored(
+        texts.select("id", "key", F.sha2("text", 256).alias("text_sha256")), "dedup-keys"
     )
+    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket_rows = max(BUCKET_ROWS, probes.count() // (owners * _PER_OWNER))
+    slots, bits = directory(probes, bucket_rows)
+    slots = stored(slots, "dedup-directory")
+    index = build_index(texts, slots, bits)
+    found = _placed(probes, slots, bits).join(index, ["depth", "prefix", "key", "text_sha256"])
+    kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return found.select("id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``find_copies`` does not keep."""
-    gone = find_copies(docs, id_col, text_col).where(~F.col("kept"))
-    return without_ids(docs, gone.select("id"), id_col, "dedup-dropped")
+    """``docs`` with one row of each group of equal texts, one with the largest id.
+
+    Rows are told apart by id and text, so an id that stands at several texts keeps them all.
+    """
+
+    def key(digest: Column, id_: str) -> Column:
+        return F.concat(digest, F.coalesce(F.col(id_).cast("string"), F.lit("")))
+
+    found = stored(find_copies(docs, id_col, text_col).where("group_size > 1"), "dedup-copies")
+    named = found.select("kept", key(F.col("text_sha256"), "id").alias("row"))
+    again = named.where("kept").groupBy("row").count().where("count > 1").select("row")
+    row = key(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256), id_col)
+    left = without_rows(docs, row, named.where("NOT kept").select("row"), "dedup-dropped")
+    return once_each(left, row, again, "dedup-repeated")

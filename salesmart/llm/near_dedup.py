@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
-from salesmart.llm.storage import stored, without_ids
+from salesmart.llm.storage import row_key, stored, without_rows
 
 _SEED = 42
 _BLOCK = 1 << 16
@@ -168,7 +168,19 @@ def near_duplicates(
     )
 
 
-def keep_one_each(docs: DataFrame, found: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each group: the one whose id names it."""
-    gone = found.where("id != component_id").select("id")
-    return without_ids(docs, gone, id_col, "simhash-dropped")
+def drop_near_copies(
+    docs: DataFrame,
+    shingle: int = 3,
+    radius: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Rows that share an id are told apart by their other columns. Rows that are equal in every
+    column stay or go together; exact deduplication removes them.
+    """
+    key = row_key(docs, id_col)
+    keyed = docs.select(key.alias("_key"), F.col(text_col).alias("_text"))
+    found = near_duplicates(keyed, shingle, radius, "_key", "_text")
+    return without_rows(docs, key, found.where("id != component_id").select("id"), "simhash-dropped")

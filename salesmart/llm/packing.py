@@ -10,7 +10,8 @@ leaves the short ones to fill the gaps.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -134,21 +135,26 @@ class OpenSequences:
         self._rooms = 0  # bit r is set if a sequence with r free tokens is open
         self._open = 0
 
-    def _take(self, room: int) -> int:
+    def _take(self, room: int, avoid: Collection[int] = ()) -> int | None:
+        """The latest sequence with so much room, if there is one that is not to be avoided."""
         stack = self._by_room[room]
-        sequence = stack.pop()
+        at = next((i for i in reversed(range(len(stack))) if stack[i] not in avoid), None)
+        if at is None:
+            return None
+        sequence = stack.pop(at)
         self._open -= 1
         if not stack:
             self._rooms &= ~(1 << room)
         return sequence
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece somewhere; return its sequence and its offset there."""
-        fitting = self._rooms >> length
-        if fitting:
+    def place(self, length: int, avoid: Collection[int] = ()) -> tuple[int, int]:
+        """Put a piece into any sequence but those to avoid; return it and the offset there."""
+        fitting, sequence = self._rooms >> length, None
+        while fitting and sequence is None:
             room = length + (fitting & -fitting).bit_length() - 1
-            sequence = self._take(room)
-        else:
+            sequence = self._take(room, avoid)
+            fitting &= fitting - 1
+        if sequence is None:
             room, sequence = self.size, self.next_id
             self.next_id += 1
         left = room - length
@@ -167,14 +173,17 @@ def pack_documents(
     size: int = 2048,
     separator: int = 0,
     open_sequences: int = 1024,
+    copies_apart: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
     Returns ``id``, ``piece`` (from 0), ``start`` (tokens of the document before it), ``length``,
-    ``tokens`` (little-endian unsigned 32-bit ids), ``sequence_id`` and ``offset``. Pieces fill
-    each sequence from 0 without gaps.
+    ``tokens`` (little-endian unsigned 32-bit ids), ``sequence_id``, ``offset`` and ``copy``, a
+    number that the pieces of one row share and no other row has. Pieces fill each sequence from 0
+    without gaps. With ``copies_apart``, no sequence holds a piece twice where a document repeats in
+    successive rows.
 
     ``tokenizer_file`` is a tokenizer that drops white space and ignores letter case. NULL and
     empty texts are the separator alone. Repeated rows are packed as often as they occur. An
@@ -186,7 +195,9 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         # Ids of a task's sequences start where no other task's can be.
-        bins = OpenSequences(size, open_sequences, TaskContext.get().partitionId() << 33)
+        first = TaskContext.get().partitionId() << 33
+        bins = OpenSequences(size, open_sequences, first)
+        held: dict[tuple, set[int]] = {}
         for part in chain.from_iterable(map(_slices, batches)):
             pieces = []
             for row, words in enumerate(encoder.encode(part["text"])):
@@ -195,9 +206,21 @@ def pack_documents(
                     tokens = ids[at : at + size]
                     pieces.append((row, piece, at, len(tokens), tokens.tobytes()))
             pieces.sort(key=lambda p: -p[3])
-            places = [bins.place(p[3]) for p in pieces]
+            if copies_apart:
+                ids_here = part["id"].to_pylist()
+                # Copies of a document follow each other, perhaps into the next slice.
+                held = defaultdict(set, {k: v for k, v in held.items() if k[0] == ids_here[0]})
+                places = []
+                for row, piece, _, length, _ in pieces:
+                    taken = held[ids_here[row], piece]
+                    places.append(bins.place(length, taken))
+                    taken.add(places[-1][0])
+            else:
+                places = [bins.place(p[3]) for p in pieces]
             rows, *columns = zip(*pieces, strict=True)
-            columns = [part["id"].take(pa.array(rows)), *columns, *zip(*places, strict=True)]
+            copies = first + np.array(rows)
+            first += len(part)
+            columns = [part["id"].take(pa.array(rows)), *columns, *zip(*places, strict=True), copies]
             yield pa.record_batch(
                 [pa.array(c, t) for c, t in zip(columns, [part["id"].type, *kinds], strict=True)],
                 names=names,
@@ -206,9 +229,9 @@ def pack_documents(
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-    names = ["id", "piece", "start", "length", "tokens", "sequence_id", "offset"]
-    types = ["int", "long", "long", "binary", "long", "long"]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    names = ["id", "piece", "start", "length", "tokens", "sequence_id", "offset", "copy"]
+    types = ["int", "long", "long", "binary", "long", "long", "long"]
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
         pack, ", ".join(f"{n} {t}" for n, t in zip(names, [kind, *types], strict=True))

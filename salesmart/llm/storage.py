@@ -45,11 +45,31 @@ def word_count(text: Column) -> Column:
     return F.when(F.coalesce(inner, F.lit("")) == "", 0).otherwise(words).cast("long")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str, label: str) -> DataFrame:
-    """``docs`` without the rows whose id stands in the one column of ``ids``.
+def row_key(docs: DataFrame, id_col: str) -> Column:
+    """Text that tells the rows of ``docs`` apart, even where ids repeat or are missing.
+
+    Only rows that are equal in every column share it. It sorts whole ids from 0 by size, and
+    missing ones last.
+    """
+    name = F.coalesce(F.lpad(F.col(id_col).cast("string"), 20, "0"), F.lit("~"))
+    return F.concat(name, F.lit(":"), F.hex(F.xxhash64(*docs.columns)))
+
+
+def without_rows(docs: DataFrame, key: Column, gone: DataFrame, label: str) -> DataFrame:
+    """``docs`` without the rows whose ``key`` stands in the one column of ``gone``.
 
     The list is written first. Spark then knows its size: a short list is broadcast and no text
     moves; a long one is joined by shuffling.
     """
-    gone = stored(ids.where(ids[0].isNotNull()).toDF("_gone_id").distinct(), label)
-    return docs.join(gone, F.col(id_col) == F.col("_gone_id"), "left_anti")
+    listed = stored(gone.toDF("_gone").distinct(), label)
+    return docs.join(listed, key == F.col("_gone"), "left_anti")
+
+
+def once_each(docs: DataFrame, key: Column, repeated: DataFrame, label: str) -> DataFrame:
+    """``docs`` with one row for each ``key`` in the one column of ``repeated``; others stay."""
+    listed = stored(repeated.toDF("_again").distinct(), label)
+    if listed.isEmpty():
+        return docs
+    named = docs.join(listed, key == F.col("_again"), "left")
+    single = named.where("_again IS NOT NULL").dropDuplicates(["_again"])
+    return named.where("_again IS NULL").unionByName(single).drop("_again")

@@ -5,7 +5,7 @@ from salesmart.llm import exact_dedup
 
 
 def test_the_largest_id_of_equal_texts_stays(documents, odd_rows, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "BUCKET_ENTRIES", 3)
+    monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", 3)
     rows = [*odd_rows, *[(100 + i, f"text {i % 37}") for i in range(200)], (500, "text 1 ")]
     groups = defaultdict(list)
     for r in rows:
@@ -30,6 +30,36 @@ def test_colliding_keys_are_chained(documents, monkeypatch):
     assert found == {1: 3, 2: 2, 3: 3, 4: 4}
 
 
+def test_copies_are_found_through_the_directory(documents, monkeypatch):
+    rows = [(i, f"text {i % 50}") for i in range(300)]
+    sent = exact_dedup.find_copies(documents(rows)).count()
+    whole = exact_dedup.directory
+
+    def with_a_slot_missing(*given):
+        slots, bits = whole(*given)
+        return slots.orderBy("slot").offset(1), bits
+
+    monkeypatch.setattr(exact_dedup, "directory", with_a_slot_missing)
+    assert exact_dedup.find_copies(documents(rows)).count() < sent == 300
+
+
+def test_many_copies_of_one_text_fill_several_pages(documents, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", 20)
+    rows = [(i, "the same" if i % 3 else f"text {i}") for i in range(300)]
+    found = exact_dedup.find_copies(documents(rows)).collect()
+    assert {(r["keep_id"], r["group_size"]) for r in found if r["id"] % 3} == {(299, 200)}
+    assert all(r["kept"] for r in found if not r["id"] % 3)
+
+
+def test_rows_are_dropped_by_id_and_text(documents):
+    rows = [(1, "a"), (2, "a"), (1, "other"), (3, "b"), (3, "b"), (None, "c"), (None, "c"), (4, None)]
+    kept = exact_dedup.drop_copies(documents(rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept if r["text"]) == [
+        (0, "c"), (1, "other"), (2, "a"), (3, "b"),
+    ]
+    assert len(kept) == 5
+
+
 def test_overfull_buckets_are_split(spark):
     keys = [(i << 56) - (1 << 63) for i in range(200)] + [1, 2, 3]
     entries = spark.createDataFrame([(k,) for k in keys], "key long")

@@ -6,7 +6,7 @@ import xxhash
 from salesmart.llm.components import components
 from salesmart.llm.near_dedup import (
     covering_masks,
-    keep_one_each,
+    drop_near_copies,
     linked_fingerprints,
     near_duplicates,
     simhash,
@@ -77,6 +77,6 @@ def test_odd_rows_and_an_empty_table(documents, odd_rows):
     found = near_duplicates(docs)
     groups = {r["id"]: r["component_id"] for r in found.collect()}
     assert groups == {1: 1, 2: 1, 3: 1, None: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7, 9: 7, 10: 10}
-    kept = sorted(r["doc_id"] or 0 for r in keep_one_each(docs, found).collect())
-    assert kept == [0, 1, 4, 5, 6, 7, 7, 10]
+    kept = sorted(r["doc_id"] or 0 for r in drop_near_copies(docs, shingle=3, radius=2).collect())
+    assert kept == [1, 4, 5, 6, 7, 10]
     assert near_duplicates(documents([])).count() == 0

@@ -27,8 +27,20 @@ def test_each_stage_takes_effect(spark, scratch, documents):
     assert ids[0] == {r[0] for r in rows} - {300, 301}
     assert ids[1] == ids[0] - set(range(5))
     assert ids[2] == ids[1] - {200}
-    packed = corpus_pipeline.run(spark, scratch)
-    assert {r["doc_id"] for r in packed.collect()} == ids[3]
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert {r["doc_id"] for r in packed} == ids[3]
+    assert len(packed) == len({(r["doc_id"], r["piece"], r["copy"]) for r in packed})
+    assert len(packed) > len({(r["doc_id"], r["piece"]) for r in packed})
+    assert len(packed) == len({(r["doc_id"], r["piece"], r["sequence_id"]) for r in packed})
+
+
+def test_rows_that_share_an_id_are_told_apart(spark, scratch, documents):
+    text = " ".join(f"{w} {v}" for w in "the of and to in" .split() for v in "that is was for".split())
+    other = " ".join(reversed(text.split()))
+    kept = documents([(1, text), (2, text), (1, other), (1, "12 34"), (3, "56 !!")])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, scratch)
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, other), (2, text)]
 
 
 @pytest.mark.skipif(not os.path.exists(FILE), reason="no tokenizer files")
