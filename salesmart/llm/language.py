@@ -8,12 +8,13 @@ Four kinds of evidence meet by Bayes' rule:
 - the address: how often each language occurs on the host, smoothed towards its suffix
   (``de``, ``com``, ...), and that towards all addresses. A text's own vote is left out.
 
-Trigrams fall into a fixed number of slots, so the model has a fixed size however much text
-there is; everything else is counted by grouped aggregation.
+Trigrams fall into a fixed number of slots, so a language's model has a bounded size however much
+text there is; everything else is counted by grouped aggregation.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,33 +37,78 @@ _BORROWED = 1000.0
 _LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
 
-def _trigrams(text: str | None) -> Iterator[np.ndarray]:
-    """Slots of the letter trigrams of a text, in blocks."""
+def _slot_counts(text: str | None) -> np.ndarray:
+    """How many letter trigrams of a text fall into each slot."""
+    own = np.zeros(_SLOTS, np.int64)
     raw = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
     for at in range(0, max(0, len(raw) - 2), _BLOCK):
         b = _LETTERS[raw[at : at + _BLOCK + 2]]
         joined = (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
         joined = joined[(b[1:-1] != 32)]
-        yield (joined * np.uint32(2654435761)) >> np.uint32(32 - 14)
+        own += np.bincount((joined * np.uint32(2654435761)) >> np.uint32(32 - 14), minlength=_SLOTS)
+    return own
+
+
+class TrigramModel:
+    """What each language's texts are made of, kept only where a language has a trigram at all.
+
+    Codes that few texts declare then cost little, however many of them there are.
+    """
+
+    def __init__(self, counts: pd.DataFrame) -> None:
+        """``counts`` has ``declared``, ``slot`` and ``n``, one row per language and trigram."""
+        counts = counts.sort_values("slot", kind="stable")
+        places, self.languages = pd.factorize(counts["declared"], sort=True)
+        slots = counts["slot"].to_numpy()
+        self.lang, self.seen = places.astype(np.int32), counts["n"].to_numpy(np.float32)
+        self.start = np.searchsorted(slots, np.arange(_SLOTS + 1))
+        self.sizes = np.bincount(places, self.seen, len(self.languages))
+        shared = np.bincount(slots, self.seen, _SLOTS) + 0.5
+        self.shared = shared / shared.sum()
+        self.floor = _SHARED * self.shared
+        own_share = np.maximum(self.seen - _CHANCE, 0) / np.maximum(self.sizes[places], 1)
+        floor = self.floor[slots]
+        self.gain = np.log((1 - _SHARED) * own_share / floor + 1).astype(np.float32)
+
+    def score(self, own: np.ndarray, declared: int | None) -> np.ndarray:
+        """Log-likelihood of a text in each language, from its trigrams by slot.
+
+        The text's own trigrams do not count for the language that it declares.
+        """
+        held = np.flatnonzero(own)
+        times, first = own[held], self.start[held]
+        widths = self.start[held + 1] - first
+        upto = np.cumsum(widths)
+        # Places of all languages of the first trigram, then of the second, ...
+        at = np.arange(upto[-1]) + np.repeat(first - upto + widths, widths)
+        langs = self.lang[at]
+        scores = np.bincount(langs, self.gain[at] * np.repeat(times, widths), len(self.languages))
+        if declared is not None:
+            others = np.zeros(len(held))
+            mine = langs == declared
+            others[np.repeat(np.arange(len(held)), widths)[mine]] = self.seen[at[mine]]
+            others = np.maximum(others - times - _CHANCE, 0) + _BORROWED * self.shared[held]
+            others /= max(self.sizes[declared] - times.sum(), 0) + _BORROWED
+            scores[declared] = times @ np.log((1 - _SHARED) * others / self.floor[held] + 1)
+        return scores
 
 
 def count_trigrams(rows: DataFrame) -> pd.DataFrame:
-    """How often each slot (index) occurs in texts of each declared language (columns)."""
+    """How often (``n``) each ``slot`` occurs in texts of each ``declared`` language."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, np.ndarray] = {}
+        counts: dict[str, Counter[int]] = {}
         for batch in batches:
             for text, lang in zip(batch["text"], batch["declared"], strict=True):
-                own = counts.setdefault(lang, np.zeros(_SLOTS, np.int64))
-                for slots in _trigrams(text):
-                    own += np.bincount(slots, minlength=_SLOTS)
+                # A language whose texts have no letters still counts as declared.
+                own = counts.setdefault(lang, Counter({0: 0}))
+                slots = _slot_counts(text)
+                held = np.flatnonzero(slots)
+                own.update(dict(zip(held.tolist(), slots[held].tolist(), strict=True)))
         for lang, own in counts.items():
-            seen = np.flatnonzero(own)
-            # A language whose texts have no letters still counts as declared.
-            seen = seen if len(seen) else np.zeros(1, np.int64)
-            yield pd.DataFrame({"declared": lang, "slot": seen, "n": own[seen]})
+            yield pd.DataFrame({"declared": lang, "slot": list(own.keys()), "n": list(own.values())})
 
-    # At most _SLOTS rows for each declared language.
+    # At most _SLOTS rows for each declared language, and no more than its texts have trigrams.
     return (
         rows.where(F.col("declared").isNotNull())
         .select("text", "declared")
@@ -70,88 +116,92 @@ def count_trigrams(rows: DataFrame) -> pd.DataFrame:
         .groupBy("declared", "slot")
         .agg(F.sum("n").alias("n"))
         .toPandas()
-        .pivot(index="slot", columns="declared", values="n")
-        .reindex(index=range(_SLOTS))
-        .fillna(0)
-        .sort_index(axis=1)
     )
 
 
-def _text_scores(rows: DataFrame, counts: pd.DataFrame, most: int) -> DataFrame:
-    """Add ``scores``: log-likelihood per language, as if a text had ``most`` trigrams at most.
+def _text_scores(rows: DataFrame, model: TrigramModel, most: int, swing: float) -> DataFrame:
+    """Add ``text_language``, ``langs`` and ``scores``: log-likelihoods by place of the language.
 
-    Neighbouring trigrams are not independent; without that bound long texts drown all else.
-    Texts without letters have no scores.
+    A text counts as if it had ``most`` trigrams at most: neighbouring trigrams are not independent,
+    and long texts would drown all else. Languages further than ``swing`` behind the likeliest are
+    left out. Texts without letters have none.
     """
-    seen = counts.to_numpy(np.float32)
-    sizes = seen.sum(axis=0, dtype=np.float64)
-    shared = seen.sum(axis=1, dtype=np.float64) + 0.5
-    shared /= shared.sum()
-    floor = _SHARED * shared
-    own_share = np.maximum(seen - _CHANCE, 0) / np.maximum(sizes, 1)
-    table = np.log((1 - _SHARED) * own_share + floor[:, None]).astype(np.float32)
-    places = {name: i for i, name in enumerate(counts.columns)}
+    places = {name: i for i, name in enumerate(model.languages)}
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            best, langs, scores = [], [], []
             for text, declared in zip(batch["text"], batch["declared"], strict=True):
-                total, own = np.zeros(table.shape[1]), np.zeros(_SLOTS, np.int64)
-                for slots in _trigrams(text):
-                    total += table[slots].sum(axis=0, dtype=np.float64)
-                    own += np.bincount(slots, minlength=_SLOTS)
+                own = _slot_counts(text)
                 n = int(own.sum())
-                if n and declared in places:
-                    i, held = places[declared], np.flatnonzero(own)
-                    others = np.maximum(seen[held, i] - own[held] - _CHANCE, 0)
-                    others += _BORROWED * shared[held]
-                    others /= max(sizes[i] - n, 0) + _BORROWED
-                    total[i] = own[held] @ np.log((1 - _SHARED) * others + floor[held])
-                found.append((total * min(1.0, most / n)).tolist() if n else None)
-            yield batch.drop(columns="text").assign(scores=found)
+                if not n:
+                    best.append(None), langs.append(None), scores.append(None)
+                    continue
+                found = model.score(own, places.get(declared)) * min(1.0, most / n)
+                near = np.flatnonzero(found >= found.max() - swing)
+                best.append(model.languages[int(found.argmax())])
+                langs.append(near.tolist())
+                scores.append(found[near].tolist())
+            yield batch.drop(columns="text").assign(text_language=best, langs=langs, scores=scores)
 
     kept = rows.drop("text").schema
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return rows.mapInPandas(scored, f"{fields}, scores array<double>")
+    return rows.mapInPandas(
+        scored, f"{fields}, text_language string, langs array<int>, scores array<double>"
+    )
 
 
-def _fused(rows: DataFrame, languages: list[str], said: np.ndarray, smoothing: float) -> DataFrame:
+def _fused(
+    rows: DataFrame, languages: list[str], said: Counter[tuple[int, int]], smoothing: float
+) -> DataFrame:
     """Replace the evidence in ``rows`` by ``language`` and ``probability``.
 
-    ``said[d, i]`` is how many texts in language ``i`` declare ``d``; its last row counts those
-    that declare nothing.
+    ``said[d, i]`` is how many texts in language ``i`` declare ``d``, or nothing where ``d`` is -1.
     """
     n = len(languages)
     places = {name: i for i, name in enumerate(languages)}
-    overall = said.sum(axis=0)
+    overall = np.zeros(n)
+    for (_, i), count in said.items():
+        overall[i] += count
     base = (overall + 1) / (overall.sum() + n)
-    # How often each language's texts declare it, and how often they declare another one. Where
-    # few texts tell, declarations are taken to be right.
-    told = np.log((said[:n] + 1 + smoothing * np.eye(n)) / (overall + n + smoothing))
+    usual = int(base.argmax())
 
-    def level(of: object, votes: object, own: int | None, parent: np.ndarray) -> np.ndarray:
+    def level(
+        langs: np.ndarray, group: list | None, total: float, own: int | None, parent: np.ndarray
+    ) -> np.ndarray:
         """Shares by a group's votes without this text's own, smoothed towards ``parent``."""
-        if of is None or votes is None:
+        if group is None:
             return parent
-        counts = np.zeros(n)
-        counts[of] = votes
-        if own is not None:
-            counts[own] = max(counts[own] - 1, 0)
-        return (counts + smoothing * parent) / (counts.sum() + smoothing)
+        votes = {v["lang"]: v["n"] for v in group}
+        if votes.get(own):
+            votes[own] -= 1
+            total -= 1
+        counts = np.array([votes.get(i, 0) for i in langs])
+        return (counts + smoothing * parent) / (total + smoothing)
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             best, sure = [], []
             for r in batch.itertuples(index=False):
-                own = places.get(r.text_language)
-                prior = level(r.suffix_langs, r.suffix_votes, own, base)
-                joint = np.log(level(r.host_langs, r.host_votes, own, prior))
+                own, declared = places.get(r.text_language), places.get(r.declared)
+                if r.langs is not None:
+                    langs = np.asarray(r.langs)
+                else:  # without letters, only languages that something else speaks for
+                    spoken = [v["lang"] for g in (r.host_votes, r.suffix_votes) if g is not None for v in g]
+                    langs = np.array(sorted({usual, declared, *spoken} - {None}))
+                prior = level(langs, r.suffix_votes, r.suffix_total, own, base[langs])
+                joint = np.log(level(langs, r.host_votes, r.host_total, own, prior))
                 if r.scores is not None:
                     joint += r.scores
-                if r.declared in places:
-                    joint += told[places[r.declared]]
+                if declared is not None:
+                    # How often a language's texts declare it or another one. Where few texts
+                    # tell, declarations are taken to be right.
+                    told = np.array([said[declared, i] for i in langs.tolist()]) + 1.0
+                    joint += np.log(
+                        (told + smoothing * (langs == declared)) / (overall[langs] + n + smoothing)
+                    )
                 top = int(joint.argmax())
-                best.append(languages[top])
+                best.append(languages[langs[top]])
                 sure.append(1 / np.exp(joint - joint[top]).sum())
             kept = batch[["id", "text_language", "declared"]]
             yield kept.assign(
@@ -198,8 +248,7 @@ def identify(
         suffix.alias("suffix"),
     )
     counts = count_trigrams(rows)
-    languages = list(counts.columns)
-    if not languages:
+    if counts.empty:
         return rows.select(
             "id",
             F.lit(None).cast("string").alias("language"),
@@ -208,31 +257,37 @@ def identify(
             "declared",
             F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("accepted"),
         )
-    names = F.array(*map(F.lit, languages))
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    scored = stored(
-        _text_scores(rows, counts, most_trigrams).withColumn(
-            "text_language", F.when(F.col("scores").isNotNull(), F.element_at(names, best))
-        ),
-        "language-scores",
-    )
+    model = TrigramModel(counts)
+    languages = list(model.languages)
+    # The other evidence can shift two languages by no more than this against each other, so one
+    # that lies further behind by its text cannot win.
+    texts = docs.count() + len(languages) + smoothing
+    swing = 4 * np.log(texts) + 10
+    scored = stored(_text_scores(rows, model, most_trigrams, swing), "language-scores")
     voters = scored.where(F.col("text_language").isNotNull())
     places = {name: i for i, name in enumerate(languages)}
-    said = np.zeros((len(languages) + 1, len(languages)))
+    said: Counter[tuple[int, int]] = Counter()
     for r in voters.groupBy("declared", "text_language").count().collect():
         said[places.get(r["declared"], -1), places[r["text_language"]]] += r["count"]
 
+    # Few rows: one per language that some text is in.
+    found = scored.sparkSession.createDataFrame(list(places.items()), "text_language string, lang int")
+
     def votes(name: str, *keys: str) -> DataFrame:
         """Languages of the texts in each group, by place in ``languages``, and their numbers."""
-        place = (F.array_position(names, F.col("text_language")) - 1).cast("int")
-        each = voters.groupBy(*keys, place.alias("lang")).agg(F.count(F.lit(1)).alias("n"))
-        found = each.groupBy(*keys).agg(F.collect_list(F.struct("lang", "n")).alias("all"))
-        return found.select(
-            *[F.col(k).alias(f"{name}_{k}") for k in keys],
-            F.col("all.lang").alias(f"{name}_langs"),
-            F.col("all.n").alias(f"{name}_votes"),
+        each = voters.groupBy(*keys, "text_language").agg(F.count(F.lit(1)).alias("n"))
+        grouped = each.join(found, "text_language").groupBy(*keys).agg(
+            F.collect_list(F.struct("lang", "n")).alias(f"{name}_all"),
+            F.sum("n").alias(f"{name}_total"),
+        )
+        return grouped.select(
+            *[F.col(k).alias(f"{name}_{k}") for k in keys], f"{name}_all", f"{name}_total"
         )
 
+    def able(votes_: str) -> Column:
+        """Votes for languages that a text can have."""
+        return F.filter(votes_, lambda v: F.col("langs").isNull() | F.array_contains("langs", v["lang"]))
+
     # Texts without a host or suffix find no votes.
     addressed = scored.join(
         votes("host", "suffix", "host"),
@@ -240,8 +295,8 @@ def identify(
         "left",
     ).join(votes("suffix", "suffix"), F.col("suffix") == F.col("suffix_suffix"), "left")
     evidence = addressed.select(
-        "id", "text_language", "declared", "scores",
-        "host_langs", "host_votes", "suffix_langs", "suffix_votes",
+        "id", "text_language", "declared", "langs", "scores", "host_total", "suffix_total",
+        able("host_all").alias("host_votes"), able("suffix_all").alias("suffix_votes"),
     )
     return _fused(evidence, languages, said, smoothing).select(
         "id",

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from salesmart.operators.keys import with_surrogate_key
 
 _ROWS = 2048
 _MOST_BUCKETS = 1 << 18
@@ -27,6 +30,22 @@ def _id_bucket(docs: DataFrame, id_col: str) -> Column:
     return stretch * parts + F.greatest(F.lit(0), F.least(inside, F.lit(parts - 1)))
 
 
+def number_rows(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame | None]:
+    """Give each row of ``docs`` a whole number of its own in the order of the ids.
+
+    Returns ``place`` and ``text``, and the ``id`` of each ``place``. Where ids are whole numbers and
+    none repeats or is missing, they are the places already and the second part is None.
+    """
+    kind = docs.schema[id_col].dataType
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if isinstance(kind, IntegralType):
+        unclear = rows.groupBy("id").count().where("count > 1 OR id IS NULL")
+        if unclear.isEmpty():
+            return rows.withColumnRenamed("id", "place"), None
+    numbered = with_surrogate_key(rows, ["id", "text"], name="place", repeated=True)
+    return numbered.select("place", "text"), numbered.select("place", "id")
+
+
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text``, ``next_id`` and ``next_text``: the document with the next smaller id.
 

@@ -13,6 +13,7 @@ from salesmart.llm import (
     filter_audit,
     fingerprints,
     language,
+    markup,
     mixing,
     near_dedup,
     neighbours,
@@ -97,18 +98,29 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """How alike fingerprints stay when half of a text is replaced by the next document's.
+    """How alike fingerprints stay when half of a text is replaced by the next document's."""
+    return edit_and_compare(_documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def edit_and_compare(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Fingerprints of each text, of the text edited, and how alike they are.
+
+    The edited text ends with the start of the next document's, in descending order of the ids; the
+    last is followed by the first. Rows that share an id follow each other by their texts, and rows
+    without an id come last.
 
     ``near_documents`` counts, for documents whose id is divisible by 20, all documents within
-    3 bits of their fingerprint, themselves included; it is NULL for the others.
+    3 bits of their fingerprint, themselves included; it is NULL for the others. Where ids repeat,
+    are missing or are no whole numbers, the row's place in their order stands for the id there.
     """
+    rows, names = neighbours.number_rows(docs, id_col, text_col)
     n_chars = F.char_length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(
         F.expr("substring(text, 1, char_length(text) - cast(floor(char_length(text) / 2) as int))"),
         F.substring(F.col("next_text"), F.lit(1), half),
     )
-    pairs = neighbours.with_next(_documents(spark, folder)).select(
+    pairs = neighbours.with_next(rows, "place").select(
         "id", "next_id", n_chars.cast("long").alias("n_chars"), "text", edited.alias("edited")
     )
     versions = pairs.withColumn("edited_sha256", F.sha2("edited", 256)).select(
@@ -136,11 +148,11 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("query")
         .agg(F.sum("documents").alias("near_documents"))
     )
-    return (
+    found = (
         rows.join(following, F.col("next_id") == F.col("of"))
         .join(near, (F.col("fingerprint") == F.col("query")) & (F.col("id") % 20 == 0), "left")
         .select(
-            F.col("id").alias("doc_id"),
+            "id",
             "n_chars",
             "edited_sha256",
             F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
@@ -150,6 +162,12 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
             "near_documents",
         )
     )
+    if names is None:
+        return found
+    named = names.withColumnRenamed("id", "_name")
+    return found.join(named, F.col("id") == F.col("place")).select(
+        F.col("_name").alias("id"), *[c for c in found.columns if c != "id"]
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,14 +187,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each web page, by its text, markup and address."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    aside = r"(?is)<(script|style|nav|aside|header|footer)\b.*?</\1>|<!--.*?-->|<[^>]*>|&\w+;"
     host = F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1))
     named = F.nullif(host, F.lit(""))
     found = language.identify(
         pages,
         "page_id",
-        text=F.regexp_replace("html", aside, " "),
-        declared=F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1),
+        text=markup.page_text("html"),
+        declared=F.regexp_extract("html", r"(?i)<html[^<>]*\blang=[\"']?([a-z]+)", 1),
         host=named,
         suffix=F.substring_index(named, ".", -1),
     )

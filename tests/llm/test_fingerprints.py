@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from itertools import product
@@ -5,6 +6,7 @@ from itertools import product
 import xxhash
 
 from salesmart.llm import neighbours
+from salesmart.llm.queries import edit_and_compare
 from salesmart.llm.fingerprints import simhash, within_radius
 
 
@@ -55,3 +57,37 @@ def test_each_document_meets_the_next_smaller_id(documents, odd_rows, monkeypatc
     alone = neighbours.with_next(documents([(4, "x")])).collect()
     assert [tuple(r) for r in alone] == [(4, "x", 4, "x")]
     assert neighbours.with_next(documents([])).count() == 0
+
+
+def half_replaced(text, following):
+    half = len(text) // 2
+    return text[: len(text) - half] + following[:half]
+
+
+def edits(rows):
+    """Each text's edited form by the definition, from rows in descending order."""
+    texts = [t or "" for _, t in rows]
+    following = texts[1:] + texts[:1]
+    return sorted(
+        (str(i), len(t), hashlib.sha256(half_replaced(t, n).encode()).hexdigest())
+        for (i, _), t, n in zip(rows, texts, following, strict=True)
+    )
+
+
+def test_edited_texts_equal_their_definition(spark, documents, odd_rows):
+    rows = [r[:2] for r in odd_rows] + [(20 + i, f"text {i} naïve" * i) for i in range(30)]
+    found = edit_and_compare(documents(rows)).collect()
+    expected = edits(sorted(rows, reverse=True))
+    assert sorted((str(r["id"]), r["n_chars"], r["edited_sha256"]) for r in found) == expected
+    assert all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in found)
+
+
+def test_repeated_missing_and_text_ids_give_one_row_each(spark, documents):
+    repeated = [(3, "a b"), (3, "c d"), (3, "c d"), (1, "e f"), (None, "g h")]
+    found = edit_and_compare(documents(repeated)).collect()
+    order = sorted(repeated, key=lambda r: (r[0] or 0, r[1]), reverse=True)
+    assert sorted((str(r["id"]), r["n_chars"], r["edited_sha256"]) for r in found) == edits(order)
+    named = spark.createDataFrame([("b", "one two"), ("a", "three"), ("c", None)], "doc_id string, text string")
+    found = edit_and_compare(named).collect()
+    order = [("c", None), ("b", "one two"), ("a", "three")]
+    assert sorted((r["id"], r["n_chars"], r["edited_sha256"]) for r in found) == edits(order)

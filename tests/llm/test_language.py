@@ -78,3 +78,22 @@ def test_three_letter_codes_stay_apart_from_two_letter_ones(spark):
     assert {(i < 100, r["declared"], r["language"]) for i, r in found.items()} == {
         (True, "fil", "fil"), (False, "fi", "fi"),
     }
+
+
+def test_thousands_of_declared_codes_leave_the_common_languages_alone(spark):
+    rng = random.Random(6)
+    syllables = {
+        "en": "th er on an re he in ed nd ha at en es of or nt ea ti to it st io le is ou ar as de rt ve".split(),
+        "de": "sch ein ich der nd ung cht ge ver ße ü ä ö ach lich keit ss tz pf ei eu au zu wei gl kn st rk".split(),
+    }
+
+    def made_up(lang):
+        return " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(40))
+
+    rows = [(i, made_up("en"), "en", None, "x") for i in range(300)]
+    rows += [(1000 + i, made_up("de"), "de", "a.de", "x") for i in range(100)]
+    # Codes that one page each declares, as misconfigured sites do.
+    rows += [(2000 + i, made_up("en"), f"code{i}", "b.com", "x") for i in range(2000)]
+    found = asked(spark, rows)
+    assert {found[i]["language"] for i in range(300)} == {"en"}
+    assert {found[i]["language"] for i in range(1000, 1100)} == {"de"}
