@@ -20,11 +20,50 @@ def invented(n, seed):
         yield "src", value, f'some words {name} = "', '" more words', label
 
 
-def test_held_out_findings_are_told_apart(spark):
-    model = secrets.fit_forest(spark.createDataFrame(list(invented(600, 1)), FINDINGS), ["some"])
-    tested, _ = secrets.features(spark.createDataFrame(list(invented(200, 2)), FINDINGS), ["some"])
-    right = model.transform(tested).where("prediction = label").count()
-    assert right >= 195
+#: Ways to write a value down, with what stands before and after it.
+FORMS = [(' = "', '"'), (": ", ""), ("=", ""), ("='", "'"), (": ", ",")]
+
+
+def in_every_form(n, seed):
+    """Findings invented for this test: random values, pass phrases, and look-alikes of both."""
+    rng = random.Random(seed)
+    words = "correct horse battery staple letme monkey dragon summer winter river table garden".split()
+    for i in range(n):
+        digest = hashlib.sha1(f"{seed}{i}".encode()).hexdigest()
+        phrase = rng.choice("-_.").join(rng.choices(words, k=3))
+        before, after = rng.choice(FORMS)
+        kinds = [
+            (rng.choice(["token", "auth_token", "API_KEY", "client_secret"]), digest, 1),
+            (rng.choice(["password", "db_password", "passwd_of_the_replica"]), phrase, 1),
+            ("password", f"{rng.choice(words)}me{rng.randrange(100)}", 1),
+            ("aws_access_key_id", "AKIA" + digest[:16].upper(), 1),
+            (rng.choice(["sha1", "checksum", "commit"]), digest, 0),
+            (rng.choice(["title", "file", "branch"]), phrase, 0),
+            ("order", str(rng.randrange(10**16, 10**17)), 0),
+            (rng.choice(["token", "password"]), rng.choice(["your_token_here_12345", "xxxxxxxxxxxx"]), 0),
+        ]
+        if i % 9 == 0:
+            yield "src", f"{phrase}", f"postgres://{rng.choice(words)}:", "@db.host/x", 1
+        elif i % 9 == 1:
+            yield "src", digest, "Authorization: Bearer ", "", 1
+        else:
+            name, value, label = rng.choice(kinds)
+            yield "src", value, f"some words {name}{before}", f"{after} more words", label
+
+
+def known(spark):
+    return spark.createDataFrame([("some",), ("correct",), ("river",)], "known string")
+
+
+def test_held_out_secrets_of_every_form_are_found(spark):
+    forest = secrets.SecretForest(spark.createDataFrame(list(in_every_form(2000, 1)), FINDINGS), known(spark))
+    # Judging leaves labels aside; the truth travels in the path, which says nothing by itself.
+    tested = spark.createDataFrame(list(in_every_form(800, 2)), FINDINGS)
+    truth = tested.select(F.col("label").cast("string").alias("path"), "value", "before", "after")
+    judged = forest.judge(truth).collect()
+    for label in ("0", "1"):
+        right = [(r["probability"] > 0.5) == (label == "1") for r in judged if r["path"] == label]
+        assert sum(right) >= 0.9 * len(right)
 
 
 def test_a_repeated_placeholder_is_learnt_from_many_findings(spark):
@@ -37,9 +76,8 @@ def test_a_repeated_placeholder_is_learnt_from_many_findings(spark):
         F.lit('" more words').alias("after"),
         F.when(fifth, 0).otherwise(1).alias("label"),
     )
-    model = secrets.fit_forest(findings, ["some"])
-    tested, _ = secrets.features(findings.limit(50), ["some"])
-    assert model.transform(tested).where("prediction != label").count() == 0
+    judged = secrets.SecretForest(findings, known(spark), most=20_000).judge(findings.limit(50))
+    assert judged.where("(probability > 0.5) = (value = 'your_token_here_12345')").count() == 0
 
 
 def test_secrets_are_found_and_look_alikes_are_not(spark, documents, odd_rows):
@@ -71,7 +109,11 @@ def test_unquoted_values_are_candidates(documents):
         "https://a.example/?token=abcdefgh&page=1": ["abcdefgh"],
         "{a:b,secret:abcdefgh}": ["abcdefgh"],
         "see YWJjZGVmZ2hpamtsbW5vcA== there": ["YWJjZGVmZ2hpamtsbW5vcA=="],
-        "author: Hemingway, note: something": [],
+        "author: Hemingway, note: something": ["Hemingway", "something"],
+        "password_of_the_production_replica_db: letmeinagain": ["letmeinagain"],
+        "postgres://admin:hunter2x@db.host/x": ["hunter2x"],
+        "Authorization: Bearer abcdef0123456789": ["abcdef0123456789"],
+        "it was late: nothing else": [],
         "token=" + "ab1" * 100_000: ["ab1" * 100_000],
     }
     docs = documents(list(enumerate(cases)))
