@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.convert import conform
+from salesmart.functions.convert import conform, convert_value
 from salesmart.operators import analytics, approx, checks, customers, reports, star
 from salesmart.plans import exports as export_loads
 from salesmart.plans import incremental, refresh
 from salesmart.plans.versions import VersionedTables
 from salesmart.plans.workspace import new_work_dir
+from salesmart.schema import SOURCE_COLUMNS, SOURCE_FILE
 from salesmart.sources import exports, files
 from salesmart.sources.tables import read_delivered, read_table, write_table
 
@@ -225,6 +226,14 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     return files.ingest_audit(sales_lines(spark, folder), sale_files(spark, folder))
 
 
+def drop_repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered sale once, in its declared types."""
+    once = files.drop_repeated_deliveries(sales_lines(spark, folder), sale_files(spark, folder))
+    return once.select(
+        *[convert_value(F.col(c.name), c).alias(c.name) for c in SOURCE_COLUMNS], SOURCE_FILE, "copies"
+    )
+
+
 def infer_sales_schema(spark: SparkSession, folder: str) -> DataFrame:
     return files.infer_sales_schema(sales_lines(spark, folder))
 
@@ -323,6 +332,11 @@ def rating_revenue_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rating_revenue_coefficient(view(spark, folder))
 
 
+def late_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    listing = sale_files(spark, folder)
+    return analytics.late_revenue(files.ingest_sales_files(sales_lines(spark, folder), listing), listing)
+
+
 # Approximate aggregates ---------------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_us_date, year_month
+from salesmart.schema import SOURCE_FILE
 
 REV = "sale_total_price"
 QTY = "sale_quantity"
@@ -280,3 +281,37 @@ def also_bought_products(sales: DataFrame) -> DataFrame:
         .where(F.col("rank") <= 5)
         .select("product_name", "rank", "also_bought", "shared_buyers", "overlap")
     )
+
+
+def late_revenue(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """How each month's revenue grows as lines land after it, to know when its report is final.
+
+    ``lines`` are conformed. ``months_late`` counts calendar months from the sale to the landing of its
+    file, in UTC. ``revenue_so_far`` adds up the month's revenue to this lateness, and ``share_so_far``
+    is its share of the whole. Sales are summed per month and lateness first, so the running totals see
+    a few rows per month.
+    """
+    landed = listing.groupBy(F.col("file_name").alias(SOURCE_FILE)).agg(
+        F.to_utc_timestamp(F.min("landed_at"), F.current_timezone()).alias("landed")
+    )
+    sold = lines.select(parse_us_date(F.col("sale_date")).alias("sold"), "sale_total_price", SOURCE_FILE)
+
+    def month_number(date: Column) -> Column:
+        return F.year(date) * 12 + F.month(date)
+
+    late = month_number(F.col("landed")) - month_number(F.col("sold"))
+    revenue = F.coalesce(F.sum("sale_total_price"), F.lit(0)).cast("decimal(22,2)")
+    found = (
+        sold.where("sold IS NOT NULL")
+        .join(landed, SOURCE_FILE)
+        .groupBy(year_month(F.col("sold")).alias("year_month"), late.alias("months_late"))
+        .agg(F.count(F.lit(1)).alias("sales"), revenue.alias("revenue"))
+    )
+    month = Window.partitionBy("year_month")
+    so_far = F.sum("revenue").over(month.orderBy("months_late"))
+    whole = F.sum("revenue").over(month).cast("double")
+    return found.select(
+        "*",
+        so_far.cast("decimal(32,2)").alias("revenue_so_far"),
+        F.when(whole != 0, so_far.cast("double") / whole).alias("share_so_far"),
+    )

@@ -68,6 +68,22 @@ def ingest_sales_files(text_lines: DataFrame, listing: DataFrame) -> DataFrame:
     return conform(accepted_lines(text_lines, listing))
 
 
+def drop_repeated_deliveries(text_lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each sale of the accepted files once, as text, with the number of its ``copies``.
+
+    Lines are copies when all 50 delivered fields are equal (NULL equals NULL), whatever file they came
+    in. ``source_file`` is the one of them that landed first, then the smallest name. A refresh can load
+    these lines instead of all, so that resent files count once. Copies are combined before the
+    shuffle, so a line that a third of all rows repeat is one row per task.
+    """
+    landed = listing.groupBy(F.col("file_name").alias(SOURCE_FILE)).agg(F.min("landed_at").alias("_landed"))
+    dated = accepted_lines(text_lines, listing).join(landed, SOURCE_FILE, "left")
+    first = F.min(F.struct("_landed", SOURCE_FILE)).alias("_first")
+    return dated.groupBy(*SOURCE_NAMES).agg(first, F.count(F.lit(1)).alias("copies")).select(
+        *SOURCE_NAMES, F.col(f"_first.{SOURCE_FILE}").alias(SOURCE_FILE), "copies"
+    )
+
+
 _INT_TEXT = r"^[+-]?[0-9]+\z"
 _DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INFERRED = ("int", "bigint", "double", "boolean")

@@ -4,11 +4,12 @@ import datetime as dt
 import os
 import random
 
-from lines import BASE
+from lines import BASE, line, lines_df, listing_df
 from salesmart.plans.exports import load_exports
 from salesmart.plans.versions import VersionedTables
 from salesmart.schema import DECLARED_HEADER, SOURCE_NAMES
 from salesmart.sources.exports import damage_report, good_lines, split_exports
+from salesmart.sources.files import drop_repeated_deliveries
 from salesmart.streaming.landing import read_landing_csv, start_append
 
 SCHEMA = "file_name string, landed_at timestamp, byte_size long, content string"
@@ -172,3 +173,16 @@ def test_landing_files_stream_only_good_lines(spark, scratch):
     checkpoint = os.path.join(scratch, "checkpoint")
     start_append(read_landing_csv(spark, landing, 1), checkpoint, output, available_now=True).awaitTermination()
     assert [r.source_file for r in spark.read.parquet(output).collect()] == ["a.csv"]
+
+
+def test_a_file_sent_again_counts_once(spark):
+    names = ["b.csv", "a.csv", "late.csv"]
+    landed = dict(zip(names, (dt.datetime(2024, 1, d) for d in (1, 1, 9)), strict=True))
+    listing = listing_df(spark, []).unionByName(
+        spark.createDataFrame([(n, t, 1, DECLARED_HEADER) for n, t in landed.items()], listing_df(spark, ["x"]).schema)
+    )
+    rows = [line(name, customer_age=None) for name in names] + [line("b.csv", product_price="19.990")] * 2
+    once = drop_repeated_deliveries(lines_df(spark, rows), listing).collect()
+    assert sorted((r.source_file, r.copies, r.product_price) for r in once) == [
+        ("a.csv", 3, "19.99"), ("b.csv", 2, "19.990"),
+    ]
