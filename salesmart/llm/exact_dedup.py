@@ -128,7 +128,9 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
 
     def key(digest: Column, id_: str) -> Column:
-        return F.concat(digest, F.coalesce(F.col(id_).cast("string"), F.lit("")))
+        # 16 bytes, so that long lists of rows stay small enough to broadcast.
+        name = F.coalesce(F.col(id_).cast("string"), F.lit(""))
+        return F.unhex(F.md5(F.concat(digest, name).cast("binary")))
 
     found = stored(find_copies(docs, id_col, text_col).where("group_size > 1"), "dedup-copies")
     named = found.select("kept", key(F.col("text_sha256"), "id").alias("row"))
