@@ -445,6 +445,10 @@ def customer_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_scores(view(spark, folder))
+
+
 def check_star_references(spark: SparkSession, folder: str) -> DataFrame:
     """Keys of the published sales whose dimension row is gone."""
     tables = {

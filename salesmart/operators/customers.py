@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.convert import conform
 from salesmart.operators.keys import with_surrogate_key
+from salesmart.operators.ranking import fifths
 from salesmart.plans.workspace import ensure_checkpoint_dir
 from salesmart.schema import SOURCE_FILE
 
@@ -162,3 +163,34 @@ def customer_history(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.col("landed_at").alias("valid_from"),
         F.lead("landed_at").over(in_order).alias("valid_to"),
     )
+
+
+def customer_scores(sales: DataFrame) -> DataFrame:
+    """How recently, how often and for how much each customer of the sales view bought, with scores.
+
+    Scores run from 1 to 5, 5 being best: 1 plus the whole part of five times the share of customers
+    who are strictly worse. Equal customers score equally. ``days_since_last`` counts to the latest
+    sale of all; sales without an amount add nothing to ``total_spent``.
+    """
+    ensure_checkpoint_dir(sales.sparkSession)
+    spent = F.coalesce(F.sum("sale_total_price"), F.lit(0)).cast("decimal(22,2)")
+    buyers = (
+        sales.where(F.col("customer_email").isNotNull())
+        .groupBy("customer_email")
+        .agg(
+            F.max("sale_date").alias("_last"),
+            F.count(F.lit(1)).alias("purchases"),
+            spent.alias("total_spent"),
+        )
+        .checkpoint()
+    )
+    latest = buyers.agg(F.max("_last")).first()[0]
+    return buyers.select(
+        "customer_email",
+        F.date_diff(F.lit(latest).cast("date"), F.col("_last")).alias("days_since_last"),
+        "purchases",
+        "total_spent",
+        fifths(buyers, "_last").alias("recency_score"),
+        fifths(buyers, "purchases").alias("frequency_score"),
+        fifths(buyers, "total_spent").alias("spend_score"),
+    )

@@ -20,9 +20,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions.dates import year_month
 from salesmart.functions.fill import zero_fill
+from salesmart.operators.ranking import medians
+from salesmart.plans.workspace import ensure_checkpoint_dir
 
 REV = "sale_total_price"
 QTY = "sale_quantity"
@@ -38,6 +41,33 @@ def _with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn("year_month", year_month(F.col("sale_date")))
 
 
+def _with_medians(sales: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group: ``mean``, ``median``, ``least``, ``most``, ``total`` and number of ``sales``.
+
+    Everything comes from one stored count per group and value, so the sales are read once.
+    """
+    ensure_checkpoint_dir(sales.sparkSession)
+    counts = sales.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_sales")).checkpoint()
+    total = F.sum(F.col(value) * F.col("_sales"))
+    kind = sales.schema[value].dataType
+    money = isinstance(kind, T.DecimalType)
+    mean = total / F.sum(F.when(F.col(value).isNotNull(), F.col("_sales")))
+    groups = counts.groupBy(*keys).agg(
+        mean.cast(T.DecimalType(kind.precision + 4, kind.scale + 4) if money else "double").alias("mean"),
+        F.min(value).alias("least"),
+        F.max(value).alias("most"),
+        total.cast(T.DecimalType(kind.precision + 10, kind.scale) if money else "long").alias("total"),
+        F.sum("_sales").alias("sales"),
+    )
+    middle = medians(counts, keys, value, "_sales").select(
+        *[F.col(k).alias(f"_{k}") for k in keys], "median"
+    )
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return groups.join(middle, same, "left").drop(*[f"_{k}" for k in keys])
+
+
 # Products -----------------------------------------------------------------------------------
 
 
@@ -101,28 +131,29 @@ def customer_distribution(sales: DataFrame) -> DataFrame:
     return zero_fill(agg)
 
 
-def _check_per_customer(sales: DataFrame, exact: bool) -> DataFrame:
-    keys = ["customer_email", "customer_first_name", "customer_last_name"]
-    median = F.median(REV).cast("double") if exact else None
-    agg = sales.groupBy(*keys).agg(
-        F.avg(REV).alias("avg_check_value"),
-        F.sum(REV).alias("total_spent"),
-        F.count(F.lit(1)).alias("number_of_purchases"),
-        *([median.alias("median_check_value")] if exact else []),
-    )
-    if not exact:
-        agg = agg.withColumn("median_check_value", F.col("avg_check_value"))
-    return zero_fill(agg)
+_BUYER_KEYS = ["customer_email", "customer_first_name", "customer_last_name"]
 
 
 def avg_check_per_customer(sales: DataFrame) -> DataFrame:
     """Mean sale, spend and purchases per customer; the median column copies the mean."""
-    return _check_per_customer(sales, exact=False)
+    agg = sales.groupBy(*_BUYER_KEYS).agg(
+        F.avg(REV).alias("avg_check_value"),
+        F.sum(REV).alias("total_spent"),
+        F.count(F.lit(1)).alias("number_of_purchases"),
+    )
+    return zero_fill(agg.withColumn("median_check_value", F.col("avg_check_value")))
 
 
 def avg_check_per_customer_exact(sales: DataFrame) -> DataFrame:
     """As ``avg_check_per_customer`` with the true median sale amount."""
-    return _check_per_customer(sales, exact=True)
+    found = _with_medians(sales, _BUYER_KEYS, REV).select(
+        *_BUYER_KEYS,
+        F.col("mean").alias("avg_check_value"),
+        F.col("total").alias("total_spent"),
+        F.col("sales").alias("number_of_purchases"),
+        F.col("median").alias("median_check_value"),
+    )
+    return zero_fill(found)
 
 
 # Time ---------------------------------------------------------------------------------------
@@ -183,26 +214,26 @@ def monthly_revenue_comparison(sales: DataFrame) -> DataFrame:
     return zero_fill(compared)
 
 
-def _order_size(sales: DataFrame, exact: bool) -> DataFrame:
-    agg = sales.groupBy(year_month(F.col("sale_date")).alias("year_month")).agg(
+def avg_order_size_monthly(sales: DataFrame) -> DataFrame:
+    """Mean units per sale, units and sales per month; the median column copies the mean."""
+    agg = _with_month(sales).groupBy("year_month").agg(
         F.avg(QTY).alias("avg_items_per_order"),
         F.sum(QTY).alias("total_items"),
         F.count(F.lit(1)).alias("total_orders"),
-        *([F.median(QTY).cast("double").alias("median_items_per_order")] if exact else []),
     )
-    if not exact:
-        agg = agg.withColumn("median_items_per_order", F.col("avg_items_per_order"))
-    return zero_fill(agg)
-
-
-def avg_order_size_monthly(sales: DataFrame) -> DataFrame:
-    """Mean units per sale, units and sales per month; the median column copies the mean."""
-    return _order_size(sales, exact=False)
+    return zero_fill(agg.withColumn("median_items_per_order", F.col("avg_items_per_order")))
 
 
 def avg_order_size_monthly_exact(sales: DataFrame) -> DataFrame:
     """As ``avg_order_size_monthly`` with the true median of units per sale."""
-    return _order_size(sales, exact=True)
+    found = _with_medians(_with_month(sales), ["year_month"], QTY).select(
+        "year_month",
+        F.col("mean").alias("avg_items_per_order"),
+        F.col("total").alias("total_items"),
+        F.col("sales").alias("total_orders"),
+        F.col("median").alias("median_items_per_order"),
+    )
+    return zero_fill(found)
 
 
 # Stores -------------------------------------------------------------------------------------
@@ -244,42 +275,33 @@ def sales_by_country(sales: DataFrame) -> DataFrame:
     return zero_fill(agg)
 
 
-def _check_per_store(sales: DataFrame, exact: bool) -> DataFrame:
-    keys = ["store_name", "store_city", "store_country"]
-    extra = (
-        [
-            F.median(REV).cast("double").alias("median_check_value"),
-            F.min(REV).alias("min_check_value"),
-            F.max(REV).alias("max_check_value"),
-        ]
-        if exact
-        else []
-    )
-    agg = sales.groupBy(*keys).agg(
-        F.avg(REV).alias("avg_check_value"),
-        F.sum(REV).alias("total_revenue"),
-        F.count(F.lit(1)).alias("number_of_transactions"),
-        *extra,
-    )
-    if not exact:
-        mean = F.col("avg_check_value")
-        agg = agg.select(
-            "*",
-            mean.alias("median_check_value"),
-            mean.alias("min_check_value"),
-            mean.alias("max_check_value"),
-        )
-    return zero_fill(agg)
+_STORE_KEYS = ["store_name", "store_city", "store_country"]
 
 
 def avg_check_per_store(sales: DataFrame) -> DataFrame:
     """Mean sale, revenue and sales per store; median, min and max copy the mean."""
-    return _check_per_store(sales, exact=False)
+    agg = sales.groupBy(*_STORE_KEYS).agg(
+        F.avg(REV).alias("avg_check_value"),
+        F.sum(REV).alias("total_revenue"),
+        F.count(F.lit(1)).alias("number_of_transactions"),
+    )
+    mean = F.col("avg_check_value")
+    copies = [mean.alias(f"{name}_check_value") for name in ("median", "min", "max")]
+    return zero_fill(agg.select("*", *copies))
 
 
 def avg_check_per_store_exact(sales: DataFrame) -> DataFrame:
     """As ``avg_check_per_store`` with the true median, minimum and maximum sale amounts."""
-    return _check_per_store(sales, exact=True)
+    found = _with_medians(sales, _STORE_KEYS, REV).select(
+        *_STORE_KEYS,
+        F.col("mean").alias("avg_check_value"),
+        F.col("total").alias("total_revenue"),
+        F.col("sales").alias("number_of_transactions"),
+        F.col("median").alias("median_check_value"),
+        F.col("least").alias("min_check_value"),
+        F.col("most").alias("max_check_value"),
+    )
+    return zero_fill(found)
 
 
 # Suppliers ----------------------------------------------------------------------------------
