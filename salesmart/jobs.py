@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.convert import conform, convert_value
 from salesmart.operators import analytics, approx, checks, customers, reports, star
 from salesmart.plans import exports as export_loads
-from salesmart.plans import incremental, refresh
+from salesmart.plans import erasure, incremental, refresh, repair
 from salesmart.plans.versions import VersionedTables
 from salesmart.plans.workspace import new_work_dir
 from salesmart.schema import SOURCE_COLUMNS, SOURCE_FILE
@@ -487,11 +487,39 @@ def reconcile_published_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def published_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The star that earlier loads left behind, by table name."""
+    return {table: read_delivered(spark, folder, name) for table, name in _PUBLISHED_TABLES.items()}
+
+
+def repair_published_star(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """The facts of all loaded files, which replace those of the published star."""
+    return repair.repair_star(
+        published_star(spark, folder),
+        sales_lines(spark, folder),
+        sale_files(spark, folder),
+        read_delivered(spark, folder, "load_log"),
+        target or new_work_dir(spark, "repair_published_star"),
+    )
+
+
+def erase_customers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The published customers after those who asked for it were erased."""
+    return erasure.erase_customers(
+        read_delivered(spark, folder, "erasure_requests"),
+        read_delivered(spark, folder, "published_customers"),
+        read_delivered(spark, folder, "published_pets"),
+        sales_lines(spark, folder),
+        target or new_work_dir(spark, "erase_customers"),
+    )
+
+
 def refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The facts that the files not loaded yet add to the published star."""
     target = new_work_dir(spark, "refresh_incremental")
-    published = {
-        table: read_delivered(spark, folder, name) for table, name in _PUBLISHED_TABLES.items()
-    }
-    incremental.adopt_star(published, read_delivered(spark, folder, "load_log"), target)
+    incremental.adopt_star(
+        published_star(spark, folder), read_delivered(spark, folder, "load_log"), target
+    )
     return incremental.load_new_files(sales_lines(spark, folder), sale_files(spark, folder), target)

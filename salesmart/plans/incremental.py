@@ -20,7 +20,7 @@ from salesmart.operators import star
 from salesmart.operators.keys import with_surrogate_key
 from salesmart.plans.refresh import first_reasons, publish_reports, resume_refresh
 from salesmart.plans.workspace import new_work_dir
-from salesmart.schema import DIMENSIONS, SOURCE_FILE, Dimension
+from salesmart.schema import DIMENSIONS, NOT_NULL_DIMENSIONS, SOURCE_FILE, Dimension
 from salesmart.sources.files import accepted_lines
 from salesmart.sources.tables import read_table, write_table
 
@@ -80,12 +80,15 @@ def merge_dimension(known: DataFrame, lines: DataFrame, dim: Dimension) -> DataF
 
     Known rows keep their ids. Rows told apart by one column take the attributes of the latest
     line; unknown ones get the ids after the largest, in ascending order of the matched columns.
+    Lines without a category or email add nothing to the dimensions that need one.
     """
     keys = _matched_columns(dim)
     others = [c for c in dim.columns if c not in keys]
     entities = lines.select(
         F.struct("landed_at", SOURCE_FILE, "id").alias("_when"), *star.entity_columns(dim)
     )
+    if dim.table in NOT_NULL_DIMENSIONS:
+        entities = entities.where(F.col(dim.natural_key).isNotNull())
     latest = (
         entities.groupBy(*keys)
         .agg(F.max(F.struct("_when", *others)).alias("_latest"))

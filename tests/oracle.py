@@ -22,6 +22,7 @@ TABLES = (
     "published_stores",
     "published_suppliers",
     "published_sales",
+    "erasure_requests",
 )
 
 
