@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import freeing, stored
 
 _SLOTS = 1 << 14
 _BLOCK = 1 << 20
@@ -98,7 +98,7 @@ def count_trigrams(rows: DataFrame) -> pd.DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, Counter[int]] = {}
-        for batch in batches:
+        for batch in freeing(batches):
             for text, lang in zip(batch["text"], batch["declared"], strict=True):
                 # A language whose texts have no letters still counts as declared.
                 own = counts.setdefault(lang, Counter({0: 0}))
@@ -129,7 +129,7 @@ def _text_scores(rows: DataFrame, model: TrigramModel, most: int, swing: float)
     places = {name: i for i, name in enumerate(model.languages)}
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in freeing(batches):
             best, langs, scores = [], [], []
             for text, declared in zip(batch["text"], batch["declared"], strict=True):
                 own = _slot_counts(text)

@@ -20,13 +20,13 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
-from salesmart.llm.storage import row_key, stored, without_rows
+from salesmart.llm.storage import freeing, row_key, stored, without_rows
 
 _SEED = 42
 _BLOCK = 1 << 16
@@ -63,13 +63,14 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> D
     """``id`` and ``fingerprint`` of each row."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            marks = [simhash(t, shingle) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": np.array(marks, np.int64)})
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in freeing(batches):
+            # One text at a time becomes a Python string.
+            marks = pa.array([simhash(t.as_py(), shingle) for t in batch["text"]], pa.int64())
+            yield pa.record_batch([batch["id"], marks], names=["id", "fingerprint"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(hashed, f"id {kind}, fingerprint long")
+    return rows.mapInArrow(hashed, f"id {kind}, fingerprint long")
 
 
 def covering_masks(radius: int) -> list[int]:

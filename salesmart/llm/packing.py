@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from salesmart.llm.storage import freeing
+
 _LETTERS, _DIGITS = "a-zA-ZªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾"
 #: How the tokenizer cuts lower-cased Latin-1 text before it looks for subwords; line breaks
 #: are kept as well, to tell words apart.
@@ -34,7 +36,7 @@ _PIECES = re.compile(
 _WHOLE = r"[\x1c-\x1f]|<\|"
 _WIDE = r"[^\x00-\xff]"
 _CLOSING = rf"([{_LETTERS}{_DIGITS}])([.,;:!?]+)(\s|$)"
-_KNOWN_PIECES = 300_000
+_KNOWN_PIECES = 100_000
 _SLICE_BYTES = 4_000_000
 
 
@@ -198,7 +200,7 @@ def pack_documents(
         first = TaskContext.get().partitionId() << 33
         bins = OpenSequences(size, open_sequences, first)
         held: dict[tuple, set[int]] = {}
-        for part in chain.from_iterable(map(_slices, batches)):
+        for part in chain.from_iterable(map(_slices, freeing(batches))):
             pieces = []
             for row, words in enumerate(encoder.encode(part["text"])):
                 ids = np.concatenate((words, end))

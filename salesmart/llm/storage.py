@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import gc
 import time
+from collections.abc import Iterator
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.workspace import new_work_dir
 
+Batch = TypeVar("Batch")
+
 #: What separates words: the space and the control characters from tab to carriage return.
 SPACES = r"\x20\x09-\x0D"
 
@@ -25,6 +30,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def freeing(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The same batches; what earlier ones took is given back to the system in between.
+
+    Arrow keeps freed memory for itself, and Spark keeps Python workers for later stages, so an
+    executor would hold the most that each of its workers ever needed.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
