@@ -101,11 +101,14 @@ def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sale(spark: SparkSession, folder: str) -> DataFrame:
-    # Every dimension and the facts read the lines; they are converted once.
+    # Every dimension and the facts read the lines; they are converted once. Of stored dimensions
+    # Spark knows the size, so it broadcasts the small ones and does not shuffle the facts for them.
     work = new_work_dir(spark, "fact_sale")
     write_table(conformed_lines(spark, folder), work, "land_sales")
     lines = read_table(spark, work, "land_sales")
-    return star.fact_sale(lines, star.dimensions(lines))
+    for name, table in star.dimensions(lines).items():
+        write_table(table, work, name)
+    return star.fact_sale(lines, {d: read_table(spark, work, d) for d in star.DIMENSION_BY_TABLE})
 
 
 def sales_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.plans.workspace import ensure_checkpoint_dir
@@ -34,6 +34,31 @@ _OFFSET = "_key_offset"
 _TWIN = "_key_twin"
 
 
+def digest(*columns: Column) -> Column:
+    """32 hex digits that are equal exactly when all values are: NULL equals NULL and nothing else.
+
+    A join, grouping or shuffle by this short key moves no wide text. The digits are half a SHA-256 of
+    the values after the list of their lengths.
+    """
+    texts = [c.cast("string") for c in columns]
+    sizes = [F.coalesce(F.octet_length(t).cast("string"), F.lit("-")) for t in texts]
+    whole = F.concat(F.concat_ws(",", *sizes), F.lit(":"), F.concat_ws("", *texts))
+    return F.substring(F.sha2(whole, 256), 1, 32)
+
+
+def lookup_key(values: Sequence[Column], needed: Sequence[Column]) -> Column:
+    """A short key to join on: equal exactly when ``values`` are, NULL to NULL.
+
+    A row with a NULL among ``needed`` matches nothing. It gets a key of its own, since rows with
+    equal keys would all go to one task.
+    """
+    findable = F.lit(True)
+    for value in needed:
+        findable = findable & value.isNotNull()
+    alone = F.encode(F.monotonically_increasing_id().cast("string"), "utf-8")
+    return F.when(findable, F.unhex(digest(*values))).otherwise(alone)
+
+
 def with_surrogate_key(
     df: DataFrame, order_by: Sequence[str], name: str = "id", repeated: bool = False
 ) -> DataFrame:

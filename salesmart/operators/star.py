@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_us_date
-from salesmart.operators.keys import with_surrogate_key
+from salesmart.operators.keys import digest, lookup_key, with_surrogate_key
 from salesmart.schema import (
     DIMENSION_BY_TABLE,
     DIMENSIONS,
@@ -43,8 +43,8 @@ FACT_COLUMNS: tuple[str, ...] = (
     "supplier_id",
 )
 
-# Lookups that broadcast well come first so their attributes are dropped before the fact
-# is shuffled for the large ones; the widest key (14 product attributes) goes last.
+# Lookups that broadcast well come first so their keys are dropped before the fact
+# is shuffled for the large ones.
 _LOOKUP_ORDER = (
     "dim_category",
     "dim_seller",
@@ -68,9 +68,14 @@ def _source_value(dim: Dimension, column: str, source: str) -> Column:
     return value
 
 
+def entity_values(dim: Dimension) -> list[Column]:
+    """The values of a dimension's columns in one conformed line."""
+    return [_source_value(dim, c, s) for c, s in zip(dim.columns, dim.sources)]
+
+
 def entity_columns(dim: Dimension) -> list[Column]:
-    """Expressions that read a dimension's columns from one conformed line."""
-    return [_source_value(dim, c, s).alias(c) for c, s in zip(dim.columns, dim.sources)]
+    """``entity_values`` under the names of the dimension's columns."""
+    return [value.alias(c) for value, c in zip(entity_values(dim), dim.columns)]
 
 
 def dimension(conformed: DataFrame, table: str) -> DataFrame:
@@ -89,36 +94,31 @@ def dimensions(conformed: DataFrame) -> dict[str, DataFrame]:
     return {d.table: dimension(conformed, d.table) for d in DIMENSIONS}
 
 
-def _lookup(
-    rows: DataFrame,
-    dim_df: DataFrame,
-    dim: Dimension,
-    row_columns: Sequence[str],
-    null_safe: bool = False,
-) -> DataFrame:
-    """Left-join ``rows`` to ``dim_df`` and add the dimension's id as ``dim.fact_key``.
+def _matched_plainly(dim: Dimension, null_safe: bool) -> list[str]:
+    """The dimension's columns in which a NULL matches nothing."""
+    if dim.lookup == "strict":
+        return [] if null_safe else list(dim.columns)
+    return [c for c in dim.columns if dim.lookup == "entity" and c == dim.natural_key]
+
+
+def _lookup_key(dim: Dimension, values: Sequence[Column], null_safe: bool = False) -> Column:
+    """What a row looks up in ``dim``, whose columns it holds as ``values``, in order.
 
-    ``row_columns`` name the row's columns that hold the dimension's columns, in order.
-    Strict lookups use plain equality. Entity lookups use plain equality on the natural key
-    (so a NULL email finds nothing) and NULL-safe equality on the other attributes.
+    Strict lookups match with plain equality. Entity lookups match the natural key with plain equality
+    (so a NULL email finds nothing) and the other attributes NULL to NULL.
     """
-    right = dim_df.select(
-        F.col("id").alias(dim.fact_key), *[F.col(c).alias(f"_d_{c}") for c in dim.columns]
-    )
-    cond = None
-    for row_col, col in zip(row_columns, dim.columns):
-        left_value, right_value = rows[row_col], right[f"_d_{col}"]
-        plain = (dim.lookup == "strict" and not null_safe) or (
-            dim.lookup == "entity" and col == dim.natural_key
-        )
-        term = left_value == right_value if plain else left_value.eqNullSafe(right_value)
-        cond = term if cond is None else cond & term
-    joined = rows.join(right, cond, "left")
-    return joined.drop(*[f"_d_{c}" for c in dim.columns])
+    return lookup_key(values, [values[dim.columns.index(c)] for c in _matched_plainly(dim, null_safe)])
 
 
-def _aliases(dim: Dimension) -> list[str]:
-    return [f"{dim.table}__{c}" for c in dim.columns]
+def _lookup(
+    rows: DataFrame, dim_df: DataFrame, dim: Dimension, key: str, null_safe: bool = False
+) -> DataFrame:
+    """Replace ``key`` (see ``_lookup_key``) by the id of its row in ``dim_df``, ``dim.fact_key``."""
+    plain = _matched_plainly(dim, null_safe)
+    known = (dim_df.dropna(subset=plain) if plain else dim_df).select(
+        F.col("id").alias(dim.fact_key), F.unhex(digest(*[F.col(c) for c in dim.columns])).alias("_known")
+    )
+    return rows.join(known, rows[key] == known["_known"], "left").drop(key, "_known")
 
 
 def fact_sale(
@@ -133,21 +133,20 @@ def fact_sale(
     with plain equality (a NULL attribute leaves the key NULL); customer, seller, store and
     supplier keys match NULL to NULL but stay NULL when the entity's email is NULL.
     ``null_safe_products`` matches products NULL to NULL as well.
+
+    Each line is reduced to its measures and a short key per dimension before anything is shuffled.
     """
-    cols = [
-        parse_us_date(F.col("sale_date")).alias("sale_date"),
-        F.col("sale_quantity"),
-        F.col("sale_total_price"),
-    ]
+    null_safe = {"dim_product": null_safe_products}
+    keys = []
     for table in _LOOKUP_ORDER:
         dim = DIMENSION_BY_TABLE[table]
-        for col, source, alias in zip(dim.columns, dim.sources, _aliases(dim)):
-            cols.append(_source_value(dim, col, source).alias(alias))
-    rows = conformed.select(*cols)
+        keys.append(_lookup_key(dim, entity_values(dim), null_safe.get(table, False)).alias(f"_{table}"))
+    rows = conformed.select(
+        parse_us_date(F.col("sale_date")).alias("sale_date"), "sale_quantity", "sale_total_price", *keys
+    )
     for table in _LOOKUP_ORDER:
         dim = DIMENSION_BY_TABLE[table]
-        null_safe = null_safe_products and table == "dim_product"
-        rows = _lookup(rows, dims[table], dim, _aliases(dim), null_safe).drop(*_aliases(dim))
+        rows = _lookup(rows, dims[table], dim, f"_{table}", null_safe.get(table, False))
     return with_surrogate_key(rows.select(*FACT_COLUMNS[1:]), FACT_COLUMNS[1:], repeated=True)
 
 
@@ -226,7 +225,8 @@ def sales_view(
         for c in prod_dim.columns:
             matched = matched & F.col(c).isNotNull()
     if dim_product is not None:
-        dated = _lookup(dated, dim_product, prod_dim, prod_dim.columns, null_safe_products)
+        key = _lookup_key(prod_dim, [F.col(c) for c in prod_dim.columns], null_safe_products)
+        dated = _lookup(dated.withColumn("_key", key), dim_product, prod_dim, "_key", null_safe_products)
     else:
         dated = dated.withColumn(prod_dim.fact_key, F.lit(None).cast("long"))
     has_customer = F.col("customer_email").isNotNull()

@@ -224,3 +224,18 @@ def test_every_violation_is_named_with_its_whole_value(spark):
     assert [v.split(":")[0] for v in named] == ["check_domains"] * 2 + ["check_not_null", "check_unique"]
     assert f"sample_value='{start}a'" in named[1] and "violating_rows=2" in named[1]
     assert "dim_supplier" in named[2] and "dim_store" in named[3]
+
+
+def test_rows_that_find_nothing_are_spread_over_tasks(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = conform(lines_df(spark, [line(id=str(i), product_expiry_date=None) for i in range(800)]))
+        found = star.sales_view(lines, star.dimension(lines, "dim_product"))
+        assert found.where("product_id is null").count() == 800
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(tasks) == 8 and max(tasks) < 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.enabled")
