@@ -239,3 +239,18 @@ def test_rows_that_find_nothing_are_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_repeated_lines_are_found_without_shuffling_their_text(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # "ab" and "c" against "a" and "bc": the same text in other fields is another line.
+        rows = [line(), line(), line("b.csv"), line("c.csv", product_color=None)]
+        rows += [line("d.csv", product_color="ab", product_size="c"), line("e.csv", product_color="a", product_size="bc")]
+        found = checks.duplicate_sale_rows(lines_df(spark, rows))
+        assert sorted(tuple(r) for r in found.collect()) == [("a.csv", 2, 1, 2), ("b.csv", 1, 0, 1)]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        shuffled = [text for text in plan.splitlines() if "Exchange" in text]
+        assert shuffled and not any("product_description" in text for text in shuffled)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
