@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.convert import conform
 from salesmart.functions.dates import parse_us_date
 from salesmart.operators import star
-from salesmart.operators.keys import with_surrogate_key
+from salesmart.operators.keys import digest, lookup_key, with_surrogate_key
 from salesmart.plans.refresh import first_reasons, publish_reports, resume_refresh
 from salesmart.plans.workspace import new_work_dir
 from salesmart.schema import DIMENSIONS, NOT_NULL_DIMENSIONS, SOURCE_FILE, Dimension
@@ -119,21 +119,20 @@ def new_facts(lines: DataFrame, dims: Mapping[str, DataFrame], last_id: int) ->
 
     A key is the smallest id that matches; a pet or product with a NULL attribute has none.
     """
+    wanted = []
+    for dim in DIMENSIONS:
+        matched = _matched_columns(dim)
+        values = [v for v, c in zip(star.entity_values(dim), dim.columns) if c in matched]
+        wanted.append(lookup_key(values, values).alias(f"_{dim.table}"))
     rows = lines.select(
-        parse_us_date(F.col("sale_date")).alias("sale_date"),
-        "sale_quantity",
-        "sale_total_price",
-        *[F.struct(*star.entity_columns(d)).alias(d.table) for d in DIMENSIONS],
+        parse_us_date(F.col("sale_date")).alias("sale_date"), "sale_quantity", "sale_total_price", *wanted
     )
     for dim in DIMENSIONS:
-        keys = _matched_columns(dim)
-        ids = dims[dim.table].groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
-            F.min("id").alias(dim.fact_key)
-        )
-        same = F.lit(True)
-        for k in keys:
-            same = same & (F.col(f"{dim.table}.{k}") == F.col(f"_{k}"))
-        rows = rows.join(ids, same, "left").drop(dim.table, *[f"_{k}" for k in keys])
+        matched = [c for c in dim.columns if c in _matched_columns(dim)]
+        known = F.unhex(digest(*[F.col(c) for c in matched])).alias("_known")
+        ids = dims[dim.table].dropna(subset=matched).groupBy(known).agg(F.min("id").alias(dim.fact_key))
+        key = f"_{dim.table}"
+        rows = rows.join(ids, rows[key] == ids["_known"], "left").drop(key, "_known")
     columns = star.FACT_COLUMNS[1:]
     facts = with_surrogate_key(rows.select(*columns), columns, repeated=True)
     return facts.withColumn("id", F.col("id") + F.lit(last_id))
