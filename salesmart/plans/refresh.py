@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from salesmart.functions.convert import conform, convert_value
 from salesmart.functions.dates import parse_us_date, year_month
 from salesmart.operators import checks, reports, star
+from salesmart.operators.keys import digest
 from salesmart.plans.versions import VersionedTables
 from salesmart.plans.workspace import new_work_dir
 from salesmart.schema import (
@@ -176,12 +177,12 @@ def conflicting_emails(first: DataFrame, entities: tuple[str, ...] = _ENTITIES)
     more than one attribute set among the lines of ``first`` that have no ``reason`` yet.
     ``entities`` limits the search to some of the four dimension tables.
 
-    One scan unpivots each line into one entry per entity, with the attribute set written as
-    JSON so the four entities share one column type; lines already set aside carry no set.
-    An email has two or more sets exactly when the smallest and largest set differ, so one
-    aggregation with map-side partial results answers it: an email carried by a third of all
-    lines costs one partial row per task. Conditional values instead of a filter keep the
-    plan small for the optimizer.
+    One scan unpivots each line into one entry per entity, with a digest of the attribute set as
+    two numbers; lines already set aside carry no set. An email has two or more sets exactly when
+    the smallest and largest of either number differ, so one hash aggregation with map-side
+    partial results answers it without sorting: an email carried by a third of all lines costs
+    one partial row per task. Conditional values instead of a filter keep the plan small for the
+    optimizer.
     """
     usable = F.col("reason").isNull()
     conformed = first.select(
@@ -191,7 +192,7 @@ def conflicting_emails(first: DataFrame, entities: tuple[str, ...] = _ENTITIES)
     entries = []
     for table in entities:
         dim = DIMENSION_BY_TABLE[table]
-        attributes = F.to_json(F.struct(*star.entity_columns(dim)))
+        attributes = digest(*star.entity_values(dim))
         entries.append(
             F.struct(
                 F.lit(table).alias("entity"),
@@ -199,11 +200,15 @@ def conflicting_emails(first: DataFrame, entities: tuple[str, ...] = _ENTITIES)
                 F.when(F.col("_usable"), attributes).alias("attributes"),
             )
         )
+    first_half, second_half = (
+        F.conv(F.substring("attributes", start, 16), 16, -10).cast("long") for start in (1, 17)
+    )
     return (
         conformed.select(F.inline(F.array(*entries)))
+        .select("entity", "email", first_half.alias("_a"), second_half.alias("_b"))
         .groupBy("entity", "email")
-        .agg(F.min("attributes").alias("_least"), F.max("attributes").alias("_greatest"))
-        .where(F.col("_least") != F.col("_greatest"))
+        .agg(*[f(c).alias(f"{c}_{f.__name__}") for c in ("_a", "_b") for f in (F.min, F.max)])
+        .where((F.col("_a_min") != F.col("_a_max")) | (F.col("_b_min") != F.col("_b_max")))
         .select("entity", "email")
     )
 

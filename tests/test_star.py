@@ -254,3 +254,11 @@ def test_repeated_lines_are_found_without_shuffling_their_text(spark):
         assert shuffled and not any("product_description" in text for text in shuffled)
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_conflicting_emails_are_found_without_sorting_lines(spark):
+    rows = [line(), line(store_city="Cusco"), line(seller_email="b@example.test", seller_country=None)]
+    found = refresh.conflicting_emails(refresh.first_reasons(lines_df(spark, rows)))
+    assert [tuple(r) for r in found.collect()] == [("dim_store", "shop@example.test")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
