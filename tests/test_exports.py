@@ -186,3 +186,14 @@ def test_a_file_sent_again_counts_once(spark):
     assert sorted((r.source_file, r.copies, r.product_price) for r in once) == [
         ("a.csv", 3, "19.99"), ("b.csv", 2, "19.990"),
     ]
+
+
+def test_copies_are_dropped_without_shuffling_text(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        once = drop_repeated_deliveries(lines_df(spark, [line(), line(), line("b.csv")]), listing_df(spark, ["a.csv", "b.csv"]))
+        assert [(r.source_file, r.copies) for r in once.collect()] == [("a.csv", 3)]
+        plan = once._jdf.queryExecution().executedPlan().toString()
+        assert not any("product_description" in text for text in plan.splitlines() if "Exchange" in text)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
