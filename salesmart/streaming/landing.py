@@ -39,10 +39,19 @@ def read_landing_csv(
 
 
 def read_landing_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream of delivered lines landing in ``folder`` as Parquet text rows with ``source_file``."""
+    """Stream of delivered lines landing in ``folder`` as Parquet text rows with ``source_file``.
+
+    A batch takes at most ``files_per_batch`` files, or as many as ``bytes_per_batch`` allows (one
+    at least). With a limit in bytes, many small files share a batch and keep all cores busy.
+    """
     reader = spark.readStream.schema(TEXT_SCHEMA_WITH_FILE)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)

@@ -116,3 +116,19 @@ def test_a_file_listed_and_landed_while_the_streams_run_counts(spark, scratch):
     assert counts() == (2, 2, 2)
     listing_df(spark, ["c.csv"]).write.mode("append").parquet(listed)  # listed after it landed
     assert counts() == (3, 3, 3)
+
+
+def test_small_files_share_a_batch_up_to_its_bytes(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    for name in "abcdef":
+        land(spark, folder, [line(source_file=f"{name}.csv")])
+
+    def batches(size):
+        lines = landing.read_landing_lines(spark, folder, bytes_per_batch=size)
+        place = os.path.join(scratch, str(size))
+        query = landing.start_sums(lines, aggregates.monthly_revenue, f"{place}-checkpoint", place, available_now=True)
+        query.awaitTermination()
+        assert spark.read.parquet(place).count() == 6
+        return len([n for n in os.listdir(place) if n.startswith(landing.BATCH_COLUMN)])
+
+    assert (batches(1), batches(1 << 30)) == (6, 1)
