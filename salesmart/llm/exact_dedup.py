@@ -11,16 +11,19 @@ task that owns its bucket, and compared there with the texts of the same key, by
 collision never merges two texts. No split helps against many copies of one text. Such a bucket is a
 chain of pages of bounded size; each page finds its own copies, and the few entries left of all pages
 are put together by their digests.
+
+Whoever only wants the copies gone needs no entries: the rows themselves go to their buckets, and the
+buckets hand out one row of each text. Texts then move once.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import once_each, stored, without_rows
+from salesmart.llm.storage import stored
 from salesmart.plans.workspace import new_work_dir
 
 #: Rows that a bucket or a page holds at least before it is split.
@@ -63,6 +66,19 @@ def _placed(rows: DataFrame, slots: DataFrame, bits: int) -> DataFrame:
     return rows.withColumn("slot", _leading(F.col("key"), bits)).join(F.broadcast(slots), "slot").drop("slot")
 
 
+def _stored_directory(keys: DataFrame) -> tuple[DataFrame, int]:
+    """The directory for stored ``keys``, written as well, with buckets that suit the session's tasks."""
+    owners = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots, bits = directory(keys, max(BUCKET_ROWS, keys.count() // (owners * _PER_OWNER)))
+    return stored(slots, "dedup-directory"), bits
+
+
+def _owned(rows: DataFrame, slots: DataFrame, bits: int, id_: Column) -> DataFrame:
+    """Send each row to the task that owns its bucket, or its page of a bucket."""
+    page = F.pmod(F.xxhash64(id_), F.col("pages"))
+    return _placed(rows, slots, bits).withColumn("page", page).repartition("depth", "prefix", "page")
+
+
 def build_index(texts: DataFrame, slots: DataFrame, bits: int) -> DataFrame:
     """Write the index of ``texts`` to the session's shared folder and return it.
 
@@ -71,8 +87,7 @@ def build_index(texts: DataFrame, slots: DataFrame, bits: int) -> DataFrame:
     ``prefix``, by which the files are laid out.
     """
     spark = texts.sparkSession
-    page = F.pmod(F.xxhash64("id"), F.col("pages"))
-    owned = _placed(texts, slots, bits).withColumn("page", page).repartition("depth", "prefix", "page")
+    owned = _owned(texts, slots, bits, F.col("id"))
     # Grouped where they are: rows with equal bucket and page are in one task already.
     found = owned.groupBy("depth", "prefix", "page", "key", "text").agg(
         F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
@@ -103,7 +118,6 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     id and text share their fate. A row without an id goes if a copy of it has one, and stays
     otherwise. An empty table gives an empty result; other columns play no part.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn(
         "key", F.xxhash64("text")
@@ -111,10 +125,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     probes = stored(
         texts.select("id", "key", F.sha2("text", 256).alias("text_sha256")), "dedup-keys"
     )
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket_rows = max(BUCKET_ROWS, probes.count() // (owners * _PER_OWNER))
-    slots, bits = directory(probes, bucket_rows)
-    slots = stored(slots, "dedup-directory")
+    slots, bits = _stored_directory(probes)
     index = build_index(texts, slots, bits)
     found = _placed(probes, slots, bits).join(index, ["depth", "prefix", "key", "text_sha256"])
     kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
@@ -124,17 +135,25 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, one with the largest id.
 
-    Rows are told apart by id and text, so an id that stands at several texts keeps them all.
+    NULL counts as the empty text. A row without an id stays only if no copy of it has one.
     """
+    others = [F.col(c) for c in docs.columns if c != text_col]
+    rows = docs.select(
+        F.struct(*others).alias("rest"),
+        F.col(text_col).isNull().alias("missing"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+    ).withColumn("key", F.xxhash64("text"))
+    slots, bits = _stored_directory(stored(rows.select("key"), "dedup-keys"))
+    id_ = F.col("rest")[id_col]
+
+    def first_of(found: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(id_.desc_nulls_last()))
+        return found.withColumn("place", place).where("place = 1").drop("place")
 
-    def key(digest: Column, id_: str) -> Column:
-        # 16 bytes, so that long lists of rows stay small enough to broadcast.
-        name = F.coalesce(F.col(id_).cast("string"), F.lit(""))
-        return F.unhex(F.md5(F.concat(digest, name).cast("binary")))
-
-    found = stored(find_copies(docs, id_col, text_col).where("group_size > 1"), "dedup-copies")
-    named = found.select("kept", key(F.col("text_sha256"), "id").alias("row"))
-    again = named.where("kept").groupBy("row").count().where("count > 1").select("row")
-    row = key(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256), id_col)
-    left = without_rows(docs, row, named.where("NOT kept").select("row"), "dedup-dropped")
-    return once_each(left, row, again, "dedup-repeated")
+    # Grouped where they are: rows with equal bucket and page are in one task already.
+    left = first_of(_owned(rows, slots, bits, id_), "key", "text", "depth", "prefix", "page")
+    if not slots.where("pages > 1").isEmpty():
+        left = stored(left, "dedup-pages")
+        left = left.where("pages = 1").unionByName(first_of(left.where("pages > 1"), "key", "text"))
+    text = F.when(~F.col("missing"), F.col("text")).alias(text_col)
+    return left.select(*[text if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns])

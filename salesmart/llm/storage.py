@@ -80,13 +80,3 @@ def without_rows(docs: DataFrame, key: Column, gone: DataFrame, label: str) -> D
     """
     listed = stored(gone.toDF("_gone").distinct(), label)
     return docs.join(listed, key == F.col("_gone"), "left_anti")
-
-
-def once_each(docs: DataFrame, key: Column, repeated: DataFrame, label: str) -> DataFrame:
-    """``docs`` with one row for each ``key`` in the one column of ``repeated``; others stay."""
-    listed = stored(repeated.toDF("_again").distinct(), label)
-    if listed.isEmpty():
-        return docs
-    named = docs.join(listed, key == F.col("_again"), "left")
-    single = named.where("_again IS NOT NULL").dropDuplicates(["_again"])
-    return named.where("_again IS NULL").unionByName(single).drop("_again")

@@ -82,3 +82,25 @@ def test_repeated_and_missing_ids_and_an_empty_table(documents):
         ("None", "None", True), ("None", "None", True),
     ]
     assert exact_dedup.find_copies(documents([])).count() == 0
+
+
+def test_copies_go_with_one_shuffle_of_texts_however_many_there_are(documents, spark):
+    rows = [(i, f"text {i % 40}") for i in range(400)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        kept = exact_dedup.drop_copies(documents(rows))
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(360, 400))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == 1
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def test_one_row_is_left_of_copies_on_several_pages(documents, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", 20)
+    rows = [(i, "the same" if i % 3 else f"text {i}") for i in range(300)]
+    kept = exact_dedup.drop_copies(documents(rows)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [*range(0, 299, 3), 299]
