@@ -91,3 +91,15 @@ def test_a_folder_of_csv_files_becomes_the_same_tables_twice(spark, scratch, cap
         ("d.csv", 2, "long", 51),
         ("e.csv", 0, "unreadable", 0),
     ]
+
+
+def test_a_refresh_leaves_no_second_copy_of_the_lines(spark, scratch):
+    good = [BASE[n] for n in SOURCE_NAMES]
+    os.makedirs(f"{scratch}/in")
+    write_csv(f"{scratch}/in/a.csv", SOURCE_NAMES, [good, good])
+    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(shared)) if os.path.isdir(shared) else set()
+    refresh.refresh_from_csv(spark, f"{scratch}/in", f"{scratch}/out")
+    left = set(os.listdir(shared)) - before
+    assert not [name for name in left if name.startswith(("csv-", "accepted-", "quarantine-", "twins-"))]
+    assert spark.read.parquet(f"{scratch}/out/land_sales").count() == 2
