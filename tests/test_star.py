@@ -2,6 +2,7 @@
 
 import os
 from statistics import median
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from salesmart.functions.convert import conform
 from salesmart.operators import checks, star
 from salesmart.operators.keys import with_surrogate_key
 from salesmart.plans import refresh
+from salesmart.plans.workspace import all_at_once
 
 
 def clean_lines(spark):
@@ -262,3 +264,45 @@ def test_conflicting_emails_are_found_without_sorting_lines(spark):
     assert [tuple(r) for r in found.collect()] == [("dim_store", "shop@example.test")]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_a_quarantining_refresh_keeps_text_and_converts_once(spark, scratch):
+    rows = [
+        line(product_price=" 5 ", customer_email=None),
+        line(id="+2", store_email="s@example.test", store_city="Cusco"),
+        line(id="03", store_email="s@example.test", store_city="Quito"),
+        line(id="04", sale_quantity=" 7"),
+        line(id="5", product_color=None),
+        line(id="5", product_color=None),
+    ]
+    target = os.path.join(scratch, "mart")
+    refresh.refresh_with_quarantine(lines_df(spark, rows), listing_df(spark, ["a.csv"]), target).collect()
+    table = lambda name: spark.read.parquet(os.path.join(target, name))
+    aside = table("quarantine").select("id", "product_price", "reason").collect()
+    assert sorted(tuple(r) for r in aside) == [
+        ("+2", "19.99", "key_conflict"), ("03", "19.99", "key_conflict"), ("1", " 5 ", "null_key")
+    ]
+    landed = table("land_sales").select("id", "sale_quantity").collect()
+    assert sorted(tuple(r) for r in landed) == [(4, 7), (5, 2), (5, 2)]
+    keys = table("fact_sale").select("category_id", "customer_id", "store_id", "product_id").collect()
+    assert sorted(tuple(r)[:3] for r in keys) == [(1, 1, 1)] * 3
+    assert [r.product_id for r in keys].count(None) == 2
+
+
+def test_facts_with_unique_keys_need_no_digest_of_their_entities(spark):
+    lines = conform(clean_lines(spark))
+    dims = star.dimensions(lines)
+    general, by_email = star.fact_sale(lines, dims), star.fact_sale(lines, dims, unique_keys=True)
+    assert sorted(map(repr, by_email.collect())) == sorted(map(repr, general.collect()))
+
+
+def test_jobs_run_together_and_an_error_is_raised(spark):
+    together = Barrier(2, timeout=60)
+
+    def job(n):
+        together.wait()
+        return spark.range(n).count()
+
+    assert all_at_once(spark, job, [3, 5]) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        all_at_once(spark, lambda n: 1 // n, [1, 0, 1])
