@@ -6,23 +6,30 @@ lets a reader leave out files that turn out to have a wrong header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.convert import conform
+from salesmart.functions.convert import convert_value
 from salesmart.functions.dates import parse_us_date, year_month
-from salesmart.schema import SOURCE_FILE
+from salesmart.schema import COLUMN_BY_NAME, SOURCE_FILE
 
 MONTHLY_KEYS = ["year_month"]
 STORE_DAILY_KEYS = ["store_email", "sale_date"]
 
+# Fields of a delivered line that the sums below need.
+FIELDS = ["store_email", "sale_date", "sale_total_price", "sale_quantity"]
+
+
+def _converted(name: str) -> Column:
+    return convert_value(F.col(name), COLUMN_BY_NAME[name]).alias(name)
+
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Revenue and number of sales per calendar month of the parsed sale date."""
-    dated = conform(lines).select(
+    dated = lines.select(
         SOURCE_FILE,
         year_month(parse_us_date(F.col("sale_date"))).alias("year_month"),
-        "sale_total_price",
+        _converted("sale_total_price"),
     ).where(F.col("year_month").isNotNull())
     return dated.groupBy(SOURCE_FILE, *MONTHLY_KEYS).agg(
         F.sum("sale_total_price").alias("total_revenue"),
@@ -32,12 +39,12 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
 
 def store_daily_revenue(lines: DataFrame) -> DataFrame:
     """Revenue, sales and units per store email (NULL is a group) and sale day."""
-    dated = conform(lines).select(
+    dated = lines.select(
         SOURCE_FILE,
         "store_email",
         parse_us_date(F.col("sale_date")).alias("sale_date"),
-        "sale_total_price",
-        "sale_quantity",
+        _converted("sale_total_price"),
+        _converted("sale_quantity"),
     ).where(F.col("sale_date").isNotNull())
     return dated.groupBy(SOURCE_FILE, *STORE_DAILY_KEYS).agg(
         F.sum("sale_total_price").alias("revenue"),

@@ -15,7 +15,7 @@ neither loses nor doubles a batch. The current result adds them up, so a line of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +70,19 @@ def start_sums(
     name: str | None = None,
     available_now: bool = False,
     interval: str | None = None,
+    fields: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Store ``sums`` of each micro-batch of ``lines`` in a folder of its own under ``output``.
 
+    A micro-batch is read with all columns of ``lines``, whatever ``sums`` makes of them. ``fields``
+    names the delivered fields that it needs, so that only they and the file's name are read.
     ``available_now`` processes every file landed so far and stops (a scheduled run);
     otherwise the query keeps running, triggered every ``interval`` if given.
     """
 
+    if fields is not None:
+        lines = lines.select(SOURCE_FILE, *fields)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         sums(batch).write.mode("overwrite").parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 

@@ -132,3 +132,22 @@ def test_small_files_share_a_batch_up_to_its_bytes(spark, scratch):
         return len([n for n in os.listdir(place) if n.startswith(landing.BATCH_COLUMN)])
 
     assert (batches(1), batches(1 << 30)) == (6, 1)
+
+
+def test_sums_read_only_the_fields_they_need(spark, scratch):
+    place = lambda name: os.path.join(scratch, f"narrow-{name}")
+    land(spark, place("landing"), [line(), line(sale_quantity="3", sale_total_price=None)])
+    seen = []
+
+    def sums(batch):
+        seen.append(batch.columns)
+        return aggregates.store_daily_revenue(batch)
+
+    lines = landing.read_landing_lines(spark, place("landing"))
+    query = landing.start_sums(
+        lines, sums, place("checkpoint"), place("sums"), available_now=True, fields=aggregates.FIELDS
+    )
+    query.awaitTermination()
+    assert seen == [["source_file", "store_email", "sale_date", "sale_total_price", "sale_quantity"]]
+    day = landing.added_up(spark, place("sums"), listing_df(spark, ["a.csv"]), aggregates.STORE_DAILY_KEYS).first()
+    assert (day.store_email, str(day.revenue), day.sales, day.units) == ("shop@example.test", "39.98", 2, 5)
